@@ -119,32 +119,40 @@ def decode_syslog_events(df: DataFrame, keep: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Stream:
-    """A landed stream: its name, table, format and decoder."""
+    """A landed stream: its name, table, format and decoders.
+
+    ``parse`` judges payloads by the format alone; ``decode`` is what the
+    stream's ingest applies (the format plus any stream-specific checks and
+    derived columns).
+    """
 
     name: str
     table: str
     format: str | None
+    parse: Callable[[DataFrame, list], DataFrame]
     decode: Callable[[DataFrame, list], DataFrame]
-    fields: T.StructType | None = None  # the declared fields, for lineage
 
 
 def _fmt(fmt, schema, **options):
     return lambda df, keep: parse_payload(df, fmt, schema, keep=keep, **options)
 
 
+_CSV = _fmt("csv", PURCHASE_SCHEMA)
+_CLF = _fmt("clf", None)
+_GROK = _fmt("grok", APP_EVENT_SCHEMA, pattern=APP_EVENT_PATTERN)
+_AVRO = _fmt("avro", READING_SCHEMA)
+_TEXT = _fmt("text", TEXT_SCHEMA)
+
 STREAMS = {
-    "purchases": Stream("purchases", "purchase_records", "csv",
-                        _fmt("csv", PURCHASE_SCHEMA), PURCHASE_SCHEMA),
-    "orders": Stream("orders", "order_records", "tsv", decode_order_events, ORDER_EVENT_SCHEMA),
-    "web-access": Stream("web-access", "access_records", "clf", _fmt("clf", None)),
-    "host-logs": Stream("host-logs", "syslog_records", "syslog", decode_syslog_events),
-    "app-events": Stream("app-events", "applog_records", "grok",
-                         _fmt("grok", APP_EVENT_SCHEMA, pattern=APP_EVENT_PATTERN),
-                         APP_EVENT_SCHEMA),
-    "device-telemetry": Stream("device-telemetry", "telemetry_records", "avro",
-                               _fmt("avro", READING_SCHEMA)),
-    "raw-uploads": Stream("raw-uploads", "upload_records", "text", _fmt("text", TEXT_SCHEMA),
-                          TEXT_SCHEMA),
+    "purchases": Stream("purchases", "purchase_records", "csv", _CSV, _CSV),
+    "orders": Stream("orders", "order_records", "tsv", _fmt("tsv", ORDER_EVENT_SCHEMA),
+                     decode_order_events),
+    "web-access": Stream("web-access", "access_records", "clf", _CLF, _CLF),
+    "host-logs": Stream("host-logs", "syslog_records", "syslog", _fmt("syslog", None),
+                        decode_syslog_events),
+    "app-events": Stream("app-events", "applog_records", "grok", _GROK, _GROK),
+    "device-telemetry": Stream("device-telemetry", "telemetry_records", "avro", _AVRO, _AVRO),
+    "raw-uploads": Stream("raw-uploads", "upload_records", "text", _TEXT, _TEXT),
 }
 TABLE_STREAM = {s.table: s.name for s in STREAMS.values()}
 

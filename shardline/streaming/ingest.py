@@ -118,7 +118,7 @@ class IngestSpec:
     transform: Callable[[DataFrame], DataFrame] | None = None
     stream_name: str | None = None
     reference_name: str | None = None
-    lineage_fields: list[tuple[str, str]] | None = None
+    lineage_fields: list[str] | None = None
 
 
 def _batch_writer(spec: IngestSpec, tables: IngestTables):
@@ -128,7 +128,7 @@ def _batch_writer(spec: IngestSpec, tables: IngestTables):
         parsed = spec.decoder(records, INGEST_KEEP).persist()
         try:
             days = [r[0] for r in parsed.select(DAY).distinct().collect()]
-            good = strict(parsed)
+            good = strict(parsed).drop("data")
             bad = rejected(parsed).select(*INGEST_KEEP, "reason")
             if spec.stream_name is not None:
                 bad = bad.withColumn("stream_name", F.lit(spec.stream_name))
@@ -141,7 +141,9 @@ def _batch_writer(spec: IngestSpec, tables: IngestTables):
             _write_batch_partitions(good, tables.table)
             _write_batch_partitions(bad.withColumn(BATCH, F.lit(batch_id)), tables.quarantine)
             if spec.lineage_fields:
-                rows = lineage_rows(good, spec.lineage_fields,
+                types = {f.name: type_sql(f.dataType).lower() for f in good.schema.fields}
+                fields = [(name, types[name]) for name in spec.lineage_fields]
+                rows = lineage_rows(good, fields,
                                     reference_name=spec.reference_name or "",
                                     stream=spec.stream_name or "")
                 (rows.coalesce(1).write.mode("overwrite")
