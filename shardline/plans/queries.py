@@ -40,7 +40,7 @@ INGEST_COLUMNS = {
     "purchases": ["arrival_ts", "user", "item", "count", "price"],
     "orders": ["arrival_ts", "op", "order_id", "customer", "status", "total", "updated_at",
                "priority"],
-    "web-access": ["arrival_ts", F.col("partition_key").alias("server"), "remote_host", "identity",
+    "web-access": ["arrival_ts", ("partition_key", "server"), "remote_host", "identity",
                    "auth_user", "request_ts", "request", "status", "bytes_sent", "referrer",
                    "user_agent"],
     "host-logs": ["arrival_ts", "event_ts", "facility", "severity", "host", "program", "pid",
@@ -48,7 +48,7 @@ INGEST_COLUMNS = {
     "app-events": ["arrival_ts", "event_type", "user_id", "value"],
     "device-telemetry": ["arrival_ts", "device_id", "reading_ts", "status", "temperature", "tags",
                          "counters", "location"],
-    "raw-uploads": ["arrival_ts", F.col("partition_key").alias("uploader"), "body"],
+    "raw-uploads": ["arrival_ts", ("partition_key", "uploader"), "body"],
 }
 LINEAGE_FIELDS = {
     "purchases": ["user", "item", "count", "price"],
@@ -63,6 +63,12 @@ LINEAGE_FIELDS = {
 }
 
 
+def ingest_columns(stream: str) -> list:
+    """Columns of the stream's ingested table, with renames applied."""
+    return [F.col(c[0]).alias(c[1]) if isinstance(c, tuple) else F.col(c)
+            for c in INGEST_COLUMNS[stream]]
+
+
 def _path(folder: str, stream: str) -> str:
     return table_path(folder, STREAMS[stream].table)
 
@@ -85,7 +91,7 @@ def ingest_stream(spark: SparkSession, folder: str, stream: str, *,
 
 def _ingested_table(spark: SparkSession, folder: str, stream: str, **kwargs) -> DataFrame:
     tables = ingest_stream(spark, folder, stream, **kwargs)
-    return read_table(spark, tables.table).select(*KEY, *INGEST_COLUMNS[stream])
+    return read_table(spark, tables.table).select(*KEY, *ingest_columns(stream))
 
 
 def purchase_stream_ingest(spark, folder):
