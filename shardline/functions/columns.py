@@ -84,8 +84,11 @@ def valid_utf8(c: Column | str = "data") -> Column:
 
 
 def strip_line_ending(text: Column) -> Column:
-    """Drop one final LF or CRLF, nothing more."""
-    return F.regexp_replace(text, r"\r?\n\z", "")
+    """Drop one final LF or CRLF, nothing more (no regular expression)."""
+    n = F.length(text)
+    return (F.when(F.endswith(text, F.lit("\r\n")), F.substr(text, F.lit(1), n - 2))
+            .when(F.endswith(text, F.lit("\n")), F.substr(text, F.lit(1), n - 1))
+            .otherwise(text))
 
 
 def payload_bytes(c: Column | str = "data") -> Column:

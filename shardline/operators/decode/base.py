@@ -60,17 +60,6 @@ def typed_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, ok
 
 
-def payload_checks(data: Column, text: Column, body: Column, *, allow_empty: bool = False):
-    """Whole-payload failures in order: null, utf8, empty."""
-    checks = [
-        (data.isNull(), "null"),
-        (~valid_utf8(data), "utf8"),
-    ]
-    if not allow_empty:
-        checks.append((F.length(body) == 0, "empty"))
-    return checks
-
-
 def whole_failure(checks: list[tuple[Column, str]]) -> Column:
     """The first whole-payload failure as a one-entry array, or null."""
     expr = None
@@ -94,25 +83,80 @@ def reason_text(failures: Column) -> Column:
     return F.nullif(F.array_join(item, "; "), F.lit(""))
 
 
-def prepared_text(df: DataFrame) -> tuple[Column, Column]:
-    """(payload text, payload text without one final line ending)."""
-    text = payload_text("data")
-    return text, strip_line_ending(text)
-
-
 def finish(df: DataFrame, keep: list[str], fields: list[tuple[str, Column]],
            failures: Column, extra: list[Column] | None = None) -> DataFrame:
-    """Project to kept columns, fields and ``_failures``.
-
-    The parse is expanded through ``inline(array(struct(...)))`` so that a
-    later filter on the failures does not copy every field expression into
-    the filter.
-    """
+    """Project to kept columns, fields and ``_failures``."""
     parts = [F.col(f"`{k}`").alias(k) for k in keep]
     parts += [expr.alias(name) for name, expr in fields]
     parts += extra or []
     parts.append(failures.cast(FAILURE_TYPE).alias("_failures"))
-    return df.select(F.inline(F.array(F.struct(*parts))))
+    return df.select(*parts)
+
+
+def extract_once(df: DataFrame, keep: list[str], exprs: dict[str, Column]) -> DataFrame:
+    """Evaluate the costly per-row expressions (regular expressions) once.
+
+    The result is produced through ``inline(array(struct(...)))``, which
+    Catalyst cannot see through: a later filter on the decode failures is
+    not copied below it, so each payload is matched exactly once, and the
+    cheap casts and checks above it run in whole-stage codegen.
+    """
+    cols = [F.col(f"`{k}`").alias(k) for k in keep]
+    cols += [e.alias(n) for n, e in exprs.items()]
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
+# Joins capture groups in one rewritten string; payloads holding it take the
+# slower per-group path, so the result is exact for every payload.
+GROUP_SEPARATOR = "\u0000"
+
+
+def regex_groups(body: Column, pattern: str, n_groups: int) -> tuple[Column, Column]:
+    """(array of the n capture groups, matched) of an anchored pattern.
+
+    One ``regexp_replace`` rewrites a matching payload into a marker and its
+    groups joined by a separator, so a single regex pass yields every group;
+    a non-participating group gives ``''`` as ``regexp_extract`` does.
+    """
+    sep = GROUP_SEPARATOR
+    replacement = sep + sep.join(f"${i}" for i in range(1, n_groups + 1))
+    rewritten = F.regexp_replace(body, F.lit(pattern), F.lit(replacement))
+    fast_match = F.startswith(rewritten, F.lit(sep))
+    fast = F.split(F.substr(rewritten, F.lit(2)), sep, -1)
+    slow = F.array(*[F.regexp_extract(body, pattern, i) for i in range(1, n_groups + 1)])
+    has_sep = F.contains(body, F.lit(sep))
+    groups = F.when(has_sep, slow).otherwise(fast)
+    matched = F.when(has_sep, body.rlike(pattern)).otherwise(fast_match)
+    return groups, matched
+
+
+STAGE_COLUMNS = ["_null", "_utf8", "_body"]
+
+
+def text_stage(df: DataFrame, keep: list[str], derive=None) -> DataFrame:
+    """Kept columns plus ``_null``, ``_utf8`` and ``_body`` (the payload
+    text without one final line ending), and the costly columns ``derive``
+    computes from ``_body``, each evaluated once per payload."""
+    base = df.select(*[F.col(f"`{k}`").alias(k) for k in keep],
+                     F.col("data").isNull().alias("_null"), valid_utf8("data").alias("_utf8"),
+                     strip_line_ending(payload_text("data")).alias("_body"))
+    extra = derive(F.col("_body")) if derive else {}
+    staged = base.select(*[F.col(f"`{c}`") for c in keep + STAGE_COLUMNS],
+                         *[e.alias(n) for n, e in extra.items()])
+    return extract_once(staged, keep + STAGE_COLUMNS + list(extra), {})
+
+
+def stage_checks(*, allow_empty: bool = False) -> list[tuple[Column, str]]:
+    """Whole-payload failures of a text stage, in order: null, utf8, empty."""
+    checks = [(F.col("_null"), "null"), (~F.col("_utf8"), "utf8")]
+    if not allow_empty:
+        checks.append((F.length("_body") == 0, "empty"))
+    return checks
+
+
+def group(i: int) -> Column:
+    """Capture group i (from 1) of a text stage's ``_groups``."""
+    return F.get(F.col("_groups"), i - 1)
 
 
 def strict(parsed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ enclosed in double quotes, inside which ``""`` is one quote and commas and
 line breaks are literal.  The whole record is matched by one regular
 expression built on the driver from the field count, so a wrong field count,
 a stray quote or a second line fails the match instead of being guessed at.
+One pass of that expression yields every field.
 
 tsv: the payload splits on TAB into exactly the declared number of fields;
 quotes are ordinary characters and no CR or LF may remain.
@@ -20,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardline.operators.decode.base import (
-    failure, field_failures, finish, keep_columns, payload_checks, prepared_text,
-    typed_value, whole_failure,
+    failure, field_failures, finish, group, keep_columns, regex_groups, stage_checks,
+    text_stage, typed_value, whole_failure,
 )
 from shardline.operators.schema import parse_schema
 
-# One csv field: a quoted field (group 1, "" doubled) or an unquoted one
-# (group 2).  Possessive quantifiers keep the match linear on long fields.
+# One csv field: a quoted field (first group, "" doubled) or an unquoted one
+# (second group).  Possessive quantifiers keep the match linear on long fields.
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
 _UNQUOTED = r'([^,"\r\n]*+)'
 
@@ -41,9 +42,12 @@ def _typed_fields(schema, raw_values):
     for f, raw in zip(schema.struct.fields, raw_values):
         text = F.nullif(raw, F.lit(""))
         value, ok = typed_value(text, f.dataType)
-        entry = F.when(text.isNull(), failure(f.name, "required")) if not f.nullable else None
-        bad_type = F.when(text.isNotNull() & ~ok, failure(f.name, "type"))
-        entry = bad_type if entry is None else entry.when(text.isNotNull() & ~ok, failure(f.name, "type"))
+        bad_type = text.isNotNull() & ~ok
+        if f.nullable:
+            entry = F.when(bad_type, failure(f.name, "type"))
+        else:
+            entry = (F.when(text.isNull(), failure(f.name, "required"))
+                     .when(bad_type, failure(f.name, "type")))
         entries.append(entry)
         fields.append((f.name, value))
         texts.append(text.alias(f.name))
@@ -61,19 +65,21 @@ def parse_csv(df: DataFrame, schema, *, keep: list[str] | None = None,
     keep = keep_columns(df, keep)
     n = len(s.struct.fields)
     pattern = csv_record_pattern(n)
-    _, body = prepared_text(df)
-    matched = body.rlike(pattern)
-    raw_values = []
-    for i in range(n):
-        quoted = F.regexp_extract(body, pattern, 2 * i + 1)
-        unquoted = F.regexp_extract(body, pattern, 2 * i + 2)
-        raw_values.append(F.concat(F.regexp_replace(quoted, '""', '"'), unquoted))
+
+    def derive(body):
+        groups, matched = regex_groups(body, pattern, 2 * n)
+        return {"_groups": groups, "_matched": matched}
+
+    staged = text_stage(df, keep, derive)
+    matched = F.col("_matched")
+    raw_values = [F.concat(F.replace(group(2 * i + 1), F.lit('""'), F.lit('"')), group(2 * i + 2))
+                  for i in range(n)]
     fields, entries, texts = _typed_fields(s, raw_values)
-    checks = payload_checks(F.col("data"), None, body) + [(~matched, "fields")]
+    checks = stage_checks() + [(~matched, "fields")]
     failures = whole_failure(checks).otherwise(field_failures(entries))
     extra = [F.struct(*texts).alias("_text")] if keep_text else None
     out_fields = [(name, F.when(matched, value)) for name, value in fields]
-    return finish(df, keep, out_fields, failures, extra)
+    return finish(staged, keep, out_fields, failures, extra)
 
 
 def parse_tsv(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataFrame:
@@ -81,12 +87,17 @@ def parse_tsv(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataFr
     s = parse_schema(schema)
     keep = keep_columns(df, keep)
     n = len(s.struct.fields)
-    _, body = prepared_text(df)
-    parts = F.split(body, "\t", -1)
-    shaped = (F.size(parts) == n) & ~body.rlike(r"[\r\n]")
-    raw_values = [F.when(shaped, F.get(parts, i)) for i in range(n)]
+
+    def derive(body):
+        return {"_groups": F.split(body, "\t", -1)}
+
+    staged = text_stage(df, keep, derive)
+    body = F.col("_body")
+    shaped = ((F.size("_groups") == n) & ~F.contains(body, F.lit("\r"))
+              & ~F.contains(body, F.lit("\n")))
+    raw_values = [F.when(shaped, group(i + 1)) for i in range(n)]
     fields, entries, _ = _typed_fields(s, [F.coalesce(v, F.lit("")) for v in raw_values])
-    checks = payload_checks(F.col("data"), None, body) + [(~shaped, "fields")]
+    checks = stage_checks() + [(~shaped, "fields")]
     failures = whole_failure(checks).otherwise(field_failures(entries))
     out_fields = [(name, F.when(shaped, value)) for name, value in fields]
-    return finish(df, keep, out_fields, failures)
+    return finish(staged, keep, out_fields, failures)

@@ -1,11 +1,10 @@
 """Line-oriented log formats: ``clf``, ``syslog`` and ``grok``.
 
 Each is one literal regular expression, built on the driver, that must match
-the whole payload after one final LF or CRLF is dropped.  Captures are read
-with ``regexp_extract`` only when the payload matched (``regexp_extract``
-gives ``''`` both for no match and for an unused group), and then cast with
-``try_cast`` so a value out of range is a reported failure.  Java group names
-cannot hold ``_``, so groups are numbered.
+the whole payload after one final LF or CRLF is dropped.  One pass of it
+yields every capture group (see ``regex_groups``); the captures are then
+cast with ``try_cast`` so a value out of range is a reported failure.  Java
+group names cannot hold ``_``, so groups are numbered.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardline.operators.decode.base import (
-    failure, field_failures, finish, keep_columns, payload_checks, prepared_text,
+    failure, field_failures, finish, group, keep_columns, regex_groups, stage_checks, text_stage,
     whole_failure,
 )
 from shardline.operators.schema import SchemaError, parse_schema
@@ -33,10 +32,11 @@ CLF_PATTERN = (
     r"\A([^ ]+) ([^ ]+) ([^ ]+) "
     r"\[([0-9]{2}/(?:" + MONTHS + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "
     + _QUOTED + r" ([0-9]{3}) ([0-9]+|-)"
-    r"(?: " + _QUOTED + " " + _QUOTED + r")?\z"
+    r"( " + _QUOTED + " " + _QUOTED + r")?\z"
 )
-# The combined layout: the same line with the referrer and agent present.
-CLF_COMBINED_PATTERN = CLF_PATTERN.replace(r")?\z", r")\z")
+# Groups: 1 host, 2 identity, 3 user, 4 time, 5 request, 6 status, 7 size,
+# 8 the optional combined tail, 9 referrer, 10 agent.
+CLF_GROUPS = 10
 
 CLF_COLUMNS = ["remote_host", "identity", "auth_user", "request_ts", "request",
                "status", "bytes_sent", "referrer", "user_agent"]
@@ -58,10 +58,6 @@ SYSLOG_TYPES = {"priority": T.IntegerType(), "log_time": T.StringType(),
 MAX_PRIORITY = 191
 
 
-def _extract(body: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(body, pattern, group)
-
-
 def _dash_null(c: Column) -> Column:
     return F.when(c != "-", c)
 
@@ -101,28 +97,27 @@ def parse_clf(df: DataFrame, schema=None, *, keep: list[str] | None = None) -> D
     """
     picked = _schema_pick(CLF_TYPES, schema)
     keep = keep_columns(df, keep)
-    _, body = prepared_text(df)
-    p = CLF_PATTERN
-    matched = body.rlike(p)
-    ts_text = _extract(body, p, 4)
-    request_ts = F.try_to_timestamp(ts_text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    has_tail = body.rlike(CLF_COMBINED_PATTERN)
+    staged = text_stage(df, keep, lambda body: dict(zip(
+        ["_groups", "_matched"], regex_groups(body, CLF_PATTERN, CLF_GROUPS))))
+    matched = F.col("_matched")
+    request_ts = F.try_to_timestamp(group(4), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    has_tail = group(8) != ""
     values = {
-        "remote_host": _extract(body, p, 1),
-        "identity": _dash_null(_extract(body, p, 2)),
-        "auth_user": _dash_null(_extract(body, p, 3)),
+        "remote_host": group(1),
+        "identity": _dash_null(group(2)),
+        "auth_user": _dash_null(group(3)),
         "request_ts": request_ts,
-        "request": _dash_null(_extract(body, p, 5)),
-        "status": _extract(body, p, 6),
-        "bytes_sent": _dash_null(_extract(body, p, 7)),
-        "referrer": F.when(has_tail, _dash_null(_extract(body, p, 8))),
-        "user_agent": F.when(has_tail, _dash_null(_extract(body, p, 9))),
+        "request": _dash_null(group(5)),
+        "status": group(6),
+        "bytes_sent": _dash_null(group(7)),
+        "referrer": F.when(has_tail, _dash_null(group(9))),
+        "user_agent": F.when(has_tail, _dash_null(group(10))),
     }
     fields, entries = _project(picked, values, matched)
     time_bad = F.when(matched & request_ts.isNull(), failure("request_ts", "type"))
-    checks = payload_checks(F.col("data"), None, body) + [(~matched, "no match")]
+    checks = stage_checks() + [(~matched, "no match")]
     fails = whole_failure(checks).otherwise(field_failures([time_bad] + entries))
-    return finish(df, keep, fields, fails)
+    return finish(staged, keep, fields, fails)
 
 
 def parse_syslog(df: DataFrame, schema=None, *, keep: list[str] | None = None) -> DataFrame:
@@ -133,25 +128,24 @@ def parse_syslog(df: DataFrame, schema=None, *, keep: list[str] | None = None) -
     """
     picked = _schema_pick(SYSLOG_TYPES, schema)
     keep = keep_columns(df, keep)
-    _, body = prepared_text(df)
-    p = SYSLOG_PATTERN
-    shaped = body.rlike(p)
-    pri_text = F.nullif(_extract(body, p, 1), F.lit(""))
+    staged = text_stage(df, keep, lambda body: dict(zip(
+        ["_groups", "_matched"], regex_groups(body, SYSLOG_PATTERN, 6))))
+    shaped = F.col("_matched")
+    pri_text = F.nullif(group(1), F.lit(""))
     pri = pri_text.try_cast("int")
     matched = shaped & (pri_text.isNull() | (pri <= MAX_PRIORITY))
     values = {
         "priority": pri_text,
-        "log_time": _extract(body, p, 2),
-        "host": _extract(body, p, 3),
-        "program": _extract(body, p, 4),
-        "pid": F.nullif(_extract(body, p, 5), F.lit("")),
-        "message": _extract(body, p, 6),
+        "log_time": group(2),
+        "host": group(3),
+        "program": group(4),
+        "pid": F.nullif(group(5), F.lit("")),
+        "message": group(6),
     }
     fields, entries = _project(picked, values, matched)
-    checks = payload_checks(F.col("data"), None, body) + [
-        (~shaped, "no match"), (~matched, "priority above 191")]
+    checks = stage_checks() + [(~shaped, "no match"), (~matched, "priority above 191")]
     fails = whole_failure(checks).otherwise(field_failures(entries))
-    return finish(df, keep, fields, fails)
+    return finish(staged, keep, fields, fails)
 
 
 # Named patterns a grok expression may use.  User definitions are added on
@@ -217,23 +211,26 @@ def parse_grok(df: DataFrame, schema, pattern: str | None = None,
     """
     s = parse_schema(schema)
     keep = keep_columns(df, keep)
-    _, body = prepared_text(df)
     if pattern is None:
         regex, names = r"([\s\S]*)", [s.struct.fields[0].name]
     else:
         regex, names = grok_regex(pattern, definitions)
+    if not names:
+        regex = f"({regex})"
     regex = r"\A" + regex + r"\z"
     unknown = [f.name for f in s.struct.fields if f.name not in names]
     if unknown and pattern is not None:
         missing = [f for f in s.struct.fields if f.name in unknown and not f.nullable]
         if missing:
             raise SchemaError([(f"the pattern does not capture {f.name}", f.name) for f in missing])
-    matched = body.rlike(regex)
+    staged = text_stage(df, keep, lambda body: dict(zip(
+        ["_groups", "_matched"], regex_groups(body, regex, max(len(names), 1)))))
+    matched = F.col("_matched")
     values = {}
     for f in s.struct.fields:
-        values[f.name] = (_extract(body, regex, names.index(f.name) + 1)
+        values[f.name] = (group(names.index(f.name) + 1)
                           if f.name in names else F.lit(None).cast("string"))
     fields, entries = _project(list(s.struct.fields), values, matched)
-    checks = payload_checks(F.col("data"), None, body) + [(~matched, "no match")]
+    checks = stage_checks() + [(~matched, "no match")]
     fails = whole_failure(checks).otherwise(field_failures(entries))
-    return finish(df, keep, fields, fails)
+    return finish(staged, keep, fields, fails)

@@ -36,7 +36,9 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, *,
     """
     aggs = aggs or {}
     bucket_seconds = max(bucket_seconds, gap_seconds)
-    gap = f"{gap_seconds} seconds 1 microseconds"
+    # Spark merges session windows that touch, so events exactly gap_seconds
+    # apart share a session, as required.
+    gap = f"{gap_seconds} seconds"
     micros = F.unix_micros(F.col(ts))
     bucket = F.floor(micros / (bucket_seconds * MICROS_PER_SECOND))
     events = df.where(F.col(ts).isNotNull()).select(
