@@ -92,6 +92,20 @@ def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list) ->
     return df.join(earlier, RECORD_KEY + [DAY], "left_anti")
 
 
+def _clustered(df: DataFrame, days: list) -> DataFrame:
+    """Cluster a batch's rows by arrival day for writing.
+
+    Each day is spread over enough hash buckets of the record key to keep
+    every writer busy, so a batch of recent arrivals (one day) writes in
+    parallel while a backfill of many days writes one file per day and task
+    instead of one per day in every task.
+    """
+    n_out = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_day = max(1, -(-n_out // max(1, len(days))))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in RECORD_KEY]), F.lit(per_day))
+    return df.repartition(n_out, F.col(DAY), bucket)
+
+
 def lineage_rows(good: DataFrame, fields: list[tuple[str, str]], *, reference_name: str,
                  stream: str) -> DataFrame:
     """One row per declared field: dataset, operation Read, stream, field,
@@ -137,9 +151,10 @@ def _batch_writer(spec: IngestSpec, tables: IngestTables):
             if spec.dedup:
                 good = _not_written_before(good, tables.table, batch_id, days)
                 bad = _not_written_before(bad, tables.quarantine, batch_id, days)
-            good = good.withColumn(BATCH, F.lit(batch_id)).persist()
+            good = _clustered(good, days).withColumn(BATCH, F.lit(batch_id)).persist()
             _write_batch_partitions(good, tables.table)
-            _write_batch_partitions(bad.withColumn(BATCH, F.lit(batch_id)), tables.quarantine)
+            _write_batch_partitions(bad.repartition(F.col(DAY)).withColumn(BATCH, F.lit(batch_id)),
+                                    tables.quarantine)
             if spec.lineage_fields:
                 types = {f.name: type_sql(f.dataType).lower() for f in good.schema.fields}
                 fields = [(name, types[name]) for name in spec.lineage_fields]
