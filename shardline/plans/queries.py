@@ -539,3 +539,20 @@ def parse_source_schemas(spark, folder):
 
 def inline_credential_configs(spark, folder):
     return configs.inline_credential_configs(_configs(spark, folder))
+
+
+def config_driven_ingest(spark, folder):
+    """Run the ingest each stored configuration describes; one summary row
+    per configuration."""
+    from shardline.plans.config_ingest import config_driven_ingest as run
+    return run(spark, folder, _configs(spark, folder))
+
+
+def telemetry_anomaly_model(spark, folder):
+    """Train the device behaviour model on the ingested readings, write it,
+    and score every reading against it."""
+    from shardline.operators.telemetry_model import score_readings, train_anomaly_model
+    readings = _telemetry(spark, folder)
+    out = new_run_dir(spark, "telemetry-model")
+    train_anomaly_model(readings).write.parquet(out)
+    return score_readings(readings, spark.read.parquet(out))

@@ -211,3 +211,28 @@ def test_click_attribution_equals_brute_force(spark):
             best = max(cands, key=lambda c: (c[2], c[1], len(c[0]), c[0]))
             want[seq] = (best[1], best[0], int((pts - best[2]).total_seconds() * 1000))
     assert got == want
+
+
+def test_anomaly_model_finds_held_out_spikes(spark):
+    from shardline.operators.telemetry_model import score_readings, train_anomaly_model
+    rng = random.Random(11)
+    schema = ("shard_id STRING, sequence_number STRING, device_id BIGINT, reading_ts TIMESTAMP, "
+              "status STRING, temperature DOUBLE, counters MAP<STRING,BIGINT>")
+    train, held_out, spikes = [], [], set()
+    for d in range(5):
+        base = 20 + 5 * d
+        for i in range(300):
+            row = ("s0", f"{d}-{i}", d, T0 + dt.timedelta(minutes=i), "OK",
+                   base + rng.gauss(0, 0.5), {"resets": rng.randrange(1, 4)})
+            (train if i < 200 else held_out).append(row)
+    for j in range(10):  # made-up faults: a temperature spike or a failure burst
+        seq = f"spike-{j}"
+        spikes.add(seq)
+        held_out.append(("s0", seq, j % 5, T0, "OK" if j % 2 else "FAIL",
+                         20.0 + 5 * (j % 5) + (15 if j % 2 else 0), {"resets": 2}))
+    model = train_anomaly_model(spark.createDataFrame(train, schema))
+    scores = score_readings(spark.createDataFrame(held_out, schema), model).collect()
+    flagged = {r.sequence_number for r in scores if r.anomaly}
+    assert spikes <= flagged
+    normal = len(held_out) - len(spikes)
+    assert len(flagged - spikes) <= 0.01 * normal
