@@ -65,11 +65,25 @@ def order_event_compaction(events: DataFrame) -> DataFrame:
 
 def order_late_updates(events: DataFrame) -> DataFrame:
     """Events that arrived after an event of the same order with a strictly
-    greater updated_at (among those that arrived strictly earlier)."""
-    w = (Window.partitionBy("order_id").orderBy(F.unix_micros("arrival_ts"))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    newer = F.max("updated_at").over(w)
-    return (events.withColumn("newer_updated_at", newer)
+    greater updated_at (among those that arrived strictly earlier).
+
+    The greatest earlier updated_at is computed in two levels so that one
+    order with a huge share of the events does not land in a single task:
+    a running maximum within (order, arrival day), and the maximum of all
+    earlier days from one summary row per order and day.
+    """
+    day = utc_day("arrival_ts")
+    dated = events.withColumn("_day", day)
+    per_day = dated.groupBy("order_id", "_day").agg(F.max("updated_at").alias("_day_max"))
+    earlier_days = per_day.select("order_id", "_day", F.max("_day_max").over(
+        Window.partitionBy("order_id").orderBy("_day")
+        .rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = F.max("updated_at").over(
+        Window.partitionBy("order_id", "_day").orderBy(F.unix_micros("arrival_ts"))
+        .rangeBetween(Window.unboundedPreceding, -1))
+    newer = F.greatest(F.col("_before"), F.col("_within"))
+    return (dated.withColumn("_within", within).join(earlier_days, ["order_id", "_day"])
+            .withColumn("newer_updated_at", newer)
             .where(F.col("newer_updated_at") > F.col("updated_at"))
             .select("order_id", "shard_id", "sequence_number", "op", "updated_at", "arrival_ts",
                     "newer_updated_at"))

@@ -43,43 +43,57 @@ def distinct_users_per_item_approx(rows: DataFrame, rsd: float = 0.005) -> DataF
 
 
 def click_to_purchase_attribution(purchases: DataFrame, clicks: DataFrame,
-                                  window_seconds: int = 1800) -> DataFrame:
+                                  window_seconds: int = 1800,
+                                  bucket_seconds: int = 3600) -> DataFrame:
     """Each purchase joined to its user's latest click at most
     ``window_seconds`` before it (both ends included).
 
-    A range join on time would pair every purchase with every click of its
-    user; instead each click is placed in its own time bucket and the next
-    one, and purchases join on (user, bucket), so a purchase only meets
-    clicks of the same user from the preceding window.  Ties go to the
-    latest arrival, then the greatest shard, then the greatest sequence
-    number.
+    An as-of join without pairs: purchases and clicks of a user are ordered
+    together by time within (user, hour) and each purchase carries the last
+    click at or before it.  Because the window is shorter than the bucket,
+    a purchase with no earlier click in its own bucket can only match the
+    last click of the previous bucket, which is one aggregated row per user
+    and bucket.  A hot user is thus spread over all of its hours.  Ties go
+    to the latest arrival, then the greatest shard, then the greatest
+    sequence number.
     """
-    step = window_seconds * 1_000_000
-    c_micros = F.unix_micros("arrival_ts")
-    c = (clicks.select(
+    if bucket_seconds < window_seconds:
+        raise ValueError("the bucket must be at least as long as the window")
+    step = bucket_seconds * 1_000_000
+    bucket = F.floor(F.unix_micros("ts") / step)
+    click_rows = clicks.where(F.col("user_id") >= 0).select(
         F.concat(F.lit("u"), F.col("user_id").cast("string")).alias("_user"),
-        F.col("user_id"), F.col("arrival_ts").alias("c_ts"),
-        F.col("shard_id").alias("click_shard_id"),
-        F.col("sequence_number").alias("click_sequence_number"),
-        F.explode(F.array(F.floor(c_micros / step), F.floor(c_micros / step) + 1)).alias("_bucket"))
-        .where(F.col("user_id") >= 0))
-    p = purchases.select(
-        F.col("user").alias("_user"), F.col("arrival_ts").alias("p_ts"),
+        F.col("arrival_ts").alias("ts"), F.lit(0).alias("_purchase"),
+        F.struct(F.col("arrival_ts").alias("c_ts"), F.col("shard_id").alias("c_shard"),
+                 seq_order("sequence_number").alias("c_seq"), F.col("user_id").alias("user_id"),
+                 F.col("sequence_number").alias("click_sequence_number")).alias("_click"),
+        F.lit(None).cast("string").alias("purchase_shard_id"),
+        F.lit(None).cast("string").alias("purchase_sequence_number"))
+    purchase_rows = purchases.select(
+        F.col("user").alias("_user"), F.col("arrival_ts").alias("ts"), F.lit(1).alias("_purchase"),
+        F.lit(None).cast(click_rows.schema["_click"].dataType).alias("_click"),
         F.col("shard_id").alias("purchase_shard_id"),
-        F.col("sequence_number").alias("purchase_sequence_number"),
-        F.floor(F.unix_micros("arrival_ts") / step).alias("_bucket"))
-    pairs = p.join(c, ["_user", "_bucket"]).where(
-        (F.col("c_ts") <= F.col("p_ts"))
-        & (F.col("c_ts") >= F.col("p_ts") - F.make_dt_interval(secs=F.lit(window_seconds))))
-    order = F.struct("c_ts", "click_shard_id", seq_order("click_sequence_number").alias("s"))
-    best = pairs.groupBy("purchase_shard_id", "purchase_sequence_number").agg(
-        F.max_by(F.struct("user_id", "click_shard_id", "click_sequence_number", "c_ts", "p_ts"),
-                 order).alias("b"))
-    return best.select(
-        "purchase_shard_id", "purchase_sequence_number", F.col("b.user_id").alias("user_id"),
-        F.col("b.click_shard_id").alias("click_shard_id"),
-        F.col("b.click_sequence_number").alias("click_sequence_number"),
-        millis_between(F.col("b.p_ts"), F.col("b.c_ts")).alias("gap_ms"))
+        F.col("sequence_number").alias("purchase_sequence_number"))
+    events = click_rows.unionByName(purchase_rows).withColumn("_bucket", bucket)
+    # Clicks sort before a purchase at the same instant, and among clicks the
+    # greatest (shard, sequence number) comes last.
+    w = (Window.partitionBy("_user", "_bucket")
+         .orderBy("ts", "_purchase", F.col("_click.c_shard"), F.col("_click.c_seq"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = events.withColumn("_last", F.last("_click", ignorenulls=True).over(w))
+    own = carried.where(F.col("_purchase") == 1)
+    order = F.struct("_click.c_ts", "_click.c_shard", "_click.c_seq")
+    previous = (click_rows.withColumn("_bucket", bucket + 1)
+                .groupBy("_user", "_bucket").agg(F.max_by("_click", order).alias("_prev")))
+    cand = (own.join(previous, ["_user", "_bucket"], "left")
+            .withColumn("_best", F.coalesce("_last", "_prev"))
+            .where(F.col("_best").isNotNull()
+                   & (F.col("_best.c_ts") >= F.col("ts") - F.make_dt_interval(secs=F.lit(window_seconds)))))
+    return cand.select(
+        "purchase_shard_id", "purchase_sequence_number", F.col("_best.user_id").alias("user_id"),
+        F.col("_best.c_shard").alias("click_shard_id"),
+        F.col("_best.click_sequence_number").alias("click_sequence_number"),
+        millis_between(F.col("ts"), F.col("_best.c_ts")).alias("gap_ms"))
 
 
 # ------------------------------------------------------------------ access log

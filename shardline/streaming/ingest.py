@@ -82,13 +82,21 @@ def _write_batch_partitions(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
-def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list) -> DataFrame:
+def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list,
+                        arrivals: tuple | None = None) -> DataFrame:
+    """Rows whose key no earlier batch wrote.
+
+    Only the batch's arrival days are read (partition pruning), and within
+    them only row groups whose arrival times overlap the batch's (Parquet
+    statistics), since a copy has the same arrival time as its original.
+    """
     spark = df.sparkSession
     if not days or not _exists(spark, path):
         return df
-    earlier = (spark.read.parquet(path)
-               .where(F.col(DAY).isin(days) & (F.col(BATCH) != batch_id))
-               .select(*RECORD_KEY, DAY))
+    earlier = spark.read.parquet(path).where(F.col(DAY).isin(days) & (F.col(BATCH) != batch_id))
+    if arrivals is not None and arrivals[0] is not None:
+        earlier = earlier.where(F.col("arrival_ts").between(F.lit(arrivals[0]), F.lit(arrivals[1])))
+    earlier = earlier.select(*RECORD_KEY, DAY)
     return df.join(earlier, RECORD_KEY + [DAY], "left_anti")
 
 
@@ -141,7 +149,9 @@ def _batch_writer(spec: IngestSpec, tables: IngestTables):
         records = records.withColumn(DAY, utc_day("arrival_ts"))
         parsed = spec.decoder(records, INGEST_KEEP).persist()
         try:
-            days = [r[0] for r in parsed.select(DAY).distinct().collect()]
+            span = parsed.agg(F.collect_set(DAY).alias("days"), F.min("arrival_ts").alias("lo"),
+                              F.max("arrival_ts").alias("hi")).first()
+            days, arrivals = list(span["days"]), (span["lo"], span["hi"])
             good = strict(parsed).drop("data")
             bad = rejected(parsed).select(*INGEST_KEEP, "reason")
             if spec.stream_name is not None:
@@ -149,8 +159,8 @@ def _batch_writer(spec: IngestSpec, tables: IngestTables):
             if spec.transform is not None:
                 good = spec.transform(good)
             if spec.dedup:
-                good = _not_written_before(good, tables.table, batch_id, days)
-                bad = _not_written_before(bad, tables.quarantine, batch_id, days)
+                good = _not_written_before(good, tables.table, batch_id, days, arrivals)
+                bad = _not_written_before(bad, tables.quarantine, batch_id, days, arrivals)
             good = _clustered(good, days).withColumn(BATCH, F.lit(batch_id)).persist()
             _write_batch_partitions(good, tables.table)
             _write_batch_partitions(bad.repartition(F.col(DAY)).withColumn(BATCH, F.lit(batch_id)),
