@@ -355,6 +355,165 @@ r AS (SELECT *, CAST(updated_at AS DATE) AS day,
 SELECT order_id, day, op, status, total, updated_at, shard_id, sequence_number FROM r WHERE rn = 1
 """
 
+# Order events with copies kept, typed by the tsv rules only.
+DECODE_TSV_SQL = r"""
+WITH t AS (SELECT *, regexp_replace(try(decode(data)), '\r?\n$', '') AS body FROM order_records),
+s AS (SELECT *, string_split(body, chr(9)) AS p FROM t
+      WHERE body IS NOT NULL AND body <> '' AND NOT regexp_matches(body, '[\r\n]')),
+f AS (SELECT shard_id, sequence_number, nullif(p[1], '') AS op, nullif(p[2], '') AS id_text,
+             nullif(p[3], '') AS customer, nullif(p[4], '') AS status, nullif(p[5], '') AS total_text,
+             nullif(p[6], '') AS updated_at, nullif(p[7], '') AS priority
+      FROM s WHERE len(p) = 7)
+SELECT shard_id, sequence_number, op, try_cast(id_text AS BIGINT) AS order_id, customer, status,
+       try_cast(total_text AS DOUBLE) AS total, updated_at, priority
+FROM f
+WHERE op IS NOT NULL AND status IS NOT NULL AND updated_at IS NOT NULL
+  AND regexp_full_match(id_text, '-?[0-9]+') AND try_cast(id_text AS BIGINT) IS NOT NULL
+  AND (total_text IS NULL OR (regexp_full_match(total_text,
+       '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+       AND try_cast(total_text AS DOUBLE) IS NOT NULL))
+"""
+
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+_SYSLOG = (r"(?:<([0-9]{1,3})>)?((?:" + _MONTHS + r") (?:[0-9]{2}| [0-9]) [0-9]{2}:[0-9]{2}:[0-9]{2}) "
+           r"([^ ]+) ([^ \[:]+)(?:\[([0-9]+)\])?: ([^\r\n]*)")
+
+_SYSLOG_LINES = rf"""
+t AS (SELECT *, regexp_replace(try(decode(data)), '\r?\n$', '') AS body FROM @SOURCE@),
+m AS (SELECT *, regexp_extract(body, '^{_SYSLOG}$', ['pri', 'lt', 'host', 'prog', 'pid', 'msg']) AS g
+      FROM t WHERE regexp_full_match(body, '{_SYSLOG}')),
+lines AS (
+  SELECT shard_id, sequence_number, arrival_ts, try_cast(nullif(g.pri, '') AS INTEGER) AS priority,
+         g.lt AS log_time, g.host AS host, g.prog AS program,
+         try_cast(nullif(g.pid, '') AS INTEGER) AS pid, g.msg AS message
+  FROM m
+  WHERE (g.pri = '' OR CAST(g.pri AS INTEGER) <= 191)
+    AND (g.pid = '' OR try_cast(g.pid AS INTEGER) IS NOT NULL))
+"""
+
+DECODE_SYSLOG_SQL = f"""
+WITH {_SYSLOG_LINES.replace("@SOURCE@", "syslog_records")}
+SELECT shard_id, sequence_number, priority, log_time, host, program, pid, message FROM lines
+"""
+
+# Event time: the log time in the arrival's UTC year, or the year before when
+# that is more than a day after arrival; dates that do not exist are dropped.
+_SYSLOG_EVENTS = f"""
+{_SYSLOG_LINES.replace("@SOURCE@", "(SELECT DISTINCT * FROM syslog_records)")},
+y AS (SELECT *, year(arrival_ts AT TIME ZONE 'UTC') AS yr,
+             list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                           substr(log_time, 1, 3)) AS mon,
+             CAST(trim(substr(log_time, 5, 2)) AS INTEGER) AS dom, substr(log_time, 8, 8) AS hms
+      FROM lines),
+c AS (SELECT *, try_strptime(printf('%04d-%02d-%02d %s', yr, mon, dom, hms), '%Y-%m-%d %H:%M:%S') AS this_year,
+             try_strptime(printf('%04d-%02d-%02d %s', yr - 1, mon, dom, hms), '%Y-%m-%d %H:%M:%S') AS last_year
+      FROM y),
+events AS (
+  SELECT *, CASE WHEN this_year IS NULL THEN NULL
+                 WHEN this_year > (arrival_ts AT TIME ZONE 'UTC') + INTERVAL 1 DAY THEN last_year
+                 ELSE this_year END AS event_ts
+  FROM c)
+"""
+
+SYSLOG_INGEST_SQL = f"""
+WITH {_SYSLOG_EVENTS}
+SELECT shard_id, sequence_number, arrival_ts, event_ts, priority // 8 AS facility, priority % 8 AS severity,
+       host, program, pid, message
+FROM events WHERE event_ts IS NOT NULL
+"""
+
+SYSLOG_SEVERITY_DAILY_SQL = f"""
+WITH {_SYSLOG_EVENTS}
+SELECT host, program, priority % 8 AS severity, CAST(event_ts AS DATE) AS day, count(*) AS lines
+FROM events WHERE event_ts IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+SSH_FAILED_LOGINS_BY_SOURCE_SQL = f"""
+WITH {_SYSLOG_EVENTS},
+f AS (SELECT *, regexp_extract(message, '^Failed password for ([^ ]+) from ([^ ]+) port ([0-9]+) ssh2$',
+                               ['usr', 'ip', 'port']) AS g
+      FROM events WHERE event_ts IS NOT NULL AND program = 'sshd'
+        AND regexp_full_match(message, 'Failed password for ([^ ]+) from ([^ ]+) port ([0-9]+) ssh2'))
+SELECT g.ip AS source_ip, CAST(event_ts AS DATE) AS day, count(*) AS attempts,
+       count(DISTINCT g.usr) AS users, count(DISTINCT host) AS hosts
+FROM f GROUP BY 1, 2
+"""
+
+# Access-log lines; inside quotes a backslash-quote pair never ends the field.
+_Q = r'"((?:\\"|[^"])*)"'
+_CLF = (r"([^ ]+) ([^ ]+) ([^ ]+) \[([0-9]{2}/(?:" + _MONTHS + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} "
+        r"[+-][0-9]{4})\] " + _Q + r" ([0-9]{3}) ([0-9]+|-)( " + _Q + " " + _Q + ")?")
+
+_ACCESS_LINES = rf"""
+t AS (SELECT *, regexp_replace(try(decode(data)), '\r?\n$', '') AS body FROM @SOURCE@),
+m AS (SELECT *, regexp_extract(body, '^{_CLF}$',
+                 ['h', 'i', 'u', 'ts', 'req', 'st', 'b', 'tail', 'ref', 'ua']) AS g
+      FROM t WHERE regexp_full_match(body, '{_CLF}')),
+requests AS (
+  SELECT shard_id, sequence_number, arrival_ts, partition_key, g.h AS remote_host,
+         nullif(g.i, '-') AS identity, nullif(g.u, '-') AS auth_user,
+         try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') AS request_ts, nullif(g.req, '-') AS request,
+         CAST(g.st AS INTEGER) AS status, try_cast(nullif(g.b, '-') AS BIGINT) AS bytes_sent,
+         CASE WHEN g.tail <> '' THEN nullif(g.ref, '-') END AS referrer,
+         CASE WHEN g.tail <> '' THEN nullif(g.ua, '-') END AS user_agent
+  FROM m WHERE try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+    AND (g.b = '-' OR try_cast(g.b AS BIGINT) IS NOT NULL))
+"""
+
+DECODE_CLF_SQL = f"""
+WITH {_ACCESS_LINES.replace("@SOURCE@", "access_records")}
+SELECT shard_id, sequence_number, remote_host, identity, auth_user, request_ts, request, status,
+       bytes_sent, referrer, user_agent FROM requests
+"""
+
+_INGESTED_ACCESS = _ACCESS_LINES.replace("@SOURCE@", "(SELECT DISTINCT * FROM access_records)")
+
+ACCESS_LOG_INGEST_SQL = f"""
+WITH {_INGESTED_ACCESS}
+SELECT shard_id, sequence_number, arrival_ts, partition_key AS server, remote_host, identity, auth_user,
+       request_ts, request, status, bytes_sent, referrer, user_agent FROM requests
+"""
+
+ACCESS_STATUS_BY_WINDOW_SQL = f"""
+WITH {_INGESTED_ACCESS}
+SELECT time_bucket(INTERVAL 5 MINUTE, request_ts AT TIME ZONE 'UTC') AS window_start, status,
+       count(*) AS requests, coalesce(sum(bytes_sent), 0) AS bytes
+FROM requests GROUP BY 1, 2
+"""
+
+ACCESS_ERROR_RATE_HOURLY_SQL = f"""
+WITH {_INGESTED_ACCESS}
+SELECT date_trunc('hour', request_ts AT TIME ZONE 'UTC') AS hour_start, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS server_error_rate
+FROM requests GROUP BY 1
+"""
+
+ACCESS_TOP_PATHS_DAILY_SQL = f"""
+WITH {_INGESTED_ACCESS},
+p AS (SELECT CAST(request_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+             split_part(string_split(request, ' ')[2], '?', 1) AS path
+      FROM requests WHERE len(string_split(request, ' ')) = 3),
+c AS (SELECT day, path, count(*) AS requests FROM p GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, path COLLATE "C") AS rank
+      FROM c)
+SELECT day, rank, path, requests FROM r WHERE rank <= 10
+"""
+
+ACCESS_SESSIONS_SQL = f"""
+WITH {_INGESTED_ACCESS},
+o AS (SELECT remote_host, request_ts, bytes_sent,
+             CASE WHEN lag(request_ts) OVER w IS NULL
+                    OR request_ts - lag(request_ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+      FROM requests WINDOW w AS (PARTITION BY remote_host ORDER BY request_ts)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY remote_host ORDER BY request_ts
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o)
+SELECT remote_host, min(request_ts) AS session_start, max(request_ts) AS session_end,
+       count(*) AS requests, coalesce(sum(bytes_sent), 0) AS bytes
+FROM s GROUP BY remote_host, sid
+"""
+
 BY_NAME = {
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
     "stream_scan": STREAM_SCAN_SQL,
@@ -384,4 +543,15 @@ BY_NAME = {
     "order_late_updates": ORDER_LATE_UPDATES_SQL,
     "order_status_daily_counts": ORDER_STATUS_DAILY_COUNTS_SQL,
     "order_event_compaction": ORDER_EVENT_COMPACTION_SQL,
+    "decode_tsv": DECODE_TSV_SQL,
+    "decode_syslog": DECODE_SYSLOG_SQL,
+    "syslog_ingest": SYSLOG_INGEST_SQL,
+    "syslog_severity_daily": SYSLOG_SEVERITY_DAILY_SQL,
+    "ssh_failed_logins_by_source": SSH_FAILED_LOGINS_BY_SOURCE_SQL,
+    "decode_clf": DECODE_CLF_SQL,
+    "access_log_ingest": ACCESS_LOG_INGEST_SQL,
+    "access_status_by_window": ACCESS_STATUS_BY_WINDOW_SQL,
+    "access_error_rate_hourly": ACCESS_ERROR_RATE_HOURLY_SQL,
+    "access_top_paths_daily": ACCESS_TOP_PATHS_DAILY_SQL,
+    "access_sessions": ACCESS_SESSIONS_SQL,
 }
