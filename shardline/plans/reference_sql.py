@@ -238,6 +238,9 @@ decoded AS (
     AND try_cast(price_text AS DOUBLE) IS NOT NULL)
 """
 
+_DECODED_PURCHASES_TEXT = _DECODED_PURCHASES.replace(
+    "try_cast(price_text AS DOUBLE) AS price", "try_cast(price_text AS DOUBLE) AS price, price_text")
+
 DECODE_CSV_SQL = f"""
 WITH {_DECODED_PURCHASES}
 SELECT shard_id, sequence_number, user, item, count, price FROM decoded
@@ -514,6 +517,82 @@ SELECT remote_host, min(request_ts) AS session_start, max(request_ts) AS session
 FROM s GROUP BY remote_host, sid
 """
 
+DECODE_TEXT_SQL = """
+SELECT shard_id, sequence_number, try(decode(data)) AS body FROM upload_records
+WHERE data IS NOT NULL AND try(decode(data)) IS NOT NULL
+"""
+
+DECODE_BINARY_SQL = """
+SELECT shard_id, sequence_number, data AS body FROM upload_records WHERE data IS NOT NULL
+"""
+
+DECODE_RAW_SQL = """
+SELECT shard_id, sequence_number, data AS payload FROM upload_records
+"""
+
+DECODE_PAYLOAD_SQL = """
+SELECT shard_id, sequence_number, data AS body FROM upload_records
+"""
+
+UPLOAD_RAW_INGEST_SQL = """
+SELECT DISTINCT shard_id, sequence_number, arrival_ts, data AS body FROM upload_records
+"""
+
+UPLOAD_TEXT_INGEST_SQL = """
+SELECT DISTINCT shard_id, sequence_number, arrival_ts, partition_key AS uploader,
+       try(decode(data)) AS body
+FROM upload_records WHERE data IS NOT NULL AND try(decode(data)) IS NOT NULL
+"""
+
+UPLOAD_TEXT_PROFILE_SQL = r"""
+WITH d AS (SELECT DISTINCT shard_id, sequence_number, try(decode(data)) AS body FROM upload_records
+           WHERE data IS NOT NULL AND try(decode(data)) IS NOT NULL)
+SELECT shard_id, sequence_number, length(body) AS chars,
+       length(body) - length(replace(body, chr(10), '')) AS line_breaks,
+       starts_with(body, chr(65279)) AS has_bom, regexp_matches(body, '[^\x00-\x7F]') AS non_ascii,
+       strlen(body) AS bytes
+FROM d
+"""
+
+APPLOG_INGEST_SQL = rf"""
+WITH t AS (SELECT *, regexp_replace(try(decode(data)), '\r?\n$', '') AS body
+           FROM (SELECT DISTINCT * FROM applog_records)),
+m AS (SELECT *, regexp_extract(body, '{_APP_EVENT}', ['e', 'u', 'v']) AS g FROM t
+      WHERE regexp_matches(body, '{_APP_EVENT}'))
+SELECT shard_id, sequence_number, arrival_ts, g.e AS event_type, try_cast(g.u AS BIGINT) AS user_id,
+       CAST(g.v AS DOUBLE) AS value
+FROM m WHERE try_cast(g.u AS BIGINT) IS NOT NULL
+"""
+
+NORMALIZE_FIELD_NAMES_SQL = f"""
+WITH {_DECODED_PURCHASES}
+SELECT shard_id, sequence_number, user AS user_name, item, count, price AS unit_price FROM decoded
+"""
+
+PROJECT_TO_SCHEMA_SQL = f"""
+WITH {_DECODED_PURCHASES_TEXT}
+SELECT shard_id, sequence_number, item, user, try_cast(price_text AS DECIMAL(18, 2)) AS price,
+       CAST(count AS BIGINT) AS count, CAST(NULL AS VARCHAR) AS coupon
+FROM decoded WHERE try_cast(price_text AS DECIMAL(18, 2)) IS NOT NULL
+"""
+
+INGEST_LINEAGE_SQL = f"""
+WITH {_ORDER_EVENTS},
+c AS (SELECT count(*) AS rows_read, count(op) AS op, count(order_id) AS order_id,
+             count(customer) AS customer, count(status) AS status, count(total) AS total,
+             count(updated_at) AS updated_at, count(priority) AS priority FROM events),
+u AS (UNPIVOT c ON op, order_id, customer, status, total, updated_at, priority
+      INTO NAME field VALUE non_null)
+SELECT 'orders_events' AS reference_name, 'Read' AS operation, 'orders' AS stream, field,
+       CAST(list_position(['op', 'order_id', 'customer', 'status', 'total', 'updated_at', 'priority'],
+                          field) AS INTEGER) AS position,
+       ['string', 'bigint', 'string', 'string', 'double', 'timestamp', 'string'][
+         list_position(['op', 'order_id', 'customer', 'status', 'total', 'updated_at', 'priority'], field)]
+         AS field_type,
+       rows_read, non_null
+FROM u
+"""
+
 BY_NAME = {
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
     "stream_scan": STREAM_SCAN_SQL,
@@ -554,4 +633,15 @@ BY_NAME = {
     "access_error_rate_hourly": ACCESS_ERROR_RATE_HOURLY_SQL,
     "access_top_paths_daily": ACCESS_TOP_PATHS_DAILY_SQL,
     "access_sessions": ACCESS_SESSIONS_SQL,
+    "decode_text": DECODE_TEXT_SQL,
+    "decode_binary": DECODE_BINARY_SQL,
+    "decode_raw": DECODE_RAW_SQL,
+    "decode_payload": DECODE_PAYLOAD_SQL,
+    "upload_raw_ingest": UPLOAD_RAW_INGEST_SQL,
+    "upload_text_ingest": UPLOAD_TEXT_INGEST_SQL,
+    "upload_text_profile": UPLOAD_TEXT_PROFILE_SQL,
+    "applog_ingest": APPLOG_INGEST_SQL,
+    "normalize_field_names": NORMALIZE_FIELD_NAMES_SQL,
+    "project_to_schema": PROJECT_TO_SCHEMA_SQL,
+    "ingest_lineage": INGEST_LINEAGE_SQL,
 }
