@@ -80,10 +80,11 @@ def hot_partition_keys(records: DataFrame, share: float = 0.05, min_records: int
     """Keys holding more than ``share`` of their shard's records."""
     per_key = records.groupBy("stream_name", "shard_id", "partition_key").agg(
         F.count(F.lit(1)).alias("records"))
-    # Shard totals are one row per shard, joined back instead of a window
-    # over every key of a shard.
-    totals = records.groupBy("stream_name", "shard_id").agg(F.count(F.lit(1)).alias("_total"))
-    return (per_key.join(bounded_broadcast(totals), ["stream_name", "shard_id"])
+    # Shard totals are one row per shard, summed from the key counts and
+    # joined back (adaptive execution broadcasts them once their size is
+    # known) instead of a window over every key of a shard.
+    totals = per_key.groupBy("stream_name", "shard_id").agg(F.sum("records").alias("_total"))
+    return (per_key.join(totals, ["stream_name", "shard_id"])
             .where((F.col("_total") >= min_records) & (F.col("records") > share * F.col("_total")))
             .select("stream_name", "shard_id", "partition_key", "records",
                     (F.col("records") / F.col("_total")).alias("share")))

@@ -170,10 +170,14 @@ def distinct_records(spark: SparkSession, folder: str, stream: str) -> DataFrame
     return landed(spark, folder, stream).dropDuplicates(RECORD_KEY)
 
 
+# Envelope columns the reports use besides the decoded fields (not the payload).
+REPORT_KEEP = ["sequence_number", "partition_key", "arrival_ts", "shard_id"]
+
+
 def ingested(spark: SparkSession, folder: str, stream: str,
              keep: list[str] | None = None) -> DataFrame:
     """The rows an ingest of the stream writes: distinct, well-formed records."""
-    keep = list(keep or ENVELOPE_COLUMNS)
+    keep = list(keep or REPORT_KEEP)
     return strict(STREAMS[stream].decode(distinct_records(spark, folder, stream), keep))
 
 
