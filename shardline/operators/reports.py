@@ -253,10 +253,16 @@ def applog_value_stats_by_type(rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ telemetry
 
 
+def reading_order():
+    """Which of two readings of a device is newer: reading time, then
+    arrival, shard and sequence number."""
+    return F.struct("reading_ts", "arrival_ts", "shard_id", seq_order("sequence_number").alias("s"))
+
+
 def telemetry_latest_state(rows: DataFrame) -> DataFrame:
     """Latest reading per device: reading time, then arrival, shard and
     sequence number; a late reading never replaces a newer one."""
-    order = F.struct("reading_ts", "arrival_ts", "shard_id", seq_order("sequence_number").alias("s"))
+    order = reading_order()
     latest = rows.groupBy("device_id").agg(F.max_by(
         F.struct("reading_ts", "status", "temperature", "tags", "location", "sequence_number"),
         order).alias("r"))

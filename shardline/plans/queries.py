@@ -32,6 +32,7 @@ from shardline.sources.landed import (
 from shardline.streaming.ingest import (
     IngestSpec, IngestTables, lineage_table, read_table, run_ingest,
 )
+from shardline.streaming.upsert import run_upsert
 
 KEY = ["shard_id", "sequence_number"]
 
@@ -335,11 +336,14 @@ def _order_events(spark, folder):
 
 
 def order_state_upsert(spark, folder):
-    """Merge the order events into a state table written under the working
-    folder, then read its live orders back."""
-    out = new_run_dir(spark, "order-state")
-    orders.merge_order_events(None, _order_events(spark, folder)).write.parquet(out)
-    return orders.live_orders(spark.read.parquet(out))
+    """Stream the order events into a current-state table keyed by order_id
+    (inserts and updates upsert, deletes are kept as tombstones), then read
+    the live orders back."""
+    tables = IngestTables(new_run_dir(spark, "order-state"))
+    source = stream_scan(spark, _path(folder, "orders"), start=TRIM_HORIZON)
+    run_upsert(source, STREAMS["orders"].decode, tables, key="order_id",
+               order=orders.event_order, columns=orders.EVENT_COLUMNS, stream_name="orders")
+    return orders.live_orders(read_table(spark, tables.table))
 
 
 def order_event_compaction(spark, folder):
@@ -408,10 +412,19 @@ def _telemetry(spark, folder):
     return ingested(spark, folder, "device-telemetry")
 
 
+DEVICE_STATE_COLUMNS = ["device_id", "reading_ts", "arrival_ts", "shard_id", "sequence_number",
+                        "status", "temperature", "tags", "location"]
+
+
 def telemetry_latest_state(spark, folder):
-    out = new_run_dir(spark, "device-state")
-    reports.merge_device_state(None, _telemetry(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out).select(
+    """Stream the readings into a device state table keyed by device_id; a
+    late reading never replaces a newer one."""
+    tables = IngestTables(new_run_dir(spark, "device-state"))
+    source = stream_scan(spark, _path(folder, "device-telemetry"), start=TRIM_HORIZON)
+    run_upsert(source, STREAMS["device-telemetry"].decode, tables, key="device_id",
+               order=reports.reading_order, columns=DEVICE_STATE_COLUMNS,
+               stream_name="device-telemetry")
+    return read_table(spark, tables.table).select(
         "device_id", "reading_ts", "status", "temperature", "tags", "location", "sequence_number")
 
 

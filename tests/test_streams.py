@@ -236,3 +236,26 @@ def test_anomaly_model_finds_held_out_spikes(spark):
     assert spikes <= flagged
     normal = len(held_out) - len(spikes)
     assert len(flagged - spikes) <= 0.01 * normal
+
+
+def test_merge_latest_is_idempotent_and_keeps_the_newest(spark):
+    from shardline.operators.orders import EVENT_COLUMNS, event_order, live_orders
+    from shardline.streaming.upsert import merge_latest
+    target = tempfile.mkdtemp(prefix="state-") + "/orders"
+    schema = ("order_id BIGINT, op STRING, customer STRING, status STRING, total DOUBLE, "
+              "priority STRING, updated_at TIMESTAMP, arrival_ts TIMESTAMP, shard_id STRING, "
+              "sequence_number STRING")
+
+    def ev(order_id, op, status, minute, arrive, seq):
+        return (order_id, op, "c1", status, 1.0, "low", T0 + dt.timedelta(minutes=minute),
+                T0 + dt.timedelta(minutes=arrive), "s0", seq)
+
+    first = [ev(1, "I", "NEW", 0, 0, "1"), ev(2, "I", "NEW", 0, 0, "2"), ev(3, "I", "NEW", 0, 0, "3")]
+    second = [ev(1, "U", "PAID", 5, 6, "4"), ev(2, "D", "CANCELLED", 5, 6, "5"),
+              ev(1, "U", "LATE", 3, 9, "6"),  # arrives after a newer event
+              ev(3, "U", "PAID", 5, 6, "9"), ev(3, "U", "PACKED", 5, 6, "10")]
+    for batch in (first, second, second, first):  # replays change nothing
+        merge_latest(target, spark.createDataFrame(batch, schema).select(*EVENT_COLUMNS),
+                     "order_id", event_order, buckets=4)
+    live = {r.order_id: r.status for r in live_orders(spark.read.parquet(target)).collect()}
+    assert live == {1: "PAID", 3: "PACKED"}
