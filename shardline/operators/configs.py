@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardline.operators.schema import SchemaError, avro_to_spark, check_record_json, type_sql
+from shardline.functions.shipping import ship_by_value
 
 KNOWN_FORMATS = ("avro", "binary", "clf", "csv", "grok", "syslog", "text", "tsv")
 REQUIRED_SETTINGS = ("stream_name", "access_key_id", "access_secret", "region", "app_name",
@@ -144,3 +145,7 @@ def inline_credential_configs(configs: DataFrame) -> DataFrame:
 def record_json(fields: list[tuple[str, object]], name: str = "record") -> str:
     return json.dumps({"type": "record", "name": name,
                        "fields": [{"name": n, "type": t} for n, t in fields]})
+
+
+# Executors run this module's functions; send them by value.
+ship_by_value(__name__)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from shardline.operators.decode.base import DEFAULT_KEEP, FAILURE_TYPE
 from shardline.operators.schema import SchemaError, avro_to_spark, parse_schema
+from shardline.functions.shipping import ship_by_value
 
 
 class Malformed(Exception):
@@ -289,3 +290,7 @@ def parse_avro(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataF
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return src.mapInArrow(decode_batches, out_schema)
+
+
+# Executors run this module's functions; send them by value.
+ship_by_value(__name__)

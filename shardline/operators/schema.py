@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardline.functions.shipping import ship_by_value
+
 # Avro primitive names and the Spark type each maps to.
 AVRO_PRIMITIVES = {
     "string": T.StringType(),
@@ -265,3 +267,7 @@ def project_to_schema(df: DataFrame, target, *, keep: list[str] | None = None,
     out += [val.alias(name) for name, val, _, _ in values]
     out.append(F.nullif(reason, F.lit("")).alias("_reason"))
     return df.select(*out)
+
+
+# Executors run this module's functions; send them by value.
+ship_by_value(__name__)
