@@ -109,6 +109,10 @@ def shard_peak_second(records: DataFrame) -> DataFrame:
 
 
 def distinct_partition_keys_approx(records: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct partition keys per stream and UTC day
+    (HyperLogLog++ sketches merged across partitions; rsd 0.005 keeps the
+    error inside 2% with about 52 KB of registers per group; tighter
+    settings grow the per-group buffer fourfold for each halving)."""
     return records.groupBy("stream_name", utc_day("arrival_ts").alias("day")).agg(
         F.approx_count_distinct("partition_key", rsd).cast("double").alias("est_keys"))
 
