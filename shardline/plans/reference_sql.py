@@ -593,6 +593,20 @@ SELECT 'orders_events' AS reference_name, 'Read' AS operation, 'orders' AS strea
 FROM u
 """
 
+SHARD_ROUTING_AUDIT_SQL = f"""
+WITH r AS ({_all_streams(True)}),
+s AS (SELECT stream_name, shard_id, CAST(hash_key_start AS UHUGEINT) AS lo,
+             CAST(hash_key_end AS UHUGEINT) AS hi, opened_ts, closed_ts FROM stream_shards)
+SELECT r.stream_name, r.shard_id, count(*) AS records,
+       count(*) FILTER (WHERE NOT coalesce(
+           s.lo IS NOT NULL
+           AND CAST('0x' || md5(r.partition_key) AS UHUGEINT) BETWEEN s.lo AND s.hi
+           AND r.arrival_ts >= s.opened_ts
+           AND (s.closed_ts IS NULL OR r.arrival_ts < s.closed_ts), false)) AS misrouted
+FROM r LEFT JOIN s ON s.stream_name = r.stream_name AND s.shard_id = r.shard_id
+GROUP BY 1, 2
+"""
+
 BY_NAME = {
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
     "stream_scan": STREAM_SCAN_SQL,
@@ -644,4 +658,5 @@ BY_NAME = {
     "normalize_field_names": NORMALIZE_FIELD_NAMES_SQL,
     "project_to_schema": PROJECT_TO_SCHEMA_SQL,
     "ingest_lineage": INGEST_LINEAGE_SQL,
+    "shard_routing_audit": SHARD_ROUTING_AUDIT_SQL,
 }
