@@ -607,6 +607,31 @@ FROM r LEFT JOIN s ON s.stream_name = r.stream_name AND s.shard_id = r.shard_id
 GROUP BY 1, 2
 """
 
+INGEST_TO_TABLE_SQL = f"""
+WITH {_DECODED_PURCHASES}
+SELECT shard_id, sequence_number, user, item, count, price FROM decoded WHERE count >= 10
+"""
+
+CLICK_TO_PURCHASE_ATTRIBUTION_SQL = rf"""
+WITH {_DECODED_PURCHASES},
+p AS (SELECT DISTINCT shard_id, sequence_number, arrival_ts, user FROM decoded),
+ta AS (SELECT *, regexp_replace(try(decode(data)), '\r?\n$', '') AS body
+      FROM (SELECT DISTINCT * FROM applog_records)),
+ma AS (SELECT *, regexp_extract(body, '{_APP_EVENT}', ['e', 'u', 'v']) AS g FROM ta
+      WHERE regexp_matches(body, '{_APP_EVENT}')),
+c AS (SELECT shard_id, sequence_number, arrival_ts, try_cast(g.u AS BIGINT) AS user_id FROM ma
+      WHERE g.e = 'click' AND try_cast(g.u AS BIGINT) IS NOT NULL),
+pairs AS (SELECT p.shard_id AS purchase_shard_id, p.sequence_number AS purchase_sequence_number,
+                 c.user_id, c.shard_id AS click_shard_id, c.sequence_number AS click_sequence_number,
+                 (epoch_us(p.arrival_ts) - epoch_us(c.arrival_ts)) // 1000 AS gap_ms,
+                 row_number() OVER (PARTITION BY p.shard_id, p.sequence_number
+                   ORDER BY c.arrival_ts DESC, c.shard_id DESC, lpad(c.sequence_number, 100, '0') DESC) AS rn
+          FROM p JOIN c ON p.user = 'u' || CAST(c.user_id AS VARCHAR) AND c.user_id >= 0
+           AND c.arrival_ts BETWEEN p.arrival_ts - INTERVAL 30 MINUTE AND p.arrival_ts)
+SELECT purchase_shard_id, purchase_sequence_number, user_id, click_shard_id, click_sequence_number, gap_ms
+FROM pairs WHERE rn = 1
+"""
+
 BY_NAME = {
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
     "stream_scan": STREAM_SCAN_SQL,
@@ -659,4 +684,6 @@ BY_NAME = {
     "project_to_schema": PROJECT_TO_SCHEMA_SQL,
     "ingest_lineage": INGEST_LINEAGE_SQL,
     "shard_routing_audit": SHARD_ROUTING_AUDIT_SQL,
+    "ingest_to_table": INGEST_TO_TABLE_SQL,
+    "click_to_purchase_attribution": CLICK_TO_PURCHASE_ATTRIBUTION_SQL,
 }
