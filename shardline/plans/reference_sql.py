@@ -632,6 +632,52 @@ SELECT purchase_shard_id, purchase_sequence_number, user_id, click_shard_id, cli
 FROM pairs WHERE rn = 1
 """
 
+# Every purchase payload with all of its failures, in the order they are checked.
+_PAYLOAD_FAILURES = rf"""
+t AS (SELECT row_number() OVER () AS row_id, shard_id, sequence_number, arrival_ts, data,
+             try(decode(data)) AS txt FROM purchase_records),
+b AS (SELECT *, regexp_replace(txt, '\r?\n$', '') AS body FROM t),
+m AS (SELECT *, CASE WHEN regexp_matches(body, '{_CSV_RECORD}')
+                     THEN regexp_extract(body, '{_CSV_RECORD}', ['q1','u1','q2','u2','q3','u3','q4','u4'])
+                END AS g FROM b),
+f AS (SELECT *, nullif(replace(g.q1, '""', '"') || g.u1, '') AS user,
+             nullif(replace(g.q2, '""', '"') || g.u2, '') AS item,
+             nullif(replace(g.q3, '""', '"') || g.u3, '') AS count_text,
+             nullif(replace(g.q4, '""', '"') || g.u4, '') AS price_text FROM m),
+checked AS (
+  SELECT row_id, shard_id, sequence_number, arrival_ts,
+    CASE WHEN data IS NULL THEN [{{'field': NULL::VARCHAR, 'reason': 'null'}}]
+         WHEN txt IS NULL THEN [{{'field': NULL::VARCHAR, 'reason': 'utf8'}}]
+         WHEN body = '' THEN [{{'field': NULL::VARCHAR, 'reason': 'empty'}}]
+         WHEN g IS NULL THEN [{{'field': NULL::VARCHAR, 'reason': 'fields'}}]
+         ELSE list_filter([
+           CASE WHEN user IS NULL THEN {{'field': 'user', 'reason': 'required'}} END,
+           CASE WHEN item IS NULL THEN {{'field': 'item', 'reason': 'required'}} END,
+           CASE WHEN count_text IS NULL THEN {{'field': 'count', 'reason': 'required'}}
+                WHEN NOT (regexp_full_match(count_text, '-?[0-9]+')
+                          AND try_cast(count_text AS INTEGER) IS NOT NULL)
+                THEN {{'field': 'count', 'reason': 'type'}} END,
+           CASE WHEN price_text IS NULL THEN {{'field': 'price', 'reason': 'required'}}
+                WHEN NOT (regexp_full_match(price_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                          AND try_cast(price_text AS DOUBLE) IS NOT NULL)
+                THEN {{'field': 'price', 'reason': 'type'}} END], lambda x: x IS NOT NULL)
+    END AS failures
+  FROM f)
+"""
+
+VALIDATE_PAYLOADS_SQL = f"""
+WITH {_PAYLOAD_FAILURES}
+SELECT shard_id, sequence_number, failures FROM checked
+"""
+
+FAILURE_REASON_SUMMARY_SQL = f"""
+WITH {_PAYLOAD_FAILURES},
+e AS (SELECT row_id, CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS day, unnest(failures) AS x FROM checked)
+SELECT day, x.field AS field, x.reason AS reason, count(*) AS failures,
+       count(DISTINCT row_id) AS rows_affected
+FROM e GROUP BY 1, 2, 3
+"""
+
 BY_NAME = {
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
     "stream_scan": STREAM_SCAN_SQL,
@@ -686,4 +732,6 @@ BY_NAME = {
     "shard_routing_audit": SHARD_ROUTING_AUDIT_SQL,
     "ingest_to_table": INGEST_TO_TABLE_SQL,
     "click_to_purchase_attribution": CLICK_TO_PURCHASE_ATTRIBUTION_SQL,
+    "validate_payloads": VALIDATE_PAYLOADS_SQL,
+    "failure_reason_summary": FAILURE_REASON_SUMMARY_SQL,
 }
