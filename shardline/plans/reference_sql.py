@@ -678,6 +678,61 @@ SELECT day, x.field AS field, x.reason AS reason, count(*) AS failures,
 FROM e GROUP BY 1, 2, 3
 """
 
+# Settings rules, with schema JSON read by DuckDB's JSON functions.
+VALIDATE_SOURCE_CONFIGS_SQL = r"""
+WITH c AS (
+  SELECT *, coalesce(json_valid(schema), false) AS is_json FROM source_configs),
+o AS (
+  SELECT *, CASE WHEN is_json THEN schema END AS js FROM c),
+r AS (
+  SELECT *, CASE WHEN json_type(js) = 'OBJECT' THEN js END AS obj FROM o),
+j AS (
+  SELECT *, coalesce(json_extract_string(obj, '$.type') = 'record'
+            AND json_type(obj, '$.fields') = 'ARRAY'
+            AND json_array_length(obj, '$.fields') > 0
+            AND list_bool_and(list_transform(json_extract(obj, '$.fields[*]'),
+                  lambda f: json_type(f) = 'OBJECT' AND json_exists(f, '$.name')
+                            AND json_exists(f, '$.type'))), false) AS v4_ok
+  FROM r),
+fields AS (
+  SELECT config_id, format, unnest(json_extract(CASE WHEN v4_ok THEN obj END, '$.fields[*]')) AS f,
+         generate_subscripts(json_extract(CASE WHEN v4_ok THEN obj END, '$.fields[*]'), 1) AS pos
+  FROM j WHERE v4_ok),
+first_type AS (
+  SELECT config_id, format, json_extract_string(f, '$.name') AS name, json_extract(f, '$.type') AS t
+  FROM fields WHERE pos = 1),
+failures AS (
+  SELECT config_id, 'V1' AS rule, 'reference_name' AS setting FROM source_configs
+  WHERE reference_name IS NULL OR NOT regexp_full_match(reference_name, '[A-Za-z0-9_$.\-]+')
+  UNION ALL
+  SELECT config_id, 'V2', s.setting FROM (
+    SELECT config_id, unnest([{'setting': 'stream_name', 'v': stream_name},
+                              {'setting': 'access_key_id', 'v': access_key_id},
+                              {'setting': 'access_secret', 'v': access_secret},
+                              {'setting': 'region', 'v': region},
+                              {'setting': 'app_name', 'v': app_name},
+                              {'setting': 'endpoint_url', 'v': endpoint_url}]) AS s
+    FROM source_configs) WHERE s.v IS NULL OR s.v = ''
+  UNION ALL
+  SELECT config_id, 'V3', 'schema' FROM source_configs WHERE schema IS NULL OR schema = ''
+  UNION ALL
+  SELECT config_id, 'V4', 'schema' FROM j WHERE NOT v4_ok
+  UNION ALL
+  SELECT config_id, 'V5', json_extract_string(f, '$.name') FROM fields
+  WHERE pos > 1 AND (format IS NULL OR format = '')
+  UNION ALL
+  SELECT config_id, 'V6', name FROM first_type
+  WHERE (format IS NULL OR format = '')
+    AND NOT ((json_type(t) = 'VARCHAR' AND json_extract_string(t, '$') = 'bytes')
+             OR (json_type(t) = 'ARRAY' AND json_array_length(t) = 2
+                 AND list_sort(json_extract_string(t, '$[*]')) = ['bytes', 'null']))
+  UNION ALL
+  SELECT config_id, 'V7', NULL FROM j
+  WHERE v4_ok AND format IS NOT NULL AND format <> ''
+    AND format NOT IN ('avro', 'binary', 'clf', 'csv', 'grok', 'syslog', 'text', 'tsv'))
+SELECT config_id, rule, setting FROM failures
+"""
+
 BY_NAME = {
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
     "stream_scan": STREAM_SCAN_SQL,
@@ -734,4 +789,5 @@ BY_NAME = {
     "click_to_purchase_attribution": CLICK_TO_PURCHASE_ATTRIBUTION_SQL,
     "validate_payloads": VALIDATE_PAYLOADS_SQL,
     "failure_reason_summary": FAILURE_REASON_SUMMARY_SQL,
+    "validate_source_configs": VALIDATE_SOURCE_CONFIGS_SQL,
 }
