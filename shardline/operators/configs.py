@@ -64,8 +64,11 @@ def schema_fields(text: str | None):
             type_text = type_sql(spark_type)
         except (SchemaError, KeyError, TypeError, ValueError):
             type_text, nullable = None, False
-        out.append((str(f["name"]), type_text, bool(nullable),
-                    i == 0 and _first_field_is_raw_bytes(f["type"])))
+        t = f["type"]
+        # Only a union of null and exactly one type is nullable.
+        nullable = isinstance(t, list) and len(t) == 2 and "null" in t and bool(nullable)
+        out.append((str(f["name"]), type_text, nullable,
+                    i == 0 and _first_field_is_raw_bytes(t)))
     return out
 
 

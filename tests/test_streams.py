@@ -259,3 +259,25 @@ def test_merge_latest_is_idempotent_and_keeps_the_newest(spark):
                      "order_id", event_order, buckets=4)
     live = {r.order_id: r.status for r in live_orders(spark.read.parquet(target)).collect()}
     assert live == {1: "PAID", 3: "PACKED"}
+
+
+def test_declared_field_types_map_to_table_types():
+    from shardline.operators.configs import schema_fields
+    text = record([
+        ("s", "string"), ("e", {"type": "enum", "name": "k", "symbols": ["A"]}), ("i", "int"),
+        ("l", "long"), ("ts", {"type": "long", "logicalType": "timestamp-micros"}),
+        ("d", ["null", "double"]), ("f", "float"), ("b", "boolean"), ("y", "bytes"),
+        ("x", {"type": "fixed", "name": "x", "size": 4}),
+        ("a", {"type": "array", "items": "string"}), ("m", {"type": "map", "values": "long"}),
+        ("r", ["null", {"type": "record", "name": "g", "fields": [
+            {"name": "lat", "type": "double"}, {"name": "lon", "type": "double"}]}]),
+        ("u", ["null", "string", "int"])])
+    got = [(n, t, nullable) for n, t, nullable, _ in schema_fields(text)]
+    assert got == [
+        ("s", "STRING", False), ("e", "STRING", False), ("i", "INT", False), ("l", "BIGINT", False),
+        ("ts", "TIMESTAMP", False), ("d", "DOUBLE", True), ("f", "FLOAT", False),
+        ("b", "BOOLEAN", False), ("y", "BINARY", False), ("x", "BINARY", False),
+        ("a", "ARRAY<STRING>", False), ("m", "MAP<STRING,BIGINT>", False),
+        ("r", "STRUCT<lat: DOUBLE, lon: DOUBLE>", True),
+        ("u", "STRUCT<member0: STRING, member1: INT>", False)]
+    assert schema_fields('{"type": "record", "fields": [{"name": "a", "type": "str') is None
