@@ -124,8 +124,16 @@ def access_top_paths_daily(rows: DataFrame, top: int = 10) -> DataFrame:
     counts = (rows.select(utc_day("request_ts").alias("day"), request_path(F.col("request")).alias("path"))
               .where(F.col("path").isNotNull())
               .groupBy("day", "path").agg(F.count(F.lit(1)).alias("requests")))
-    w = Window.partitionBy("day").orderBy(F.desc("requests"), F.asc("path"))
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    # Distributed top-k: the day's top paths are among the top paths of
+    # each hash bucket of paths, so one busy day is ranked over bounded
+    # candidate lists instead of all of its paths in one task.
+    ranking = [F.desc("requests"), F.asc("path")]
+    bucket = F.pmod(F.xxhash64("path"), F.lit(64))
+    local = Window.partitionBy("day", "_bucket").orderBy(*ranking)
+    candidates = (counts.withColumn("_bucket", bucket)
+                  .withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= top))
+    w = Window.partitionBy("day").orderBy(*ranking)
+    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("day", F.col("rank").cast("int"), "path", "requests"))
 
 

@@ -128,29 +128,54 @@ def heavy_hitter_keys(records: DataFrame, top: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("est_records"), F.asc("partition_key")).limit(top)
 
 
-def producer_retry_duplicates(records: DataFrame, within_seconds: int = 10) -> DataFrame:
+def producer_retry_duplicates(records: DataFrame, within_seconds: int = 10,
+                              bucket_seconds: int = 3600) -> DataFrame:
     """Records repeating the key and payload of the previous record of the
     same pair at most ``within_seconds`` earlier, with the first record of
-    that unbroken chain as the original."""
+    that unbroken chain as the original.
+
+    Chains are gap sessions of each (key, payload) pair.  A storm of copies
+    of one payload would put the whole pair in one task, so chains are first
+    found within (pair, hour) and then joined across hours from one summary
+    row per local chain, as in ``gap_sessions``.
+    """
     pair = ["partition_key", "data"]
-    w = Window.partitionBy(*pair).orderBy("arrival_ts", "shard_id", seq_order("sequence_number"))
+    order = ["arrival_ts", "shard_id", seq_order("sequence_number")]
+    limit = within_seconds * 1_000_000
+    recs = (records.where(F.col("data").isNotNull())
+            .select(*pair, "shard_id", "sequence_number", "arrival_ts",
+                    F.floor(F.unix_micros("arrival_ts") / (bucket_seconds * 1_000_000)).alias("_bucket")))
+    w = Window.partitionBy(*pair, "_bucket").orderBy(*order)
     prev_ts = F.lag("arrival_ts").over(w)
-    gap_micros = F.unix_micros("arrival_ts") - F.unix_micros(prev_ts)
-    is_retry = prev_ts.isNotNull() & (gap_micros <= within_seconds * 1_000_000)
-    flagged = records.where(F.col("data").isNotNull()).select(
-        *pair, "shard_id", "sequence_number", "arrival_ts",
-        is_retry.alias("_retry"), F.floor(gap_micros / 1000).cast("bigint").alias("gap_ms"))
-    chain = F.sum(F.when(F.col("_retry"), 0).otherwise(1)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_chain = Window.partitionBy(*pair, "_chain").orderBy(
-        "arrival_ts", "shard_id", seq_order("sequence_number"))
-    first = F.first(F.struct("shard_id", "sequence_number")).over(
-        w_chain.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_chain = flagged.withColumn("_chain", chain).withColumn("_orig", first)
-    return with_chain.where("_retry").select(
+    gap = F.unix_micros("arrival_ts") - F.unix_micros(prev_ts)
+    local = recs.withColumn("_gap", gap).withColumn(
+        "_starts", (F.col("_gap").isNull() | (F.col("_gap") > limit)).cast("int"))
+    local = local.withColumn("_local", F.sum("_starts").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    first = F.struct(F.col("arrival_ts").alias("ts"), "shard_id", seq_order("sequence_number").alias("s"),
+                     F.col("sequence_number").alias("seq"))
+    chains = local.groupBy(*pair, "_bucket", "_local").agg(
+        F.min(first).alias("_first"), F.max("arrival_ts").alias("_end"))
+    wc = Window.partitionBy(*pair).orderBy("_bucket", "_local")
+    prev_end = F.lag("_end").over(wc)
+    joined_gap = F.unix_micros(F.col("_first.ts")) - F.unix_micros(prev_end)
+    chains = (chains.withColumn("_join_gap", joined_gap)
+              .withColumn("_continues", F.col("_join_gap").isNotNull() & (F.col("_join_gap") <= limit)))
+    chains = chains.withColumn("_chain", F.sum((~F.col("_continues")).cast("int")).over(
+        wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    chains = chains.withColumn("_origin", F.first("_first").over(
+        Window.partitionBy(*pair, "_chain").orderBy("_bucket", "_local")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    out = local.join(chains.select(*pair, "_bucket", "_local", "_continues", "_join_gap", "_origin"),
+                     pair + ["_bucket", "_local"])
+    first_of_local = F.col("_starts") == 1
+    is_retry = ~first_of_local | F.col("_continues")
+    gap_ms = F.when(first_of_local, F.col("_join_gap")).otherwise(F.col("_gap"))
+    return out.where(is_retry).select(
         "shard_id", "sequence_number", "arrival_ts",
-        F.col("_orig.shard_id").alias("original_shard_id"),
-        F.col("_orig.sequence_number").alias("original_sequence_number"), "gap_ms")
+        F.col("_origin.shard_id").alias("original_shard_id"),
+        F.col("_origin.seq").alias("original_sequence_number"),
+        F.floor(gap_ms / 1000).cast("bigint").alias("gap_ms"))
 
 
 # ------------------------------------------------------------------ shards

@@ -281,3 +281,37 @@ def test_declared_field_types_map_to_table_types():
         ("r", "STRUCT<lat: DOUBLE, lon: DOUBLE>", True),
         ("u", "STRUCT<member0: STRING, member1: INT>", False)]
     assert schema_fields('{"type": "record", "fields": [{"name": "a", "type": "str') is None
+
+
+def brute_retries(recs, within):
+    out = {}
+    groups = {}
+    for r in recs:
+        groups.setdefault((r[1], r[3]), []).append(r)
+    for rows_ in groups.values():
+        rows_.sort(key=lambda r: (r[2], r[4], len(r[0]), r[0]))
+        origin = None
+        for prev, cur in zip([None] + rows_[:-1], rows_):
+            if prev is not None and (cur[2] - prev[2]).total_seconds() <= within:
+                out[cur[0]] = (origin[4], origin[0], int((cur[2] - prev[2]).total_seconds() * 1000))
+            else:
+                origin = cur
+    return out
+
+
+def test_retry_chains_across_buckets_equal_brute_force(spark):
+    from shardline.operators.streams_audit import producer_retry_duplicates
+    rng = random.Random(5)
+    recs = []
+    t = T0
+    for i in range(400):  # a storm of copies of one payload, often 1 to 12 s apart
+        t += dt.timedelta(seconds=rng.choice([1, 3, 9, 10, 11, 12]), microseconds=rng.randrange(0, 3))
+        recs.append((str(1000 + i), "u1", t, b"u1,pen,1,2.5", rng.choice(["s0", "s1"])))
+    for i in range(200):
+        recs.append((str(5000 + i), f"u{i % 7}", T0 + dt.timedelta(seconds=rng.randrange(0, 600)),
+                     b"p%d" % (i % 3), "s0"))
+    df = spark.createDataFrame([(seq, key, ts, data, shard) for seq, key, ts, data, shard in recs],
+                               ENVELOPE)
+    got = {r.sequence_number: (r.original_shard_id, r.original_sequence_number, r.gap_ms)
+           for r in producer_retry_duplicates(df, bucket_seconds=30).collect()}
+    assert got == brute_retries(recs, 10)
