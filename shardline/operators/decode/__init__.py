@@ -51,6 +51,12 @@ def decode_payload(df: DataFrame, format: str | None, schema=None, **options) ->
     return strict(parse_payload(df, format, schema, **options))
 
 
+def validate_payloads(df: DataFrame, format: str | None, schema=None, **options) -> DataFrame:
+    """Every row with ``failures``: all of its (field, reason) entries, empty
+    when the payload is well-formed, so good and bad rows can be split."""
+    return parse_payload(df, format, schema, **options).withColumnRenamed("_failures", "failures")
+
+
 def split_decoded(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(well-formed rows, malformed rows with a reason) of one parse."""
     return strict(parsed), rejected(parsed)

@@ -222,3 +222,28 @@ def lineage_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
 
 def field_types(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, type_sql(f.dataType).lower()) for f in schema.fields]
+
+
+def ingest_to_table(df: DataFrame, path: str, *, checkpoint: str | None = None,
+                    decoder: Decoder, transform: Callable[[DataFrame], DataFrame] | None = None,
+                    dedup: bool = True, interval_ms: int | None = None) -> StreamingQuery:
+    """Read, decode, transform and write a stream as one restartable job.
+
+    ``path`` is the job's folder (table, quarantine, lineage); the checkpoint
+    defaults to a folder inside it.  Returns the running query.
+    """
+    tables = IngestTables(path)
+    if checkpoint is not None:
+        tables.checkpoint = checkpoint
+    spec = IngestSpec(decoder=decoder, dedup=dedup, transform=transform)
+    return start_ingest(df, spec, tables, interval_ms=interval_ms)
+
+
+def ingest_lineage(df: DataFrame, reference_name: str, stream: str,
+                   fields: list[str] | None = None) -> DataFrame:
+    """Audit rows of a read: one row per field with dataset, operation Read,
+    stream, position, type, rows read and non-null values (one pass)."""
+    names = fields or [c for c in df.columns if c not in ENVELOPE_COLUMNS + [DAY, BATCH]]
+    types = {f.name: type_sql(f.dataType).lower() for f in df.schema.fields}
+    return lineage_rows(df, [(n, types[n]) for n in names], reference_name=reference_name,
+                        stream=stream)

@@ -257,3 +257,15 @@ def test_payloads_holding_the_group_separator_decode_exactly(spark):
     grok = decoded_rows(spark, [b"c\x00 user=1 value=2", b"click user=1 value=2 \x00"], "grok",
                         APP_EVENT_SCHEMA, pattern=APP_EVENT_PATTERN)
     assert [bool(r["_failures"]) for r in grok] == [True, True]
+
+
+def test_validate_payloads_and_lineage_operators(spark):
+    from shardline.operators.decode import validate_payloads
+    from shardline.streaming.ingest import ingest_lineage
+    checked = validate_payloads(envelope(spark, [b"a,b,1,2.5", b"a,,x,2.5", None]), "csv", F7)
+    assert [len(r.failures) for r in checked.orderBy("sequence_number").collect()] == [0, 2, 1]
+    good = decode_payload(envelope(spark, [b"a,b,1,2.5", b"c,d,2,3.5"]), "csv", F7)
+    rows = {r.field: (r.position, r.field_type, r.rows_read, r.non_null)
+            for r in ingest_lineage(good, "purchases_ref", "purchases").collect()}
+    assert rows == {"user": (1, "string", 2, 2), "item": (2, "string", 2, 2),
+                    "count": (3, "int", 2, 2), "price": (4, "double", 2, 2)}
