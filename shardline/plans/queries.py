@@ -8,7 +8,7 @@ working folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from shardline.operators import configs, orders, reports
 from shardline.operators import streams_audit as audit
 from shardline.functions.columns import utc_day
 from shardline.operators.decode import DEFAULT_SCHEMA, parse_payload
-from shardline.operators.decode.base import rejected, strict
+from shardline.operators.decode.base import reason_text, rejected, strict
 from shardline.operators.decode.delimited import parse_csv
 from shardline.operators.schema import normalize_schema
 from shardline.operators.schema import project_to_schema as project_fields
@@ -207,32 +207,57 @@ def resume_from_saved_positions(spark, folder):
 # ------------------------------------------------------------------ decode
 
 
+def write_with_quarantine(spark: SparkSession, parsed: DataFrame, name: str,
+                          reason: Column | None = None) -> DataFrame:
+    """Write one parse to a table partitioned by outcome, in a single pass:
+    well-formed rows under ``outcome=good`` and the rest, with a reason,
+    under ``outcome=quarantined``.  Returns the good rows read back (the
+    quarantine is the other partition of the same folder)."""
+    out = new_run_dir(spark, name)
+    if reason is None:
+        reason = reason_text(F.col("_failures"))
+    data = parsed.withColumn("reason", reason).drop("_failures", "_reason")
+    columns = [c for c in data.columns if c != "reason"]
+    (data.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("quarantined"))
+     .write.partitionBy("outcome").parquet(out))
+    schema = T.StructType(data.schema.fields + [T.StructField("outcome", T.StringType())])
+    return (spark.read.schema(schema).parquet(out).where(F.col("outcome") == "good")
+            .select(*columns))
+
+
+def _decode_query(spark, folder, stream: str, name: str, parse=None) -> DataFrame:
+    parse = parse or STREAMS[stream].parse
+    return write_with_quarantine(spark, parse(landed(spark, folder, stream), KEY), name)
+
+
 def decode_csv(spark, folder):
-    return strict(parse_payload(landed(spark, folder, "purchases"), "csv", PURCHASE_SCHEMA))
+    return _decode_query(spark, folder, "purchases", "decode-csv",
+                         lambda df, keep: parse_payload(df, "csv", PURCHASE_SCHEMA, keep=keep))
 
 
 def decode_tsv(spark, folder):
-    return strict(STREAMS["orders"].parse(landed(spark, folder, "orders"), KEY))
+    return _decode_query(spark, folder, "orders", "decode-tsv")
 
 
 def decode_clf(spark, folder):
-    return strict(STREAMS["web-access"].parse(landed(spark, folder, "web-access"), KEY))
+    return _decode_query(spark, folder, "web-access", "decode-clf")
 
 
 def decode_syslog(spark, folder):
-    return strict(STREAMS["host-logs"].parse(landed(spark, folder, "host-logs"), KEY))
+    return _decode_query(spark, folder, "host-logs", "decode-syslog")
 
 
 def decode_grok(spark, folder):
-    return strict(STREAMS["app-events"].parse(landed(spark, folder, "app-events"), KEY))
+    return _decode_query(spark, folder, "app-events", "decode-grok")
 
 
 def decode_avro(spark, folder):
-    return strict(STREAMS["device-telemetry"].parse(landed(spark, folder, "device-telemetry"), KEY))
+    return _decode_query(spark, folder, "device-telemetry", "decode-avro")
 
 
 def decode_text(spark, folder):
-    return strict(parse_payload(landed(spark, folder, "raw-uploads"), "text", TEXT_SCHEMA))
+    return _decode_query(spark, folder, "raw-uploads", "decode-text",
+                         lambda df, keep: parse_payload(df, "text", TEXT_SCHEMA, keep=keep))
 
 
 BLOB_JSON = '{"type": "record", "name": "blob", "fields": [{"name": "body", "type": "bytes"}]}'
@@ -241,7 +266,8 @@ PAYLOAD_JSON = ('{"type": "record", "name": "x", '
 
 
 def decode_binary(spark, folder):
-    return strict(parse_payload(landed(spark, folder, "raw-uploads"), "binary", BLOB_JSON))
+    return _decode_query(spark, folder, "raw-uploads", "decode-binary",
+                         lambda df, keep: parse_payload(df, "binary", BLOB_JSON, keep=keep))
 
 
 def decode_raw(spark, folder):
@@ -281,10 +307,10 @@ PROJECT_TARGET = T.StructType([
 
 def project_to_schema(spark, folder):
     """Decoded purchases copied by name into the target schema; rows that
-    break it are left out (and reported by ``project_to_schema_rejects``)."""
+    break it go to the quarantine partition of the written table."""
     good = strict(parse_csv(landed(spark, folder, "purchases"), PURCHASE_SCHEMA, keep_text=True))
     projected = project_fields(good, PROJECT_TARGET, keep=KEY, text="_text")
-    return projected.where(F.col("_reason").isNull()).drop("_reason")
+    return write_with_quarantine(spark, projected, "project-to-schema", reason=F.col("_reason"))
 
 
 HYPHENATED_PURCHASE = (

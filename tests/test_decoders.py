@@ -269,3 +269,11 @@ def test_validate_payloads_and_lineage_operators(spark):
             for r in ingest_lineage(good, "purchases_ref", "purchases").collect()}
     assert rows == {"user": (1, "string", 2, 2), "item": (2, "string", 2, 2),
                     "count": (3, "int", 2, 2), "price": (4, "double", 2, 2)}
+
+
+def test_one_parse_writes_good_rows_and_the_quarantine(spark):
+    from shardline.plans.queries import write_with_quarantine
+    parsed = parse_payload(envelope(spark, [p for p, _ in CSV_CASES]), "csv", F7)
+    good = write_with_quarantine(spark, parsed, "split-test")
+    assert good.columns == ["shard_id", "sequence_number", "user", "item", "count", "price"]
+    assert good.count() == sum(isinstance(e, tuple) for _, e in CSV_CASES)
