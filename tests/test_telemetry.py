@@ -6,7 +6,6 @@ import os
 import random
 import struct
 
-from pyspark.sql import functions as F
 
 from shardline.operators import reports
 from shardline.operators.decode import parse_payload
