@@ -6,7 +6,6 @@ import os
 import random
 import struct
 
-
 from shardline.operators import reports
 from shardline.operators.decode import parse_payload
 from shardline.plans.streams import READING_SCHEMA, ingested
