@@ -157,13 +157,20 @@ def access_bytes_percentiles_approx(rows: DataFrame, accuracy: int = 10_000) ->
 
 
 def watermarked_window_counts(requests: DataFrame, *, window: str = "5 minutes",
-                              watermark: str = "10 minutes") -> DataFrame:
+                              watermark: str = "10 minutes",
+                              dedup_keys: list[str] | None = None) -> DataFrame:
     """Requests and bytes per event-time window and status, for a stream.
 
     Requests later than the watermark are dropped and each window is emitted
-    once, when the watermark passes its end (append mode).
+    once, when the watermark passes its end (append mode).  With
+    ``dedup_keys`` redelivered copies are dropped first, under the same
+    watermark: a copy has the same request time as its original, so the
+    deduplication state is bounded by the watermark too.
     """
-    return (requests.withWatermark("request_ts", watermark)
+    marked = requests.withWatermark("request_ts", watermark)
+    if dedup_keys:
+        marked = marked.dropDuplicatesWithinWatermark(dedup_keys)
+    return (marked
             .groupBy(F.window("request_ts", window).alias("w"), "status")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("bigint").alias("bytes"))

@@ -181,11 +181,12 @@ def quarantine_bad_payloads(spark, folder):
 
 def watermarked_window_counts(spark, folder):
     """Requests per five-minute window and status, as a stream with a
-    ten-minute watermark; windows are final when written."""
+    ten-minute watermark; redelivered copies count once and windows are
+    final when written."""
     out = new_run_dir(spark, "watermarked-windows")
     stream = stream_scan(spark, _path(folder, "web-access"), start=TRIM_HORIZON)
     requests = strict(STREAMS["web-access"].decode(stream, ["shard_id", "sequence_number"]))
-    counts = reports.watermarked_window_counts(requests)
+    counts = reports.watermarked_window_counts(requests, dedup_keys=KEY)
     q = (counts.writeStream.outputMode("append").format("parquet")
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True)
          .start(f"{out}/table"))

@@ -96,15 +96,18 @@ def test_watermarked_counts_drop_late_requests_and_emit_final_windows(spark):
         return f'192.0.2.1 - - [{ts}] "GET / HTTP/1.1" {status} 10'.encode()
 
     def land(seq0, minutes):
-        rows = [(str(seq0 + i), "web-01", t0, line(m), "s0") for i, m in enumerate(minutes)]
+        rows = [(str(seq0 + i), "web-01", t0 + dt.timedelta(minutes=m), line(m), "s0")
+                for i, m in enumerate(minutes)]
         spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(landing)
 
     land(0, [0, 1, 6, 30])        # windows up to 10:20 close after this batch
     land(10, [31, 60])            # the watermark moves to 10:50
     land(20, [2, 7, 40, 61])      # 10:02 and 10:07 are late now; 10:40 is on time
+    land(22, [40])                # a redelivered copy of the 10:40 request
     stream = stream_scan(spark, landing, max_files_per_trigger=1)
     requests = strict(STREAMS["web-access"].decode(stream, ["shard_id", "sequence_number"]))
-    out = (reports.watermarked_window_counts(requests).writeStream.outputMode("append")
+    out = (reports.watermarked_window_counts(requests, dedup_keys=["shard_id", "sequence_number"])
+           .writeStream.outputMode("append")
            .format("parquet").option("checkpointLocation", f"{root}/checkpoint")
            .trigger(availableNow=True).start(f"{root}/table"))
     out.awaitTermination()
