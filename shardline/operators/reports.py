@@ -207,7 +207,9 @@ TEMPLATE_MASKS = [
     (r"\b0x[0-9a-fA-F]+\b", "<hex>"),
     (r"«[^»]*»", "<*>"),
     (r"\([^()]*\)", "(<*>)"),
-    (r"[^ ]*[0-9][^ ]*", "<*>"),
+    # A token holding a digit; anchored at token starts so that a long token
+    # without digits is scanned once, not once per position.
+    (r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>"),
 ]
 
 
@@ -219,40 +221,38 @@ def log_template(message) -> F.Column:
     return out
 
 
-def log_template_mining(rows: DataFrame, min_support: int = 1) -> DataFrame:
-    """Message templates per program with line counts, hosts and an example.
+def log_template_mining(rows: DataFrame, min_support: int = 1, min_variants: int = 3) -> DataFrame:
+    """Message templates per program with line counts and an example.
 
     Tokens holding digits, addresses and bracketed values are variable; the
     rest of a line is its template.  Then, within a program, templates with
-    the same number of tokens that differ in exactly one position merge into
-    one with a wildcard there, which catches variable words (user names,
-    service names) that hold no digits.
+    the same number of tokens that differ in one position only, in at least
+    ``min_variants`` variants, merge into one with a wildcard there; this
+    catches variable words (user names, service names) that hold no digits.
+    One pass: each template carries its counts through its one-position
+    generalisations, and the best generalisation is chosen by a window over
+    them, with no join back.
     """
-    t = rows.select("program", "host", "message", log_template(F.col("message")).alias("template"))
+    t = rows.select("program", "message", log_template(F.col("message")).alias("template"))
     base = t.groupBy("program", "template").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("host").alias("hosts"),
-        F.min("message").alias("example"))
+        F.count(F.lit(1)).alias("lines"), F.min("message").alias("example"))
     tokens = F.split("template", " ", -1)
-    exploded = base.select("*", F.posexplode(tokens).alias("pos", "tok"),
-                           F.size(tokens).alias("ntok"))
-    # Key of a template with one position masked; templates sharing a key
-    # differ at most there.
-    masked = exploded.select(
-        "program", "template", "lines", "pos",
-        F.concat_ws(" ", F.transform(tokens, lambda x, i: F.when(i == F.col("pos"), F.lit("<*>"))
-                                     .otherwise(x))).alias("generalized"))
-    support = masked.groupBy("program", "generalized").agg(
-        F.count(F.lit(1)).alias("variants"), F.sum("lines").alias("support"))
-    best = (masked.join(support, ["program", "generalized"])
-            .where(F.col("variants") >= 3)
-            .groupBy("program", "template")
-            .agg(F.max_by("generalized", F.struct("variants", "support")).alias("generalized")))
-    merged = (base.join(best, ["program", "template"], "left")
-              .withColumn("template", F.coalesce("generalized", "template")))
+    exploded = base.select("*", F.posexplode(tokens).alias("pos", "tok"))
+    generalized = F.concat_ws(" ", F.transform(
+        tokens, lambda x, i: F.when(i == F.col("pos"), F.lit("<*>")).otherwise(x)))
+    masked = exploded.withColumn("generalized", generalized)
+    w = Window.partitionBy("program", "generalized")
+    masked = (masked.withColumn("variants", F.count(F.lit(1)).over(w))
+              .withColumn("support", F.sum("lines").over(w)))
+    pick = F.when(F.col("variants") >= min_variants,
+                  F.struct("variants", "support", "generalized"))
+    chosen = masked.groupBy("program", "template").agg(
+        F.max(pick).alias("best"), F.first("lines").alias("lines"), F.first("example").alias("example"))
+    merged = chosen.withColumn("template", F.coalesce(F.col("best.generalized"), F.col("template")))
     return (merged.groupBy("program", "template").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.max("hosts").alias("max_hosts_per_variant"),
-        F.count(F.lit(1)).alias("variants"), F.min("example").alias("example"))
-        .where(F.col("lines") >= min_support).drop("exploded"))
+        F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("variants"),
+        F.min("example").alias("example"))
+        .where(F.col("lines") >= min_support))
 
 
 # ------------------------------------------------------------------ app events

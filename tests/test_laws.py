@@ -116,3 +116,15 @@ def test_watermarked_counts_drop_late_requests_and_emit_final_windows(spark):
     assert len(got) == len(written)  # every window is written once, when final
     # Late requests do not reopen closed windows; on-time ones all count.
     assert got[(10, 0)] == 2 and got[(10, 5)] == 1 and got[(10, 30)] == 2 and got[(10, 40)] == 1
+
+
+def test_log_templates_mask_variable_parts(spark):
+    long_word = "trace=" + ",".join(["abc"] * 2000)
+    df = spark.createDataFrame(
+        [("Failed password for bob from 198.51.100.7 port 22 ssh2",),
+         ("eth0: link up, 100 Mbps, full duplex",), (f"Started x service. {long_word}",),
+         ("payment 7 declined: «zu na»",)], "message STRING")
+    got = [r.t for r in df.select(reports.log_template(F.col("message")).alias("t")).collect()]
+    assert got == ["Failed password for bob from <ip> port <*> <*>",
+                   "<*> link up, <*> Mbps, full duplex", f"Started x service. {long_word}",
+                   "payment <*> declined: <*>"]
