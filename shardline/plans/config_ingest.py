@@ -5,8 +5,8 @@ schema.  Configurations are first checked as data (``validate_source_configs``
 and ``validate_run_settings``); the valid ones become ingest definitions.
 Configurations with the same stream, start, format and schema describe the
 same ingest, so each distinct definition runs once, as a streaming query with
-its own checkpoint, and every configuration points at its definition's
-table.  The configuration table is small and does not grow with the
+its own checkpoint (all of them side by side in the session), and every
+configuration points at its definition's table.  The configuration table is small and does not grow with the
 streams; only this list of definitions is read on the driver.
 
 The result has one row per configuration: what was run (or why not), the
@@ -28,7 +28,7 @@ from shardline.plans.streams import STREAMS, table_path
 from shardline.session import new_run_dir
 from shardline.sources.landed import ENVELOPE, stream_scan
 from shardline.streaming.ingest import (
-    INGEST_KEEP, IngestSpec, IngestTables, read_table, run_ingest,
+    INGEST_KEEP, IngestSpec, IngestTables, read_table, start_ingest,
 )
 
 SUMMARY = T.StructType([
@@ -67,11 +67,12 @@ def config_driven_ingest(spark: SparkSession, folder: str, configs: DataFrame) -
     for r in rows:
         groups.setdefault(_definition_key(r.stream_name, r.start_position, r.format, r.schema),
                           []).append(r)
-    summary = []
+    # Start every definition's streaming query, then wait for all of them:
+    # the queries share the session and run side by side.
+    started = []
     for key, members in sorted(groups.items()):
         first = members[0]
         tables = IngestTables(f"{root}/{key}")
-        status, written, quarantined = "ingested", 0, 0
         try:
             schema = normalize_schema(first.schema)
 
@@ -82,16 +83,25 @@ def config_driven_ingest(spark: SparkSession, folder: str, configs: DataFrame) -
                     INGEST_KEEP)
             source = stream_scan(spark, table_path(folder, STREAMS[first.stream_name].table),
                                  start=first.start_position, checkpoint=f"{tables.root}/start")
-            run_ingest(source, IngestSpec(decoder=decoder, stream_name=first.stream_name), tables)
-            written = read_table(spark, tables.table, T.StructType([])).count()
-            quarantined = read_table(spark, tables.quarantine, T.StructType([])).count()
+            query = start_ingest(source, IngestSpec(decoder=decoder, stream_name=first.stream_name),
+                                 tables)
+            started.append((members, tables, query, None))
         except SchemaError as exc:
-            status = f"refused: {exc}"
+            started.append((members, tables, None, f"refused: {exc}"))
+    summary = []
+    for members, tables, query, status in started:
+        written = quarantined = None
+        if query is not None:
+            query.awaitTermination()
+            if query.exception() is not None:
+                status = f"failed: {query.exception()}"
+            else:
+                status = "ingested"
+                written = read_table(spark, tables.table, T.StructType([])).count()
+                quarantined = read_table(spark, tables.quarantine, T.StructType([])).count()
         for r in members:
             summary.append((r.config_id, r.stream_name, r.format, r.start_position, status,
-                            tables.table if status == "ingested" else None,
-                            written if status == "ingested" else None,
-                            quarantined if status == "ingested" else None))
+                            tables.table if status == "ingested" else None, written, quarantined))
     ran = spark.createDataFrame(summary, SUMMARY)
     skipped = (configs.join(definitions.select("config_id"), "config_id", "left_anti")
                .select("config_id", "stream_name", "format",
