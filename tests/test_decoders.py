@@ -277,3 +277,35 @@ def test_one_parse_writes_good_rows_and_the_quarantine(spark):
     good = write_with_quarantine(spark, parsed, "split-test")
     assert good.columns == ["shard_id", "sequence_number", "user", "item", "count", "price"]
     assert good.count() == sum(isinstance(e, tuple) for _, e in CSV_CASES)
+
+
+def test_normalized_names_refuse_collisions(spark):
+    from shardline.operators.schema import normalize_field_names, normalize_schema
+    assert normalize_schema("`user-name` STRING, `a-b` STRUCT<`c-d`: INT>").struct.simpleString() == \
+        "struct<user_name:string,a_b:struct<c_d:int>>"
+    for ddl in ["`user-name` STRING, user_name INT", "`User-Name` STRING, user_name INT"]:
+        with pytest.raises(SchemaError):
+            normalize_schema(ddl)
+    df = spark.createDataFrame([(1, (2,))], "`a-b` INT, `s-t` STRUCT<`x-y`: INT>")
+    out = normalize_field_names(df)
+    assert out.columns == ["a_b", "s_t"] and out.schema["s_t"].dataType.names == ["x_y"]
+    assert out.first().s_t.x_y == 2
+
+
+def test_projection_rounds_the_written_digits_and_reports_breaking_rows(spark):
+    from pyspark.sql import types as T
+    from shardline.operators.decode.delimited import parse_csv
+    from shardline.operators.schema import project_to_schema
+    target = T.StructType([
+        T.StructField("item", T.StringType(), False), T.StructField("user", T.StringType(), False),
+        T.StructField("price", T.DecimalType(18, 2), False), T.StructField("count", T.LongType(), False),
+        T.StructField("coupon", T.StringType(), True)])
+    payloads = [b"u,a,1,2.675", b"u,a,2,2.665", b"u,a,3,1e20", b"u,a,4,-0.005"]
+    parsed = parse_csv(envelope(spark, payloads), F7, keep_text=True)
+    good = parsed.where(F.size("_failures") == 0).drop("_failures")
+    rows = {r.sequence_number: r for r in
+            project_to_schema(good, target, keep=["sequence_number"], text="_text").collect()}
+    assert str(rows["1"].price) == "2.68" and str(rows["2"].price) == "2.67"
+    assert rows["1"]["count"] == 1 and rows["1"]["coupon"] is None and rows["1"]["_reason"] is None
+    assert rows["3"]._reason == "price: type"
+    assert str(rows["4"].price) == "-0.01"
