@@ -128,3 +128,17 @@ def test_log_templates_mask_variable_parts(spark):
     assert got == ["Failed password for bob from <ip> port <*> <*>",
                    "<*> link up, <*> Mbps, full duplex", f"Started x service. {long_word}",
                    "payment <*> declined: <*>"]
+
+
+PLANNED = ["access_sessions", "order_late_updates", "consumer_lag_by_app", "shard_routing_audit",
+           "hot_partition_keys", "producer_retry_duplicates", "telemetry_anomalies",
+           "order_status_daily_counts", "access_top_paths_daily", "log_template_mining",
+           "payload_size_profile", "resume_from_saved_positions", "telemetry_offline_gaps",
+           "duplicate_upload_groups", "shard_peak_second", "checkpoint_regressions"]
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_report_plans_have_no_pairwise_joins(spark, folder, name):
+    df = getattr(q, name)(spark, folder)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
