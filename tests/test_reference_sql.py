@@ -74,3 +74,18 @@ def test_every_sql_has_a_job():
 def test_job_matches_reference_sql(spark, sf001, name):
     ok, message = compare(JOBS[name](spark, sf001), sf001, BY_NAME[name])
     assert ok, message
+
+
+ZONE_SENSITIVE = ["purchase_units_by_user_day", "access_status_by_window", "syslog_ingest",
+                  "order_status_daily_counts", "order_event_compaction", "shard_minute_traffic",
+                  "access_top_paths_daily", "failure_reason_summary"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_days_and_hours_stay_utc_in_any_session_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        ok, message = compare(JOBS[name](spark, sf001), sf001, BY_NAME[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ok, message

@@ -315,3 +315,16 @@ def test_retry_chains_across_buckets_equal_brute_force(spark):
     got = {r.sequence_number: (r.original_shard_id, r.original_sequence_number, r.gap_ms)
            for r in producer_retry_duplicates(df, bucket_seconds=30).collect()}
     assert got == brute_retries(recs, 10)
+
+
+def test_landed_shard_folders_read_with_the_declared_envelope(spark):
+    root = tempfile.mkdtemp(prefix="shards-")
+    rows_ = rows([("1", "shardId-000000000000", 1, b"a"), ("2", "shardId-000000000001", 2, b"b")])
+    spark.createDataFrame(rows_, ENVELOPE).write.partitionBy("shard_id").parquet(f"{root}/landed")
+    batch = read_landed(spark, f"{root}/landed")
+    assert batch.columns == ["sequence_number", "partition_key", "arrival_ts", "data", "shard_id"]
+    assert sorted((r.sequence_number, r.shard_id) for r in batch.collect()) == [
+        ("1", "shardId-000000000000"), ("2", "shardId-000000000001")]
+    streamed = drain(stream_scan(spark, f"{root}/landed"), root)
+    assert sorted((r.sequence_number, r.shard_id) for r in streamed.collect()) == [
+        ("1", "shardId-000000000000"), ("2", "shardId-000000000001")]
