@@ -30,7 +30,7 @@ from shardline.sources.landed import (
     stream_scan,
 )
 from shardline.streaming.ingest import (
-    IngestSpec, IngestTables, lineage_table, read_table, run_ingest,
+    IngestSpec, IngestTables, lineage_table, read_table, run_ingest, start_ingest,
 )
 from shardline.streaming.upsert import run_upsert
 
@@ -90,6 +90,26 @@ def ingest_stream(spark: SparkSession, folder: str, stream: str, *,
     return run_ingest(source, spec, tables)
 
 
+def ingest_streams(spark: SparkSession, folder: str, streams: list[str]) -> dict[str, DataFrame]:
+    """Ingest several streams side by side (one streaming query each) and
+    return the written tables."""
+    running = {}
+    for stream in streams:
+        tables = IngestTables(new_run_dir(spark, f"ingest-{stream}"))
+        source = stream_scan(spark, _path(folder, stream), start=TRIM_HORIZON)
+        spec = IngestSpec(decoder=STREAMS[stream].decode, dedup=True, stream_name=stream,
+                          reference_name=stream.replace("-", "_"),
+                          lineage_fields=LINEAGE_FIELDS[stream])
+        running[stream] = (tables, start_ingest(source, spec, tables))
+    out = {}
+    for stream, (tables, query) in running.items():
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        out[stream] = read_table(spark, tables.table).select(*KEY, *ingest_columns(stream))
+    return out
+
+
 def _ingested_table(spark: SparkSession, folder: str, stream: str, **kwargs) -> DataFrame:
     tables = ingest_stream(spark, folder, stream, **kwargs)
     return read_table(spark, tables.table).select(*KEY, *ingest_columns(stream))
@@ -353,8 +373,9 @@ def purchase_distinct_users_per_item_approx(spark, folder):
 
 def click_to_purchase_attribution(spark, folder):
     """Both streams are ingested as streams; the join runs on what they wrote."""
-    purchases = purchase_stream_ingest(spark, folder)
-    clicks = applog_ingest(spark, folder).where(F.col("event_type") == "click")
+    tables = ingest_streams(spark, folder, ["purchases", "app-events"])
+    purchases = tables["purchases"]
+    clicks = tables["app-events"].where(F.col("event_type") == "click")
     return reports.click_to_purchase_attribution(purchases, clicks)
 
 
