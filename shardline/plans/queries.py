@@ -30,9 +30,9 @@ from shardline.sources.landed import (
     stream_scan,
 )
 from shardline.streaming.ingest import (
-    IngestSpec, IngestTables, lineage_table, read_table, run_ingest, start_ingest,
+    IngestSpec, IngestTables, lineage_table, read_table, run_ingest, start_ingest, written_table,
 )
-from shardline.streaming.upsert import run_upsert
+from shardline.streaming.upsert import run_upsert, state_table
 
 KEY = ["shard_id", "sequence_number"]
 
@@ -77,6 +77,12 @@ def _path(folder: str, stream: str) -> str:
 # ------------------------------------------------------------------ ingests
 
 
+def stream_spec(stream: str, reference_name: str | None = None) -> IngestSpec:
+    return IngestSpec(decoder=STREAMS[stream].decode, dedup=True, stream_name=stream,
+                      reference_name=reference_name or stream.replace("-", "_"),
+                      lineage_fields=LINEAGE_FIELDS[stream])
+
+
 def ingest_stream(spark: SparkSession, folder: str, stream: str, *,
                   reference_name: str | None = None) -> IngestTables:
     """Stream every landed record of ``stream`` from the oldest one, drop
@@ -84,10 +90,7 @@ def ingest_stream(spark: SparkSession, folder: str, stream: str, *,
     write the table exactly once and record lineage beside it."""
     tables = IngestTables(new_run_dir(spark, f"ingest-{stream}"))
     source = stream_scan(spark, _path(folder, stream), start=TRIM_HORIZON)
-    spec = IngestSpec(decoder=STREAMS[stream].decode, dedup=True, stream_name=stream,
-                      reference_name=reference_name or stream.replace("-", "_"),
-                      lineage_fields=LINEAGE_FIELDS[stream])
-    return run_ingest(source, spec, tables)
+    return run_ingest(source, stream_spec(stream, reference_name), tables)
 
 
 def ingest_streams(spark: SparkSession, folder: str, streams: list[str]) -> dict[str, DataFrame]:
@@ -97,22 +100,20 @@ def ingest_streams(spark: SparkSession, folder: str, streams: list[str]) -> dict
     for stream in streams:
         tables = IngestTables(new_run_dir(spark, f"ingest-{stream}"))
         source = stream_scan(spark, _path(folder, stream), start=TRIM_HORIZON)
-        spec = IngestSpec(decoder=STREAMS[stream].decode, dedup=True, stream_name=stream,
-                          reference_name=stream.replace("-", "_"),
-                          lineage_fields=LINEAGE_FIELDS[stream])
-        running[stream] = (tables, start_ingest(source, spec, tables))
+        spec = stream_spec(stream)
+        running[stream] = (tables, spec, start_ingest(source, spec, tables))
     out = {}
-    for stream, (tables, query) in running.items():
+    for stream, (tables, spec, query) in running.items():
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-        out[stream] = read_table(spark, tables.table).select(*KEY, *ingest_columns(stream))
+        out[stream] = written_table(spark, tables, spec).select(*KEY, *ingest_columns(stream))
     return out
 
 
 def _ingested_table(spark: SparkSession, folder: str, stream: str, **kwargs) -> DataFrame:
     tables = ingest_stream(spark, folder, stream, **kwargs)
-    return read_table(spark, tables.table).select(*KEY, *ingest_columns(stream))
+    return written_table(spark, tables, stream_spec(stream)).select(*KEY, *ingest_columns(stream))
 
 
 def purchase_stream_ingest(spark, folder):
@@ -151,7 +152,7 @@ def upload_raw_ingest(spark, folder):
                       stream_name="raw-uploads", reference_name="raw_uploads",
                       lineage_fields=["body"])
     run_ingest(source, spec, tables)
-    return read_table(spark, tables.table).select(*KEY, "arrival_ts", "body")
+    return written_table(spark, tables, spec).select(*KEY, "arrival_ts", "body")
 
 
 def ingest_lineage(spark, folder):
@@ -172,7 +173,7 @@ def ingest_to_table(spark, folder):
                       stream_name="purchases")
     for _ in range(2):
         run_ingest(stream_scan(spark, _path(folder, "purchases"), start=TRIM_HORIZON), spec, tables)
-    return read_table(spark, tables.table).select(*KEY, "user", "item", "count", "price")
+    return written_table(spark, tables, spec).select(*KEY, "user", "item", "count", "price")
 
 
 def stream_scan_query(spark, folder):
@@ -391,7 +392,8 @@ def order_state_upsert(spark, folder):
     source = stream_scan(spark, _path(folder, "orders"), start=TRIM_HORIZON)
     run_upsert(source, STREAMS["orders"].decode, tables, key="order_id",
                order=orders.event_order, columns=orders.EVENT_COLUMNS, stream_name="orders")
-    return orders.live_orders(read_table(spark, tables.table))
+    return orders.live_orders(state_table(spark, tables, STREAMS["orders"].decode,
+                                          orders.EVENT_COLUMNS))
 
 
 def order_event_compaction(spark, folder):
@@ -472,7 +474,8 @@ def telemetry_latest_state(spark, folder):
     run_upsert(source, STREAMS["device-telemetry"].decode, tables, key="device_id",
                order=reports.reading_order, columns=DEVICE_STATE_COLUMNS,
                stream_name="device-telemetry")
-    return read_table(spark, tables.table).select(
+    state = state_table(spark, tables, STREAMS["device-telemetry"].decode, DEVICE_STATE_COLUMNS)
+    return state.select(
         "device_id", "reading_ts", "status", "temperature", "tags", "location", "sequence_number")
 
 

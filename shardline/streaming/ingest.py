@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shardline.functions.columns import utc_day
 from shardline.operators.decode.base import rejected, strict
 from shardline.operators.schema import type_sql
+from shardline.sources.landed import ENVELOPE as ENVELOPE_SCHEMA
 from shardline.sources.landed import ENVELOPE_COLUMNS, RECORD_KEY
 
 DAY = "arrival_day"
@@ -247,3 +248,14 @@ def ingest_lineage(df: DataFrame, reference_name: str, stream: str,
     types = {f.name: type_sql(f.dataType).lower() for f in df.schema.fields}
     return lineage_rows(df, [(n, types[n]) for n in names], reference_name=reference_name,
                         stream=stream)
+
+
+def written_table(spark: SparkSession, tables: IngestTables, spec: IngestSpec) -> DataFrame:
+    """The table an ingest wrote; empty, with the decoded columns, when no
+    batch had a well-formed row."""
+    empty = spark.createDataFrame([], ENVELOPE_SCHEMA).withColumn(DAY, F.current_date())
+    good = strict(spec.decoder(empty, INGEST_KEEP)).drop("data")
+    if spec.transform is not None:
+        good = spec.transform(good)
+    schema = good.withColumn(BATCH, F.lit(0)).schema
+    return read_table(spark, tables.table, schema)

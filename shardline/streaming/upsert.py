@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shardline.functions.columns import utc_day
 from shardline.operators.decode.base import rejected, strict
 from shardline.session import work_root
-from shardline.sources.landed import RECORD_KEY
+from shardline.sources.landed import ENVELOPE, RECORD_KEY
 from shardline.streaming.ingest import (
-    BATCH, DAY, INGEST_KEEP, IngestTables, _exists, _write_batch_partitions,
+    BATCH, DAY, INGEST_KEEP, IngestTables, _exists, _write_batch_partitions, read_table,
 )
-from shardline.functions.columns import utc_day
 
 BUCKET = "key_bucket"
 
@@ -91,3 +91,11 @@ def run_upsert(stream: DataFrame, decoder, tables: IngestTables, **kwargs) -> In
     if query.exception() is not None:
         raise query.exception()
     return tables
+
+
+def state_table(spark, tables: IngestTables, decoder, columns: list[str]) -> DataFrame:
+    """The merged state; empty, with the state's columns, before any merge."""
+    empty = spark.createDataFrame([], ENVELOPE).withColumn(DAY, F.current_date())
+    schema = (strict(decoder(empty, INGEST_KEEP)).select(*columns)
+              .withColumn(BUCKET, F.lit(0)).schema)
+    return read_table(spark, tables.table, schema)

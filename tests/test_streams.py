@@ -328,3 +328,16 @@ def test_landed_shard_folders_read_with_the_declared_envelope(spark):
     streamed = drain(stream_scan(spark, f"{root}/landed"), root)
     assert sorted((r.sequence_number, r.shard_id) for r in streamed.collect()) == [
         ("1", "shardId-000000000000"), ("2", "shardId-000000000001")]
+
+
+def test_an_ingest_with_no_good_rows_returns_an_empty_table(spark):
+    from shardline.streaming.ingest import written_table
+    root = tempfile.mkdtemp(prefix="nogood-")
+    land(spark, f"{root}/landing", [("1", "s0", 1, b"not,a,purchase"), ("2", "s0", 2, None)])
+    tables = IngestTables(f"{root}/ingest")
+    spec = IngestSpec(decoder=STREAMS["purchases"].decode, stream_name="purchases")
+    run_ingest(stream_scan(spark, f"{root}/landing"), spec, tables)
+    table = written_table(spark, tables, spec)
+    assert table.count() == 0
+    assert {"shard_id", "sequence_number", "user", "item", "count", "price"} <= set(table.columns)
+    assert seqs(read_table(spark, tables.quarantine)) == ["1", "2"]
