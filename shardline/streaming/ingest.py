@@ -83,18 +83,34 @@ def _write_batch_partitions(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
+def _day_folders(spark: SparkSession, path: str, days: list) -> list[str]:
+    """The ``arrival_day=`` folders of the table that exist for these days."""
+    found = []
+    for d in days:
+        folder = f"{path.rstrip('/')}/{DAY}={d.isoformat()}"
+        try:
+            spark.read.parquet(folder)
+        except Exception:  # no batch wrote this day yet
+            continue
+        found.append(folder)
+    return found
+
+
 def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list,
                         arrivals: tuple | None = None) -> DataFrame:
     """Rows whose key no earlier batch wrote.
 
-    Only the batch's arrival days are read (partition pruning), and within
-    them only row groups whose arrival times overlap the batch's (Parquet
-    statistics), since a copy has the same arrival time as its original.
+    Only the folders of the batch's arrival days are opened, so listing and
+    reading grow with the batch, not the table; within them only row groups
+    whose arrival times overlap the batch's are read (Parquet statistics),
+    since a copy has the same arrival time as its original.
     """
     spark = df.sparkSession
-    if not days or not _exists(spark, path):
+    folders = _day_folders(spark, path, days)
+    if not folders:
         return df
-    earlier = spark.read.parquet(path).where(F.col(DAY).isin(days) & (F.col(BATCH) != batch_id))
+    earlier = (spark.read.option("basePath", path).parquet(*folders)
+               .where(F.col(BATCH) != batch_id))
     if arrivals is not None and arrivals[0] is not None:
         earlier = earlier.where(F.col("arrival_ts").between(F.lit(arrivals[0]), F.lit(arrivals[1])))
     earlier = earlier.select(*RECORD_KEY, DAY)
