@@ -83,14 +83,16 @@ def _write_batch_partitions(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
-def _day_folders(spark: SparkSession, path: str, days: list) -> list[str]:
-    """The ``arrival_day=`` folders of the table that exist for these days."""
+def existing_folders(spark: SparkSession, path: str, column: str, values: list) -> list[str]:
+    """The ``column=value`` partition folders of a table that exist.
+
+    Opening a folder checks its existence without running a job."""
     found = []
-    for d in days:
-        folder = f"{path.rstrip('/')}/{DAY}={d.isoformat()}"
+    for v in values:
+        folder = f"{path.rstrip('/')}/{column}={v.isoformat() if hasattr(v, 'isoformat') else v}"
         try:
             spark.read.parquet(folder)
-        except Exception:  # no batch wrote this day yet
+        except Exception:  # nothing written there yet
             continue
         found.append(folder)
     return found
@@ -106,7 +108,7 @@ def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list,
     since a copy has the same arrival time as its original.
     """
     spark = df.sparkSession
-    folders = _day_folders(spark, path, days)
+    folders = existing_folders(spark, path, DAY, days)
     if not folders:
         return df
     earlier = (spark.read.option("basePath", path).parquet(*folders)
