@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,19 +84,21 @@ def _write_batch_partitions(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
-def existing_folders(spark: SparkSession, path: str, column: str, values: list) -> list[str]:
-    """The ``column=value`` partition folders of a table that exist.
+def read_partitions(spark: SparkSession, path: str, column: str, values: list) -> DataFrame | None:
+    """Only the ``column=value`` partition folders of a table, or None when
+    none of them has been written.
 
-    Opening a folder checks its existence without running a job."""
-    found = []
-    for v in values:
-        folder = f"{path.rstrip('/')}/{column}={v.isoformat() if hasattr(v, 'isoformat') else v}"
-        try:
-            spark.read.parquet(folder)
-        except Exception:  # nothing written there yet
-            continue
-        found.append(folder)
-    return found
+    One glob over the wanted folders lists just those, so the listing grows
+    with the values asked for, not with the table, and costs one call
+    however many values there are."""
+    names = sorted({v.isoformat() if hasattr(v, "isoformat") else str(v) for v in values})
+    if not names:
+        return None
+    pick = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+    try:
+        return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{column}={pick}")
+    except AnalysisException:  # none of these folders written yet
+        return None
 
 
 def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list,
@@ -108,11 +111,10 @@ def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list,
     since a copy has the same arrival time as its original.
     """
     spark = df.sparkSession
-    folders = existing_folders(spark, path, DAY, days)
-    if not folders:
+    earlier = read_partitions(spark, path, DAY, days)
+    if earlier is None:
         return df
-    earlier = (spark.read.option("basePath", path).parquet(*folders)
-               .where(F.col(BATCH) != batch_id))
+    earlier = earlier.where(F.col(BATCH) != batch_id)
     if arrivals is not None and arrivals[0] is not None:
         earlier = earlier.where(F.col("arrival_ts").between(F.lit(arrivals[0]), F.lit(arrivals[1])))
     earlier = earlier.select(*RECORD_KEY, DAY)

@@ -27,7 +27,7 @@ from shardline.operators.decode.base import rejected, strict
 from shardline.session import work_root
 from shardline.sources.landed import ENVELOPE, RECORD_KEY
 from shardline.streaming.ingest import (
-    BATCH, DAY, INGEST_KEEP, IngestTables, _write_batch_partitions, existing_folders, read_table,
+    BATCH, DAY, INGEST_KEEP, IngestTables, _write_batch_partitions, read_partitions, read_table,
 )
 
 BUCKET = "key_bucket"
@@ -45,10 +45,9 @@ def merge_latest(target: str, rows: DataFrame, key: str, order: Callable[[], Col
     if not touched:
         return
     both = updates
-    folders = existing_folders(spark, target, BUCKET, touched)  # only the touched buckets
-    if folders:
-        current = spark.read.option("basePath", target).parquet(*folders).select(*cols, BUCKET)
-        both = current.unionByName(updates)
+    current = read_partitions(spark, target, BUCKET, touched)  # only the touched buckets
+    if current is not None:
+        both = current.select(*cols, BUCKET).unionByName(updates)
     others = [c for c in cols if c != key]
     latest = (both.groupBy(key, BUCKET).agg(F.max_by(F.struct(*others), order()).alias("_r"))
               .select(key, "_r.*", BUCKET))

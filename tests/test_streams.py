@@ -15,7 +15,7 @@ from shardline.operators.sessions import gap_sessions
 from shardline.plans.streams import STREAMS
 from shardline.sources.landed import ENVELOPE, read_landed, stream_scan
 from shardline.streaming.applications import checkpoint_resume
-from shardline.streaming.ingest import IngestSpec, IngestTables, read_table, run_ingest
+from shardline.streaming.ingest import IngestSpec, IngestTables, read_partitions, read_table, run_ingest
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -341,3 +341,16 @@ def test_an_ingest_with_no_good_rows_returns_an_empty_table(spark):
     assert table.count() == 0
     assert {"shard_id", "sequence_number", "user", "item", "count", "price"} <= set(table.columns)
     assert seqs(read_table(spark, tables.quarantine)) == ["1", "2"]
+
+
+def test_read_partitions_opens_only_written_folders(spark):
+    out = tempfile.mkdtemp(prefix="parts-") + "/table"
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 3)]
+    (spark.createDataFrame([(1, days[0]), (2, days[0]), (3, days[1])], "n int, d date")
+     .write.partitionBy("d").parquet(out))
+    both = read_partitions(spark, out, "d", [days[1], dt.date(2024, 1, 2), days[0]])
+    assert sorted((r.n, r.d) for r in both.collect()) == [(1, days[0]), (2, days[0]), (3, days[1])]
+    one = read_partitions(spark, out, "d", [days[1]])
+    assert [(r.n, r.d) for r in one.collect()] == [(3, days[1])]
+    assert read_partitions(spark, out, "d", [dt.date(2024, 2, 1), dt.date(2024, 2, 2)]) is None
+    assert read_partitions(spark, out, "d", []) is None
