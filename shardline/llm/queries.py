@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.llm import bpe, mixing, token_counts, warc
-from shardline.llm.tables import shared_folder, word_count
+from shardline.llm import bpe, mixing, near_duplicates, quality, token_counts, warc
+from shardline.llm.tables import shared_folder, word_count, written
 
 #: Records with a shorter payload are stored in full even where they repeat.
 LEAST_REVISIT_BYTES = 100
 #: Longest text, in tokens, that fits a training sample.
 TOKEN_LIMIT = 512
+#: Documents with fewer words, or a larger percentage of words in repeated runs, are unfit.
+LEAST_WORDS, MOST_REPEATED = 50, 50
+#: Distance from the core of its group, in medians, beyond which a document is an outlier.
+MOST_DISTANCE = 50
+#: Share of common five-word shingles from which two documents are near-copies.
+LEAST_SIMILARITY = 0.85
 #: The mix: weights dealt to the sources in turn, total size against the input, and the most repetition.
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (5, 2, 1), 1.5, 2
 
@@ -58,6 +64,26 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     )
 
 
+def judged_quality(docs: DataFrame) -> DataFrame:
+    """Statistics and verdict per document: too short, too repetitive, or an outlier of its language and source."""
+    described = written(quality.text_statistics(docs.select("doc_id", "lang", "source", "text")))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    judged = quality.outlier_distance(described.withColumn("base_failed", failed), ["lang", "source"])
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are fit for training, with the statistics behind the verdict."""
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
+    return judged_quality(table(spark, folder, "documents")).select(base)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-copies each document belongs to; the first of each group is kept."""
+    groups = near_duplicates.linked_groups(table(spark, folder, "documents"), LEAST_SIMILARITY)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix takes from each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
