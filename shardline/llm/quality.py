@@ -50,10 +50,7 @@ LEAST_SPREAD = 0.02
 def count_words(words: Words) -> list[np.ndarray]:
     """The COUNTS of each text."""
     data = words.data
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[words.starts] += 1
-    np.subtract.at(inside, words.ends, 1)
-    inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+    inside = words.inside(np.ones(len(words.starts), bool))
     return [
         np.diff(words.first),
         words.per_text(inside & ~CONTINUED[data], by_byte=True),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.llm import bpe, mixing, near_duplicates, quality, token_counts, warc
+from shardline.llm import bpe, mixing, near_duplicates, quality, repeated_passages, similar_vectors, token_counts, warc
 from shardline.llm.tables import shared_folder, word_count, written
 
 #: Records with a shorter payload are stored in full even where they repeat.
@@ -18,6 +18,8 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 MOST_DISTANCE = 50
 #: Share of common five-word shingles from which two documents are near-copies.
 LEAST_SIMILARITY = 0.85
+#: Cosine from which two vectors are near-copies.
+LEAST_COSINE = 0.9
 #: The mix: weights dealt to the sources in turn, total size against the input, and the most repetition.
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (5, 2, 1), 1.5, 2
 
@@ -84,6 +86,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages that an earlier document has, and a digest of the rest."""
+    return repeated_passages.without_repeats(table(spark, folder, "documents")).drop("kept")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix takes from each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
@@ -106,3 +113,9 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many others each vector is close to, and the group that such links form; the first of each group is kept."""
+    groups = similar_vectors.linked_vectors(table(spark, folder, "embeddings"), LEAST_COSINE)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -31,7 +31,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-class _Powers:
+class Powers:
     """Powers of BASE and of its inverse modulo 2**64, grown on demand."""
 
     up = down = np.ones(1, np.uint64)
@@ -68,16 +68,34 @@ class Words:
         self.starts = np.flatnonzero(inside & (~before | cut[:-1]))
         self.ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
         self.sums = np.zeros(len(inside) + 1, np.uint64)
-        powers, _ = _Powers.upto(len(inside) + 1)
+        powers, _ = Powers.upto(len(inside) + 1)
         np.cumsum(BYTE_VALUES[self.data] * powers[: len(inside)], out=self.sums[1:])
         self.hashes = self.span_hashes(self.starts, self.ends)
         self.first = np.searchsorted(self.starts, self.bounds)
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each span."""
-        _, down = _Powers.upto(len(self.sums))
+        _, down = Powers.upto(len(self.sums))
         return mix((self.sums[ends] - self.sums[starts]) * down[starts])
 
+    def inside(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each byte belongs to a chosen word."""
+        steps = np.zeros(len(self.data) + 1, np.int8)
+        steps[self.starts[chosen]] += 1
+        steps[self.ends[chosen]] -= 1
+        return np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
+
+    def joined(self, chosen: np.ndarray) -> list[bytes]:
+        """The chosen words of each text, joined by single spaces."""
+        keep, owner = self.inside(chosen), self.owner()[chosen]
+        gaps = self.ends[chosen][:-1][owner[1:] == owner[:-1]]
+        data = self.data.copy()
+        data[gaps] = ord(" ")
+        keep[gaps] = True
+        ends = np.r_[0, np.cumsum(keep)][self.bounds].tolist()
+        text = data[keep].tobytes()
+        return [text[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
     def owner(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
@@ -97,7 +115,7 @@ class Words:
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` values from each place on; past the end, of those there are."""
     n = len(hashes)
-    up, down = _Powers.upto(n + 1)
+    up, down = Powers.upto(n + 1)
     sums = np.r_[np.uint64(0), np.cumsum(hashes * up[:n])]
     at = np.arange(n)
     return mix((sums[np.minimum(at + size, n)] - sums[at]) * down[at])
