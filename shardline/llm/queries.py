@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.llm import bpe, mixing, near_duplicates, quality, repeated_passages, similar_vectors, token_counts, warc
+from shardline.llm import bpe, main_text, mixing, near_duplicates, quality, repeated_passages, similar_vectors, token_counts, warc
 from shardline.llm.tables import shared_folder, word_count, written
 
 #: Records with a shorter payload are stored in full even where they repeat.
@@ -119,3 +119,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """How many others each vector is close to, and the group that such links form; the first of each group is kept."""
     groups = similar_vectors.linked_vectors(table(spark, folder, "embeddings"), LEAST_COSINE)
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, notices and comments."""
+    pages = main_text.extract_text(table(spark, folder, "pages"), "html")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
