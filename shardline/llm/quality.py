@@ -91,9 +91,9 @@ def repeated_words(words: Words) -> np.ndarray:
     return words.per_text(covered)
 
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The columns of ``docs`` but the text, with the COUNTS of each text."""
-    kept = [c for c in docs.columns if c != text and c not in COUNTS]
+def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+    """The named columns of ``docs``, with the COUNTS of each text."""
+    kept = [c for c in keep if c not in COUNTS]
     types = dict(docs.dtypes)
     schema = ", ".join([f"`{c}` {types[c]}" for c in kept] + [f"{c} long" for c in COUNTS])
 
@@ -102,7 +102,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             counts = [pa.array(c, pa.int64()) for c in count_words(words)]
             yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + counts, kept + COUNTS)
 
-    return docs.select(*kept, text).mapInArrow(rows, schema)
+    return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(rows, schema)
 
 
 def features() -> list[Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.llm import bpe, main_text, mixing, near_duplicates, quality, repeated_passages, similar_vectors, token_counts, warc
+from shardline.llm import bpe, main_text, mixing, near_duplicates, personal_data, quality, repeated_passages, similar_vectors, token_counts, warc
 from shardline.llm.tables import shared_folder, word_count, written
 
 #: Records with a shorter payload are stored in full even where they repeat.
@@ -66,9 +66,9 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     )
 
 
-def judged_quality(docs: DataFrame) -> DataFrame:
-    """Statistics and verdict per document: too short, too repetitive, or an outlier of its language and source."""
-    described = written(quality.text_statistics(docs.select("doc_id", "lang", "source", "text")))
+def judged_quality(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The named columns, statistics and verdict per document: too short, too repetitive, or an outlier of its language and source."""
+    described = written(quality.text_statistics(docs, keep))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = quality.outlier_distance(described.withColumn("base_failed", failed), ["lang", "source"])
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE))
@@ -77,7 +77,7 @@ def judged_quality(docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are fit for training, with the statistics behind the verdict."""
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
-    return judged_quality(table(spark, folder, "documents")).select(base)
+    return judged_quality(table(spark, folder, "documents"), ["doc_id", "lang", "source"]).select(base)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +91,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.without_repeats(table(spark, folder, "documents")).drop("kept")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the known formats, and all spans found."""
+    found = personal_data.personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(personal_data.span_list(F.col("known")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix takes from each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
