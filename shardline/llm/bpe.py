@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Cached chunks a worker keeps before it starts afresh (about 60 MB).
-CACHE_ENTRIES = 400_000
+#: Cached chunks a worker keeps before it starts afresh (about 30 MB).
+CACHE_ENTRIES = 200_000
 #: Texts looked up together.
 BATCH_TEXTS = 200
 #: Latin letters and the punctuation after them: split alike by every byte-level tokenizer, and already composed.
@@ -116,8 +116,6 @@ class TextEncoder:
         self.table = MergeTable(spec["model"])
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        vocab = {i: s for s, i in self.library.get_vocab(with_added_tokens=True).items()}
-        self.names = [vocab.get(i, "") for i in range(max(vocab) + 1)]
         self.cache: dict[str, bytes] = {}
 
     def words(self, chunk: str) -> list[bytes]:
@@ -166,9 +164,20 @@ class TextEncoder:
             out.append(ids[0] + b"".join(self.special[s] + i for s, i in zip(names[1::2], ids[1:], strict=True)))
         return out
 
-    def decode(self, packed: bytes) -> str:
-        """The token strings joined by spaces, which is how a tokenizer without a decoder writes ids out."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+@functools.cache
+def token_names(path: str) -> list[str]:
+    """The string of each token id."""
+    vocab = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+    names = [""] * (max(vocab.values()) + 1)
+    for name, i in vocab.items():
+        names[i] = name
+    return names
+
+
+def decode(packed: bytes, names: list[str]) -> str:
+    """The token strings joined by spaces, which is how a tokenizer without a decoder writes ids out."""
+    return " ".join(map(names.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
 @functools.cache
@@ -210,8 +219,8 @@ def decode_ids(df: DataFrame, ids: str | Column, path: str, into: str = "decoded
 
     @F.arrow_udf("string")
     def texts(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(path)
+        names = token_names(path)
         for batch in packed:
-            yield pa.array([own.decode(p.as_py() or b"") for p in batch], pa.string())
+            yield pa.array((decode(p.as_py() or b"", names) for p in batch), pa.string())
 
     return df.withColumn(into, texts(ids))

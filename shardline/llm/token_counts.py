@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardline.llm.bpe import CACHE_ENTRIES, TextEncoder, byte_symbols, encoder, text_batches
+from shardline.llm.bpe import CACHE_ENTRIES, TextEncoder, byte_symbols, encoder, text_batches, token_names
 
 #: A space inside a longer run of white space: the run must then be split as a whole.
 LONG_GAP = re.compile(r"\s \s")
@@ -31,7 +31,7 @@ def frequent_lengths(path: str) -> dict[str, int]:
     """Token count of every vocabulary entry that is a chunk of text after a space."""
     own, byte = encoder(path), {s: i for i, s in enumerate(byte_symbols())}
     entries = []
-    for name in own.names:
+    for name in token_names(path):
         if name.startswith(byte_symbols()[ord(" ")]):
             try:
                 entries.append(bytes(byte[s] for s in name[1:]).decode())
