@@ -30,28 +30,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every page stored in web archives and read back: size, digest, and which page a repeated one refers to."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = table(spark, folder, "pages").select(
         F.col("page_id").alias("record_id"),
         F.col("url").alias("target_uri"),
-        payload.alias("payload"),
-        F.octet_length(payload).cast("long").alias("payload_bytes"),
-        F.sha2(payload, 256).alias("payload_digest"),
+        F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"),
     )
     path = shared_folder(spark)
     warc.write_archives(warc.first_copies(pages, LEAST_REVISIT_BYTES), path)
-    own = F.col("record_type") == "response"
-    return (
-        warc.read_archives(spark, path)
-        .filter("kind = 'record'")
-        .select(
-            F.col("record_id").alias("page_id"),
-            F.when(own, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-            F.when(own, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
-            "record_type",
-            "refers_to",
-        )
-    )
+    records = warc.read_archives(spark, path, payloads=False).filter("kind = 'record'")
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ an empty table writes no records.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardline.llm.tables import written
+
 #: An empty gzip member. It ends every record that the text writer puts down; gzip readers skip it.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 MEMBER_START = b"\x1f\x8b\x08"
@@ -38,16 +41,16 @@ READ_SCHEMA = (
 )
 
 
-def record_bytes(record_id: int | None, uri: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
+def record_bytes(record_id: int | None, uri: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One response or revisit record, without compression."""
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", None if record_id is None else f"<urn:page:{record_id}>"),
         ("WARC-Target-URI", uri and re.sub(r"[\r\n]+", " ", uri)),
         ("WARC-Refers-To", None if refers_to is None else f"<urn:page:{refers_to}>"),
-        ("WARC-Payload-Digest", f"sha256:{digest}"),
+        ("WARC-Payload-Digest", f"sha256:{hashlib.sha256(payload).hexdigest()}"),
         ("Content-Type", "application/http;msgtype=response"),
         ("Content-Length", str(len(block))),
     ]
@@ -61,16 +64,15 @@ def gzip_member(data: bytes) -> bytes:
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write rows of (record_id, target_uri, payload, payload_bytes, payload_digest, refers_to), an archive per task."""
+    """Write rows of (record_id, target_uri, payload, refers_to), an archive per task."""
 
-    @F.arrow_udf("binary")
-    def members(ids: pa.Array, uris: pa.Array, payloads: pa.Array, sizes: pa.Array, digests: pa.Array, firsts: pa.Array) -> pa.Array:
-        rows = zip(ids, uris, payloads, sizes, digests, firsts, strict=True)
-        made = (record_bytes(i.as_py(), u.as_py(), p.as_py() or b"", n.as_py(), d.as_py(), r.as_py()) for i, u, p, n, d, r in rows)
-        return pa.array(map(gzip_member, made), pa.binary())
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = (gzip_member(record_bytes(i.as_py(), u.as_py(), p.as_py() or b"", r.as_py())) for i, u, p, r in zip(*batch.columns, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["member"])
 
-    columns = ["record_id", "target_uri", "payload", "payload_bytes", "payload_digest", "refers_to"]
-    lines = records.select(members(*columns).cast("string").alias("value"))
+    packed = records.select("record_id", "target_uri", "payload", "refers_to").mapInArrow(members, "member binary")
+    lines = packed.select(F.col("member").cast("string").alias("value"))
     lines.write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(path)
 
 
@@ -92,6 +94,11 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
     if data[block_end : block_end + 4] != b"\r\n\r\n":
         raise ValueError("wrong content length")
     http, _, payload = data[head_end + 4 : block_end].partition(b"\r\n\r\n")
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
+    if fields.get("warc-type") != "revisit":
+        digest, told = hashlib.sha256(payload).hexdigest(), digest
+        if len(told) == len(digest) and told != digest:
+            raise ValueError("payload differs from its digest")
     size = re.search(rb"(?im)^content-length:\s*(\d+)", http)
     number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     return {
@@ -100,8 +107,8 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
         "target_uri": fields.get("warc-target-uri"),
         "refers_to": number("warc-refers-to"),
         "payload": payload,
-        "payload_bytes": int(size[1]) if size else len(payload),
-        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:"),
+        "payload_bytes": int(size[1]) if size and fields.get("warc-type") == "revisit" else len(payload),
+        "payload_digest": digest,
     }, block_end + 4
 
 
@@ -159,9 +166,12 @@ def salvage(data: bytes) -> Iterator[dict]:
         yield {"kind": "gap", "offset": gap, "length": len(data) - gap, "problem": problem}
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """All records of the archives under ``path`` (kind ``record``), and the byte gaps between them (kind ``gap``).
 
+    Sizes and digests are those of the payloads read. Without ``payloads``, the
+    payloads themselves stay behind.
+
     A task holds one archive at a time, so archives should be well below a
     task's memory; ``write_archives`` makes them as large as its input tasks.
     """
@@ -175,8 +185,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for path, content in zip(*batch.columns, strict=True):
                 held, size = [], 0
                 for row in salvage(content.as_py()):
-                    held.append(row | {"archive": path.as_py()})
-                    size += len(row.get("payload", b""))
+                    held.append(row | {"archive": path.as_py()} | ({} if payloads else {"payload": None}))
+                    size += len(row.get("payload", b"")) if payloads else 0
                     if size > OUTPUT_BYTES or len(held) > 10_000:
                         yield pa.RecordBatch.from_pylist(held, schema)
                         held, size = [], 0
@@ -185,21 +195,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(rows, READ_SCHEMA)
 
 
-def first_copies(pages: DataFrame, least_bytes: int) -> DataFrame:
+def first_copies(records: DataFrame, least_bytes: int) -> DataFrame:
     """Add ``refers_to``: the smallest id with the same payload, for other rows with at least ``least_bytes`` of payload.
 
-    Rows need record_id, payload_bytes and payload_digest.
+    Payloads are told apart by two 64-bit hashes. Only those that repeat are
+    joined back, from a written table, so Spark moves the payloads only where that
+    table is too large for a broadcast.
     """
-    long = F.col("payload_bytes") >= least_bytes
-    firsts = (
-        pages.filter(long)
-        .groupBy("payload_digest")
-        .agg(F.min("record_id").alias("_first"), F.count("*").alias("_n"))
-        .filter("_n > 1")
-        .select(F.col("payload_digest").alias("_digest"), "_first")
+    keyed = records.withColumn(
+        "_same", F.when(F.octet_length("payload") >= least_bytes, F.struct(F.xxhash64("payload").alias("a"), F.xxhash64(F.lit(1), "payload").alias("b")))
     )
+    firsts = keyed.filter("_same is not null").groupBy("_same").agg(F.min("record_id").alias("_first"), F.count("*").alias("_n"))
+    firsts = written(firsts.filter("_n > 1").select(F.col("_same").alias("_known"), "_first"))
     return (
-        pages.join(firsts, long & (F.col("payload_digest") == F.col("_digest")), "left")
+        keyed.join(firsts, F.col("_same") == F.col("_known"), "left")
         .withColumn("refers_to", F.when(~F.col("record_id").eqNullSafe(F.col("_first")), F.col("_first")))
-        .drop("_digest", "_first")
+        .drop("_same", "_known", "_first")
     )
