@@ -29,6 +29,8 @@ from shardline.llm.tables import written
 #: An empty gzip member. It ends every record that the text writer puts down; gzip readers skip it.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 MEMBER_START = b"\x1f\x8b\x08"
+#: Characters that no header line may hold.
+CONTROL = re.compile(rb"[\x00-\x08\x0a-\x1f\x7f]")
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 #: Compressed bytes unpacked at once.
 PIECE_BYTES = 64 << 10
@@ -85,7 +87,7 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
     fields = {}
     for line in data[version.end() : head_end].split(b"\r\n"):
         name, colon, value = line.partition(b":")
-        if not colon:
+        if not colon or CONTROL.search(line):
             raise ValueError("damaged header line")
         fields[name.strip().lower().decode("latin-1")] = value.strip().decode("utf-8", "replace")
     if not fields.get("content-length", "").isdigit():
