@@ -48,7 +48,7 @@ def _first_field_is_raw_bytes(t) -> bool:
     if isinstance(t, list) and (len(t) != 2 or "null" not in t):
         return False
     others = [m for m in members if m != "null"]
-    return len(others) == 1 and others[0] == "bytes"
+    return len(others) == 1 and others[0] in ("bytes", {"type": "bytes"})
 
 
 def schema_fields(text: str | None):
@@ -97,7 +97,7 @@ def validate_source_configs(configs: DataFrame) -> DataFrame:
     checks.append(F.when(fields.isNull(),
                          F.array(F.struct(F.lit("V4").alias("rule"), F.lit("schema").alias("setting")))))
     empty = F.array().cast(FAILURE_LIST)
-    extra = F.transform(F.slice(fields, 2, 1_000_000),
+    extra = F.transform(F.slice(fields, F.lit(2), F.greatest(F.size(fields), F.lit(0))),
                         lambda f: F.struct(F.lit("V5").alias("rule"), f["name"].alias("setting")))
     first_bad = F.when(~F.get(fields, 0)["raw_bytes"], F.array(F.struct(
         F.lit("V6").alias("rule"), F.get(fields, 0)["name"].alias("setting"))))
@@ -113,7 +113,7 @@ def validate_source_configs(configs: DataFrame) -> DataFrame:
 def validate_run_settings(configs: DataFrame) -> DataFrame:
     """Resolved start position and save interval of each configuration."""
     pos = F.upper(F.trim(F.col("initial_position")))
-    start = (F.when(F.col("initial_position").isNull() | (F.trim(F.col("initial_position")) == ""),
+    start = (F.when(F.col("initial_position").isNull() | (F.col("initial_position") == ""),
                     F.lit("LATEST"))
              .when(pos.isin("TRIM_HORIZON", "LATEST"), pos))
     d = F.col("duration")

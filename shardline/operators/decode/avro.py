@@ -119,7 +119,7 @@ def compile_reader(t, names: dict | None = None):
                     if count < 0:
                         count = -count
                         _, pos = _read_long(buf, pos)
-                    if count > len(buf) - pos:
+                    if count > len(buf) - pos and item(buf, pos)[1] > pos:
                         raise Malformed("block count beyond payload")
                     for _ in range(count):
                         v, pos = item(buf, pos)

@@ -170,7 +170,7 @@ def _literal(text: str) -> str:
 
 
 def grok_regex(pattern: str, definitions: dict[str, str] | None = None,
-               _depth: int = 0) -> tuple[str, list[str]]:
+               _within: tuple[str, ...] = ()) -> tuple[str, list[str]]:
     """The Java regex of a grok pattern and the captured names, in order.
 
     Literal text matches exactly; ``%{NAME:field}`` becomes a numbered group,
@@ -178,15 +178,15 @@ def grok_regex(pattern: str, definitions: dict[str, str] | None = None,
     """
     defs = dict(GROK_DEFINITIONS)
     defs.update(definitions or {})
-    if _depth > 10:
-        raise SchemaError([("grok definitions nest too deeply", None)])
     out, names, pos = [], [], 0
     for m in _GROK_REF.finditer(pattern):
         out.append(_literal(pattern[pos:m.start()]))
         name, field = m.group(1), m.group(2)
         if name not in defs:
             raise SchemaError([(f"unknown grok pattern {name}", None)])
-        inner, inner_names = grok_regex(defs[name], definitions, _depth + 1) \
+        if name in _within:
+            raise SchemaError([(f"grok definition {name} contains itself", None)])
+        inner, inner_names = grok_regex(defs[name], definitions, (*_within, name)) \
             if "%{" in defs[name] else (defs[name], [])
         if inner_names:
             raise SchemaError([(f"grok definition {name} may not capture", None)])

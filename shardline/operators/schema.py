@@ -201,7 +201,19 @@ def normalize_schema(schema) -> Schema:
     case, since Spark resolves columns case-insensitively.
     """
     s = parse_schema(schema)
-    return Schema(_normalize_type(s.struct), s.record)
+    return Schema(_normalize_type(s.struct), _normalize_record(s.record))
+
+
+def _normalize_record(t):
+    """Record JSON with every field renamed, so payloads decode under the new names."""
+    if isinstance(t, list):
+        return [_normalize_record(m) for m in t]
+    if not isinstance(t, dict):
+        return t
+    out = {k: _normalize_record(v) if k in ("type", "items", "values") else v for k, v in t.items()}
+    if "fields" in t:
+        out["fields"] = [{**f, "name": normalized_name(f["name"]), "type": _normalize_record(f["type"])} for f in t["fields"]]
+    return out
 
 
 def normalize_field_names(df: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ shuffles instead.
 
 from __future__ import annotations
 
+from itertools import count
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -181,7 +183,7 @@ def producer_retry_duplicates(records: DataFrame, within_seconds: int = 10,
 # ------------------------------------------------------------------ shards
 
 
-def shard_ancestry_closure(shards: DataFrame, max_depth: int = 64) -> DataFrame:
+def shard_ancestry_closure(shards: DataFrame) -> DataFrame:
     """Every (shard, ancestor) pair through parent and adjacent-parent links
     with the fewest links between them.
 
@@ -196,7 +198,7 @@ def shard_ancestry_closure(shards: DataFrame, max_depth: int = 64) -> DataFrame:
     links = bounded_broadcast(links.cache())
     found = links.withColumn("depth", F.lit(1))
     frontier = found
-    for depth in range(2, max_depth + 1):
+    for depth in count(2):
         step = (frontier.alias("f").join(
             links.alias("l"),
             (F.col("f.stream_name") == F.col("l.stream_name"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from shardline.operators.configs import validate_run_settings, validate_source_configs
 from shardline.operators.decode import parse_payload
 from shardline.operators.schema import SchemaError, normalize_schema
-from shardline.plans.streams import STREAMS, table_path
+from shardline.plans.streams import APP_EVENT_PATTERN, STREAMS, table_path
 from shardline.session import new_run_dir
 from shardline.sources.landed import ENVELOPE, stream_scan
 from shardline.streaming.ingest import (
@@ -76,8 +77,11 @@ def config_driven_ingest(spark: SparkSession, folder: str, configs: DataFrame) -
         try:
             schema = normalize_schema(first.schema)
 
-            def decoder(df, keep, fmt=first.format, schema=schema):
-                return parse_payload(df, fmt, schema, keep=keep)
+            # A configuration does not say its named pattern; the stream has one.
+            options = {"pattern": APP_EVENT_PATTERN} if first.format == "grok" else {}
+
+            def decoder(df, keep, fmt=first.format, schema=schema, options=options):
+                return parse_payload(df, fmt, schema, keep=keep, **options)
             # Refuse a format and schema that do not fit before any row is read.
             decoder(spark.createDataFrame([], ENVELOPE).withColumn(INGEST_KEEP[-1], F.current_date()),
                     INGEST_KEEP)
@@ -92,9 +96,10 @@ def config_driven_ingest(spark: SparkSession, folder: str, configs: DataFrame) -
     for members, tables, query, status in started:
         written = quarantined = None
         if query is not None:
-            query.awaitTermination()
-            if query.exception() is not None:
-                status = f"failed: {query.exception()}"
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as exc:  # one failed ingest leaves the others running
+                status = f"failed: {exc}"
             else:
                 status = "ingested"
                 written = read_table(spark, tables.table, T.StructType([])).count()

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,9 @@ START_POSITIONS = (TRIM_HORIZON, LATEST)
 # stream with more shards is joined by a shuffle instead.
 BROADCAST_SHARD_LIMIT = 100_000
 
+# A backlog is read in micro-batches of about this many bytes of files.
+BATCH_BYTES = 64 << 30
+
 
 def resolve_start(start: str | None) -> str:
     """Start position by name, ignoring case; missing means LATEST.
@@ -54,12 +58,15 @@ def resolve_start(start: str | None) -> str:
     return name
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """(folder, file name filter) for a single-file path, else (path, None)."""
-    stripped = path.rstrip("/")
-    if stripped.endswith(".parquet"):
-        folder, _, name = stripped.rpartition("/")
-        return folder or ".", name
+def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file name filter) for a single file, (path, None) for a folder.
+
+    The file system tells which it is: folders are often named like files.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return place.getParent().toString(), place.getName()
     return path, None
 
 
@@ -69,12 +76,14 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stream_reader(spark: SparkSession, path: str, max_files_per_trigger: int | None):
-    folder, name = _split_file(path)
+    folder, name = _split_file(spark, path)
     reader = spark.readStream.schema(ENVELOPE)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
@@ -94,8 +103,9 @@ def _saved_tips(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
     tips_path = f"{checkpoint.rstrip('/')}/start_tips"
     try:
         return spark.read.parquet(tips_path)
-    except Exception:  # first start: nothing saved yet
-        pass
+    except AnalysisException as exc:  # first start: nothing saved yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
     tips = shard_tips(read_landed(spark, path))
     tips.write.mode("errorifexists").parquet(tips_path)
     return spark.read.parquet(tips_path)
