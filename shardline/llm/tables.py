@@ -43,25 +43,24 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-#: Largest bit map of ids that is sent to every executor.
-FILTER_BYTES = 16 << 20
+#: Most ids whose filter is sent to every executor; it takes about four bytes for each.
+FILTER_IDS = 4_000_000
 
 
 def possibly_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``key`` may be in the one column of ``ids``: all that are, and about one in nine others.
 
     Meant to go before a join with few ids, so that other rows are not
-    shuffled. The ids become one byte each of a bit map that goes to every
-    executor; where it would be larger than FILTER_BYTES, all rows are kept.
+    shuffled. The ids set bits by their hash, eight times as many bits as ids, and
+    the words of 64 bits go to every executor. Beyond FILTER_IDS, all rows are kept.
     """
     count = ids.count()
-    if count > FILTER_BYTES:
+    if count > FILTER_IDS:
         return df
-    size = max(8 * count, 1)
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(size))
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(8 * count + 64))
+    word, bit = (lambda at: F.shiftright(at, 6)), (lambda at: F.pmod(at, F.lit(64)).cast("int"))
     known = ids.select(place(ids.columns[0]).alias("_at"))
-    maps = known.groupBy(F.bitmap_bucket_number("_at").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_bits"))
-    bit = F.bitmap_bit_position(place(key))
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    met = df.join(F.broadcast(maps), F.bitmap_bucket_number(place(key)) == F.col("_bucket"))
-    return met.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*df.columns)
+    one = F.expr("shiftleft(1L, cast(pmod(_at, 64) as int))")
+    bits = known.groupBy(word("_at").alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    met = df.join(F.broadcast(bits), word(place(key)) == F.col("_word"))
+    return met.filter(F.getbit("_bits", bit(place(key))) == 1).select(*df.columns)

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text handled at once, so that the arrays of a slice stay near 100 MB; one longer text makes a slice of its own.
-SLICE_BYTES = 1 << 20
+#: Text handled at once, so that the arrays of a slice stay near 50 MB; one longer text makes a slice of its own.
+SLICE_BYTES = 1 << 19
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
