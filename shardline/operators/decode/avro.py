@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import struct
+from decimal import Context, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -52,18 +53,37 @@ def _take(buf: bytes, pos: int, n: int) -> tuple[bytes, int]:
     return buf[pos:pos + n], pos + n
 
 
-def _named(t, names: dict):
-    if isinstance(t, str) and t in names:
-        return names[t]
-    return t
-
-
-def compile_reader(t, names: dict | None = None):
-    """A function (buf, pos) -> (value, pos) for an Avro type."""
-    names = {} if names is None else names
-    t = _named(t, names)
+def _logical_reader(t: dict):
+    """A reader for a type whose stored value stands for another, or None."""
+    logical, kind = t.get("logicalType"), t.get("type")
+    if logical == "timestamp-millis" and kind == "long":
+        read = compile_reader("long")
+
+        def read_millis(buf, pos):
+            v, pos = read(buf, pos)
+            if abs(v) >= 2**63 // 1000:
+                raise Malformed("timestamp range")
+            return v * 1000, pos
+        return read_millis
+    if logical == "decimal" and kind in ("bytes", "fixed"):
+        read = compile_reader({k: v for k, v in t.items() if k != "logicalType"})
+        precision, scale = int(t["precision"]), int(t.get("scale", 0))
+        exact = Context(prec=precision)
+
+        def read_decimal(buf, pos):
+            raw, pos = read(buf, pos)
+            unscaled = int.from_bytes(raw, "big", signed=True)
+            if abs(unscaled) >= 10**precision:
+                raise Malformed("decimal precision")
+            return Decimal(unscaled).scaleb(-scale, exact), pos
+        return read_decimal
+    return None
+
+
+def compile_reader(t):
+    """A function (buf, pos) -> (value, pos) for an Avro type without references to named types."""
     if isinstance(t, list):
-        readers = [compile_reader(m, names) for m in t]
+        readers = [compile_reader(m) for m in t]
         nullable_pair = len(t) == 2 and any(m == "null" for m in t)
         spark_type, _ = avro_to_spark(t)
 
@@ -83,12 +103,10 @@ def compile_reader(t, names: dict | None = None):
         return read_union
     if isinstance(t, dict):
         kind = t.get("type")
+        if logical := _logical_reader(t):
+            return logical
         if kind == "record":
-            fields = [(f["name"], None) for f in t["fields"]]
-            if "name" in t:
-                names[t["name"]] = t
-            readers = [(f["name"], compile_reader(f["type"], names)) for f in t["fields"]]
-            del fields
+            readers = [(f["name"], compile_reader(f["type"])) for f in t["fields"]]
 
             def read_record(buf, pos):
                 out = {}
@@ -98,8 +116,6 @@ def compile_reader(t, names: dict | None = None):
             return read_record
         if kind == "enum":
             symbols = list(t["symbols"])
-            if "name" in t:
-                names[t["name"]] = t
 
             def read_enum(buf, pos):
                 idx, pos = _read_long(buf, pos)
@@ -108,7 +124,7 @@ def compile_reader(t, names: dict | None = None):
                 return symbols[idx], pos
             return read_enum
         if kind == "array":
-            item = compile_reader(t["items"], names)
+            item = compile_reader(t["items"])
 
             def read_array(buf, pos):
                 out = []
@@ -126,7 +142,7 @@ def compile_reader(t, names: dict | None = None):
                         out.append(v)
             return read_array
         if kind == "map":
-            value = compile_reader(t["values"], names)
+            value = compile_reader(t["values"])
 
             def read_map(buf, pos):
                 out = {}
@@ -145,11 +161,9 @@ def compile_reader(t, names: dict | None = None):
             return read_map
         if kind == "fixed":
             size = int(t["size"])
-            if "name" in t:
-                names[t["name"]] = t
             return lambda buf, pos: _take(buf, pos, size)
         if isinstance(kind, str):
-            return compile_reader(kind, names)
+            return compile_reader(kind)
     if t == "null":
         return lambda buf, pos: (None, pos)
     if t == "boolean":
@@ -229,6 +243,8 @@ def _arrow_type(t: T.DataType):
         return pa.timestamp("us", tz="UTC")
     if isinstance(t, T.DateType):
         return pa.date32()
+    if isinstance(t, T.DecimalType):
+        return pa.decimal128(t.precision, t.scale)
     if isinstance(t, T.ArrayType):
         return pa.list_(_arrow_type(t.elementType))
     if isinstance(t, T.MapType):
@@ -238,15 +254,6 @@ def _arrow_type(t: T.DataType):
     raise SchemaError([(f"no Arrow type for {t.simpleString()}", None)])
 
 
-def _millis_to_micros(record: dict, fields: list) -> dict:
-    for f in fields:
-        t = f["type"]
-        if isinstance(t, dict) and t.get("logicalType") == "timestamp-millis" \
-                and record.get(f["name"]) is not None:
-            record[f["name"]] = record[f["name"]] * 1000
-    return record
-
-
 def parse_avro(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataFrame:
     """Decode Avro datums; returns kept columns, fields and ``_failures``."""
     s = parse_schema(schema)
@@ -264,8 +271,7 @@ def parse_avro(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataF
 
     def decode_batches(batches):
         import pyarrow as pa
-        record = json.loads(record_json)
-        reader = compile_reader(record)
+        reader = compile_reader(json.loads(record_json))
         arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType), f.nullable)
                                   for f in out_schema.fields])
         for batch in batches:
@@ -279,8 +285,6 @@ def parse_avro(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataF
                     value, reason = None, "empty"
                 else:
                     value, reason = decode_datum(reader, p)
-                if value is not None:
-                    value = _millis_to_micros(value, record["fields"])
                 for n in field_names:
                     columns[n].append(value.get(n) if value is not None else None)
                 failures.append([] if reason is None else [{"field": None, "reason": reason}])

@@ -105,8 +105,30 @@ def type_sql(t: T.DataType) -> str:
     return t.simpleString().upper()
 
 
+def spelled_out(t, known: dict | None = None):
+    """An Avro type with every later use of a named type replaced by its definition.
+
+    A type that contains itself keeps the reference, which has no Spark type.
+    """
+    known = {} if known is None else known
+    if isinstance(t, str):
+        return known.get(t, t)
+    if isinstance(t, list):
+        return [spelled_out(m, known) for m in t]
+    if not isinstance(t, dict):
+        return t
+    out = {k: spelled_out(v, known) if k in ("type", "items", "values") else v for k, v in t.items()}
+    if isinstance(t.get("fields"), list):
+        out["fields"] = [{**f, "type": spelled_out(f["type"], known)} for f in t["fields"]]
+    if t.get("type") in ("record", "enum", "fixed") and isinstance(t.get("name"), str):
+        known[t["name"]] = out
+        if t.get("namespace"):
+            known[f"{t['namespace']}.{t['name']}"] = out
+    return out
+
+
 def record_fields(record: dict) -> list[Field]:
-    return [Field(f["name"], *avro_to_spark(f["type"]), f["type"]) for f in record["fields"]]
+    return [Field(f["name"], *avro_to_spark(f["type"]), f["type"]) for f in spelled_out(record)["fields"]]
 
 
 def check_record_json(text: str | None) -> dict | None:
@@ -158,7 +180,7 @@ def parse_schema(schema) -> Schema:
             raise SchemaError([("the schema does not parse as a record", "schema")])
         fields = record_fields(record)
         struct = T.StructType([T.StructField(f.name, f.spark_type, f.nullable) for f in fields])
-        return Schema(struct, record)
+        return Schema(struct, spelled_out(record))
     return Schema(T.StructType.fromDDL(text))
 
 

@@ -1,13 +1,17 @@
 """Avro readings: an exact round trip, and the telemetry reports by brute force."""
 
 import datetime as dt
+import json
 import math
 import os
 import random
 import struct
 
+from pyspark.sql import functions as F
+
 from shardline.operators import reports
 from shardline.operators.decode import parse_payload
+from shardline.operators.schema import normalize_schema
 from shardline.plans.streams import READING_SCHEMA, ingested
 from shardline.sources.landed import ENVELOPE
 
@@ -166,3 +170,27 @@ def test_telemetry_reports_equal_brute_force(spark):
                 want_anom.add(r["sequence_number"])
     got = {x.sequence_number for x in reports.telemetry_anomalies(df).collect()}
     assert got == want_anom
+
+
+def test_avro_logical_types_and_reused_names(spark):
+    millis = {"type": "long", "logicalType": "timestamp-millis"}
+    schema = {"type": "record", "name": "r", "fields": [
+        {"name": "sent-at", "type": ["null", millis]},
+        {"name": "price", "type": {"type": "bytes", "logicalType": "decimal", "precision": 6, "scale": 2}},
+        {"name": "first", "type": {"type": "record", "name": "point", "fields": [{"name": "at", "type": millis}]}},
+        {"name": "last", "type": "point"},
+        {"name": "gaps", "type": {"type": "array", "items": {"type": "record", "name": "gap", "fields": []}}}]}
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    stamp = zigzag(int(at.timestamp() * 1000))
+    payload = zigzag(1) + stamp + zigzag(2) + (-1234).to_bytes(2, "big", signed=True) + stamp + stamp
+    payload += zigzag(3) + zigzag(0)
+    too_large = zigzag(0) + zigzag(3) + (1_000_000).to_bytes(3, "big") + stamp + stamp + zigzag(0)
+    rows = [("1", "k", at, payload, "s"), ("2", "k", at, too_large, "s")]
+    parsed = parse_payload(spark.createDataFrame(rows, ENVELOPE), "avro", normalize_schema(json.dumps(schema)))
+    micros = F.unix_micros
+    good, bad = parsed.orderBy("sequence_number").select(
+        micros("sent_at").alias("sent"), "price", micros("first.at").alias("first"), micros("last.at").alias("last"),
+        F.size("gaps").alias("gaps"), F.col("_failures.reason").alias("reasons")).collect()
+    expected = int(at.timestamp()) * 1_000_000
+    assert (good.sent, str(good.price), good.first, good.last, good.gaps) == (expected, "-12.34", expected, expected, 3)
+    assert good.reasons == [] and bad.reasons == ["decimal precision"]
