@@ -89,8 +89,3 @@ def strip_line_ending(text: Column) -> Column:
     return (F.when(F.endswith(text, F.lit("\r\n")), F.substr(text, F.lit(1), n - 2))
             .when(F.endswith(text, F.lit("\n")), F.substr(text, F.lit(1), n - 1))
             .otherwise(text))
-
-
-def payload_bytes(c: Column | str = "data") -> Column:
-    """Byte length of a payload, 0 for a null payload."""
-    return F.coalesce(F.octet_length(as_col(c)), F.lit(0)).cast("bigint")

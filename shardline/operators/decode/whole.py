@@ -84,7 +84,3 @@ def parse_text(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataF
     body = F.when(valid_utf8("data"), payload_text("data"))
     fails = whole_failure(checks).otherwise(F.array())
     return finish(df, keep, [(f.name, body)], fails)
-
-
-def null_field(name: str):
-    return failure(name, "required")

@@ -284,20 +284,6 @@ def telemetry_latest_state(rows: DataFrame) -> DataFrame:
     return latest.select("device_id", "r.*")
 
 
-def merge_device_state(state: DataFrame | None, readings: DataFrame) -> DataFrame:
-    """Upsert readings into a device state table keyed by device_id.
-
-    The state keeps the ordering columns so merging the same readings again,
-    or in any split, gives the same table.
-    """
-    cols = ["device_id", "reading_ts", "arrival_ts", "shard_id", "sequence_number",
-            "status", "temperature", "tags", "location"]
-    both = readings.select(*cols) if state is None else state.select(*cols).unionByName(readings.select(*cols))
-    order = F.struct("reading_ts", "arrival_ts", "shard_id", seq_order("sequence_number").alias("s"))
-    latest = both.groupBy("device_id").agg(F.max_by(F.struct(*cols[1:]), order).alias("r"))
-    return latest.select("device_id", "r.*")
-
-
 def telemetry_hourly_rollup(rows: DataFrame) -> DataFrame:
     t = F.col("temperature")
     return rows.groupBy("device_id", utc_floor("reading_ts", 3600).alias("hour_start")).agg(
@@ -360,20 +346,21 @@ def payload_format_sniffing(records: DataFrame) -> DataFrame:
                           F.coalesce(F.octet_length("data"), F.lit(0)).cast("bigint").alias("bytes"))
 
 
-def duplicate_upload_groups(records: DataFrame) -> DataFrame:
-    """Groups of byte-identical payloads sent more than once.
-
-    Records are grouped by two digests and the length, so only digests, not
-    payloads of up to megabytes, cross the shuffle.
-    """
+def payload_digests(records: DataFrame) -> DataFrame:
+    """Records with the digests and length of their payload in place of it; empty and null payloads left out."""
     d = F.col("data")
-    nonempty = records.where(d.isNotNull() & (F.octet_length(d) > 0))
-    return (nonempty.groupBy(F.md5(d).alias("content_md5"), F.sha2(d, 256).alias("_sha"),
-                             F.octet_length(d).cast("bigint").alias("bytes"))
+    return records.where(F.octet_length(d) > 0).select(
+        "shard_id", "sequence_number", "partition_key", "arrival_ts", F.md5(d).alias("content_md5"),
+        F.sha2(d, 256).alias("content_sha256"), F.octet_length(d).cast("bigint").alias("bytes"))
+
+
+def duplicate_upload_groups(digests: DataFrame) -> DataFrame:
+    """Groups of byte-identical payloads sent more than once, from their digests."""
+    return (digests.groupBy("content_md5", "content_sha256", "bytes")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("partition_key").alias("uploaders"),
                  F.min("arrival_ts").alias("first_arrival"))
-            .where(F.col("copies") >= 2).drop("_sha"))
+            .where(F.col("copies") >= 2).drop("content_sha256"))
 
 
 def upload_text_profile(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardline.functions.columns import (
-    is_decimal_integer, payload_bytes, seconds_between, seq_gt, seq_lt, seq_order, utc_day,
+    is_decimal_integer, seconds_between, seq_gt, seq_lt, seq_order, utc_day,
     utc_floor,
 )
 from shardline.sources.landed import RECORD_KEY
@@ -41,17 +41,27 @@ def tag_streams(tables: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------ payloads
 
 
+def measured(records: DataFrame) -> DataFrame:
+    """Records with the length of their payload (null for a null one) in place of it."""
+    return records.select(*RECORD_KEY, "partition_key", "arrival_ts", F.octet_length("data").alias("payload_bytes"))
+
+
+def digested(records: DataFrame) -> DataFrame:
+    """Records with a digest in place of their payload, to compare payloads without moving them."""
+    return records.select(*RECORD_KEY, "partition_key", "arrival_ts", F.sha2("data", 256).alias("data"))
+
+
 def payload_size_profile(records: DataFrame) -> DataFrame:
     """Rows, distinct records, null and empty payloads and byte lengths per
     stream.  Copies are collapsed by one aggregation per record key that
     also counts them, so the profile needs a single further aggregation."""
     per_record = records.groupBy("stream_name", *RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("data", ignorenulls=False).alias("data"))
-    size = F.octet_length("data")
+        F.count(F.lit(1)).alias("_copies"), F.max("payload_bytes").alias("payload_bytes"))
+    size = F.col("payload_bytes")
     return per_record.groupBy("stream_name").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("data").isNull(), 1)).alias("null_payloads"),
+        F.count(F.when(size.isNull(), 1)).alias("null_payloads"),
         F.count(F.when(size == 0, 1)).alias("empty_payloads"),
         F.min(size).cast("bigint").alias("min_bytes"),
         F.max(size).cast("bigint").alias("max_bytes"),
@@ -93,7 +103,7 @@ def hot_partition_keys(records: DataFrame, share: float = 0.05, min_records: int
 
 
 def shard_minute_traffic(records: DataFrame) -> DataFrame:
-    bytes_ = payload_bytes("data") + F.coalesce(F.octet_length("partition_key"), F.lit(0))
+    bytes_ = F.coalesce("payload_bytes", F.lit(0)) + F.coalesce(F.octet_length("partition_key"), F.lit(0))
     return records.groupBy("shard_id", utc_floor("arrival_ts", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(bytes_).cast("bigint").alias("bytes"))
 
@@ -102,7 +112,7 @@ def shard_peak_second(records: DataFrame) -> DataFrame:
     """Busiest second of each shard; ties go to the earliest second."""
     per_second = records.groupBy("stream_name", "shard_id",
                                  utc_floor("arrival_ts", 1).alias("second")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(payload_bytes("data")).alias("bytes"))
+        F.count(F.lit(1)).alias("records"), F.sum(F.coalesce("payload_bytes", F.lit(0))).alias("bytes"))
     rank = F.struct("records", (-F.unix_micros("second")).alias("earlier"))
     peak = per_second.groupBy("stream_name", "shard_id").agg(
         F.max_by(F.struct("second", "records", "bytes"), rank).alias("p"))
@@ -249,7 +259,6 @@ def shard_routing_audit(records: DataFrame, shards: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ checkpoints
 
 LEASE = ["app_name", "stream_name", "shard_id"]
-SPECIAL_POSITIONS = ("TRIM_HORIZON", "LATEST", "SHARD_END")
 
 
 def latest_checkpoint_per_lease(saves: DataFrame) -> DataFrame:

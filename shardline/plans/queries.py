@@ -191,7 +191,7 @@ def quarantine_bad_payloads(spark, folder):
     out = new_run_dir(spark, "quarantine")
     parts = []
     for name, s in STREAMS.items():
-        bad = rejected(s.parse(distinct_records(spark, folder, name), ENVELOPE_COLUMNS))
+        bad = rejected(s.parse(landed(spark, folder, name), ENVELOPE_COLUMNS)).dropDuplicates(KEY)
         parts.append(bad.select(F.lit(name).alias("stream_name"), *KEY, "arrival_ts", "data", "reason"))
     table = parts[0]
     for p in parts[1:]:
@@ -392,8 +392,8 @@ def order_state_upsert(spark, folder):
     source = stream_scan(spark, _path(folder, "orders"), start=TRIM_HORIZON)
     run_upsert(source, STREAMS["orders"].decode, tables, key="order_id",
                order=orders.event_order, columns=orders.EVENT_COLUMNS, stream_name="orders")
-    return orders.live_orders(state_table(spark, tables, STREAMS["orders"].decode,
-                                          orders.EVENT_COLUMNS))
+    return orders.live_orders(state_table(spark, tables, STREAMS["orders"].decode, orders.EVENT_COLUMNS,
+                                          key="order_id", order=orders.event_order))
 
 
 def order_event_compaction(spark, folder):
@@ -474,7 +474,8 @@ def telemetry_latest_state(spark, folder):
     run_upsert(source, STREAMS["device-telemetry"].decode, tables, key="device_id",
                order=reports.reading_order, columns=DEVICE_STATE_COLUMNS,
                stream_name="device-telemetry")
-    state = state_table(spark, tables, STREAMS["device-telemetry"].decode, DEVICE_STATE_COLUMNS)
+    state = state_table(spark, tables, STREAMS["device-telemetry"].decode, DEVICE_STATE_COLUMNS,
+                        key="device_id", order=reports.reading_order)
     return state.select(
         "device_id", "reading_ts", "status", "temperature", "tags", "location", "sequence_number")
 
@@ -496,23 +497,25 @@ def telemetry_tag_counts(spark, folder):
 
 
 def payload_format_sniffing(spark, folder):
-    return reports.payload_format_sniffing(distinct_records(spark, folder, "raw-uploads"))
+    return reports.payload_format_sniffing(landed(spark, folder, "raw-uploads")).distinct()
 
 
 def duplicate_upload_groups(spark, folder):
-    return reports.duplicate_upload_groups(distinct_records(spark, folder, "raw-uploads"))
+    return reports.duplicate_upload_groups(reports.payload_digests(landed(spark, folder, "raw-uploads")).distinct())
 
 
 def upload_text_profile(spark, folder):
-    return reports.upload_text_profile(ingested(spark, folder, "raw-uploads"))
+    uploads = STREAMS["raw-uploads"].decode(landed(spark, folder, "raw-uploads"), KEY)
+    return reports.upload_text_profile(strict(uploads)).distinct()
 
 
 # ------------------------------------------------------------------ stream audits
 
 
 def _all_streams(spark, folder, distinct: bool) -> DataFrame:
-    read = distinct_records if distinct else landed
-    return audit.tag_streams({name: read(spark, folder, name) for name in STREAMS})
+    """The records of every stream, with the size of their payloads."""
+    read = lambda name: audit.measured(landed(spark, folder, name))
+    return audit.tag_streams({name: read(name).distinct() if distinct else read(name) for name in STREAMS})
 
 
 def payload_size_profile(spark, folder):
@@ -535,7 +538,7 @@ def hot_partition_keys(spark, folder):
 
 
 def shard_minute_traffic(spark, folder):
-    return audit.shard_minute_traffic(distinct_records(spark, folder, "purchases"))
+    return audit.shard_minute_traffic(audit.measured(landed(spark, folder, "purchases")).distinct())
 
 
 def shard_peak_second(spark, folder):
@@ -551,7 +554,7 @@ def heavy_hitter_keys_approx(spark, folder):
 
 
 def producer_retry_duplicates(spark, folder):
-    return audit.producer_retry_duplicates(distinct_records(spark, folder, "purchases"))
+    return audit.producer_retry_duplicates(audit.digested(landed(spark, folder, "purchases")).distinct())
 
 
 def _shards(spark, folder):

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shardline.functions.columns import utc_day
 from shardline.operators.decode import parse_payload
 from shardline.operators.decode.base import FAILURE_TYPE, failure, strict
-from shardline.sources.landed import ENVELOPE_COLUMNS, RECORD_KEY, read_landed
+from shardline.sources.landed import RECORD_KEY, read_landed
 
 PURCHASE_SCHEMA = T.StructType([
     T.StructField("user", T.StringType(), False),
@@ -56,7 +56,6 @@ READING_SCHEMA = (
     '[{"name": "lat", "type": "double"}, {"name": "lon", "type": "double"}]}]}]}'
 )
 TEXT_SCHEMA = T.StructType([T.StructField("body", T.StringType(), False)])
-BLOB_SCHEMA = T.StructType([T.StructField("body", T.BinaryType(), False)])
 UPLOAD_RAW_SCHEMA = ('{"type": "record", "name": "etlSchemaBody", '
                      '"fields": [{"name": "body", "type": ["bytes", "null"]}]}')
 
@@ -154,7 +153,6 @@ STREAMS = {
     "device-telemetry": Stream("device-telemetry", "telemetry_records", "avro", _AVRO, _AVRO),
     "raw-uploads": Stream("raw-uploads", "upload_records", "text", _TEXT, _TEXT),
 }
-TABLE_STREAM = {s.table: s.name for s in STREAMS.values()}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -176,13 +174,10 @@ REPORT_KEEP = ["sequence_number", "partition_key", "arrival_ts", "shard_id"]
 
 def ingested(spark: SparkSession, folder: str, stream: str,
              keep: list[str] | None = None) -> DataFrame:
-    """The rows an ingest of the stream writes: distinct, well-formed records."""
-    keep = list(keep or REPORT_KEEP)
-    return strict(STREAMS[stream].decode(distinct_records(spark, folder, stream), keep))
-
+    """The rows an ingest of the stream writes: distinct, well-formed records.
 
-def parsed_distinct(spark: SparkSession, folder: str, stream: str,
-                    keep: list[str] | None = None) -> DataFrame:
-    """Every distinct record with its decode failures (empty when well-formed)."""
-    keep = list(keep or ENVELOPE_COLUMNS)
-    return STREAMS[stream].decode(distinct_records(spark, folder, stream), keep)
+    Copies are dropped after decoding, so only the fields that a report uses
+    are shuffled, not the payloads.
+    """
+    keep = list(keep or REPORT_KEEP)
+    return strict(STREAMS[stream].decode(landed(spark, folder, stream), keep)).dropDuplicates(RECORD_KEY)

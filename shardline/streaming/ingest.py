@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +79,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.createDataFrame([], schema)
 
 
-def _write_batch_partitions(df: DataFrame, path: str) -> None:
+def write_batch_partitions(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(DAY, BATCH)
@@ -100,7 +99,9 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: list) -
     pick = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
     try:
         return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{column}={pick}")
-    except AnalysisException:  # none of these folders written yet
+    except AnalysisException as exc:  # none of these folders written yet
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -124,7 +125,12 @@ def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list,
     return df.join(earlier, RECORD_KEY + [DAY], "left_anti")
 
 
-def _clustered(df: DataFrame, days: list) -> DataFrame:
+def days_of(df: DataFrame) -> list:
+    """The arrival days of a batch."""
+    return list(df.agg(F.collect_set(DAY)).first()[0])
+
+
+def clustered(df: DataFrame, days: list) -> DataFrame:
     """Cluster a batch's rows by arrival day for writing.
 
     Each day is spread over enough hash buckets of the record key to keep
@@ -185,10 +191,9 @@ def _batch_writer(spec: IngestSpec, tables: IngestTables):
             if spec.dedup:
                 good = _not_written_before(good, tables.table, batch_id, days, arrivals)
                 bad = _not_written_before(bad, tables.quarantine, batch_id, days, arrivals)
-            good = _clustered(good, days).withColumn(BATCH, F.lit(batch_id)).persist()
-            _write_batch_partitions(good, tables.table)
-            _write_batch_partitions(bad.repartition(F.col(DAY)).withColumn(BATCH, F.lit(batch_id)),
-                                    tables.quarantine)
+            good = clustered(good, days).withColumn(BATCH, F.lit(batch_id)).persist()
+            write_batch_partitions(good, tables.table)
+            write_batch_partitions(clustered(bad, days).withColumn(BATCH, F.lit(batch_id)), tables.quarantine)
             if spec.lineage_fields:
                 types = {f.name: type_sql(f.dataType).lower() for f in good.schema.fields}
                 fields = [(name, types[name]) for name in spec.lineage_fields]
@@ -244,10 +249,6 @@ def lineage_table(spark: SparkSession, tables: IngestTables) -> DataFrame:
                  F.sum("non_null").cast("bigint").alias("non_null")))
 
 
-def field_types(schema: T.StructType) -> list[tuple[str, str]]:
-    return [(f.name, type_sql(f.dataType).lower()) for f in schema.fields]
-
-
 def ingest_to_table(df: DataFrame, path: str, *, checkpoint: str | None = None,
                     decoder: Decoder, transform: Callable[[DataFrame], DataFrame] | None = None,
                     dedup: bool = True, interval_ms: int | None = None) -> StreamingQuery:

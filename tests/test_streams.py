@@ -240,7 +240,7 @@ def test_anomaly_model_finds_held_out_spikes(spark):
 
 def test_merge_latest_is_idempotent_and_keeps_the_newest(spark):
     from shardline.operators.orders import EVENT_COLUMNS, event_order, live_orders
-    from shardline.streaming.upsert import merge_latest
+    from shardline.streaming.upsert import merge_latest, read_state
     target = tempfile.mkdtemp(prefix="state-") + "/orders"
     schema = ("order_id BIGINT, op STRING, customer STRING, status STRING, total DOUBLE, "
               "priority STRING, updated_at TIMESTAMP, arrival_ts TIMESTAMP, shard_id STRING, "
@@ -254,11 +254,19 @@ def test_merge_latest_is_idempotent_and_keeps_the_newest(spark):
     second = [ev(1, "U", "PAID", 5, 6, "4"), ev(2, "D", "CANCELLED", 5, 6, "5"),
               ev(1, "U", "LATE", 3, 9, "6"),  # arrives after a newer event
               ev(3, "U", "PAID", 5, 6, "9"), ev(3, "U", "PACKED", 5, 6, "10")]
-    for batch in (first, second, second, first):  # replays change nothing
-        merge_latest(target, spark.createDataFrame(batch, schema).select(*EVENT_COLUMNS),
-                     "order_id", event_order, buckets=4)
-    live = {r.order_id: r.status for r in live_orders(spark.read.parquet(target)).collect()}
-    assert live == {1: "PAID", 3: "PACKED"}
+    frames = [spark.createDataFrame(batch, schema).select(*EVENT_COLUMNS) for batch in (first, second)]
+
+    def live():
+        state = read_state(spark, target, frames[0].schema, "order_id", event_order)
+        return {r.order_id: r.status for r in live_orders(state).collect()}
+
+    for batch_id, rows in enumerate([*frames, frames[1], frames[0]]):  # rows sent again change nothing
+        merge_latest(target, rows, "order_id", event_order, batch_id, merge_every=2)
+    merge_latest(target, frames[0], "order_id", event_order, 3, merge_every=2)  # nor does a replayed batch
+    assert live() == {1: "PAID", 3: "PACKED"}
+    # A merge that stopped half-way: files of a new version, which is not yet marked as complete.
+    frames[0].limit(0).write.parquet(f"{target}/merged/upto=5")
+    assert live() == {1: "PAID", 3: "PACKED"}
 
 
 def test_declared_field_types_map_to_table_types():
