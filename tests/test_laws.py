@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -142,3 +143,13 @@ def test_report_plans_have_no_pairwise_joins(spark, folder, name):
     df = getattr(q, name)(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_payloads_are_measured_before_copies_are_dropped(spark, data_dir, capsys):
+    folder = f"{data_dir}/sf0.001"
+    for query in (q.payload_size_profile, q.shard_minute_traffic, q.shard_peak_second, q.payload_format_sniffing,
+                  q.duplicate_upload_groups, q.upload_text_profile):
+        query(spark, folder).explain("formatted")
+        shuffles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        assert shuffles, query.__name__
+        assert not [s for s in shuffles if re.search(r"\b(data|body)#", s)], query.__name__
