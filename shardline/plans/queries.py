@@ -93,22 +93,22 @@ def ingest_stream(spark: SparkSession, folder: str, stream: str, *,
     return run_ingest(source, stream_spec(stream, reference_name), tables)
 
 
-def ingest_streams(spark: SparkSession, folder: str, streams: list[str]) -> dict[str, DataFrame]:
-    """Ingest several streams side by side (one streaming query each) and
-    return the written tables."""
+def run_ingests(spark: SparkSession, folder: str, streams: list[str]) -> dict[str, IngestTables]:
+    """Ingest several streams side by side, one streaming query each."""
     running = {}
     for stream in streams:
         tables = IngestTables(new_run_dir(spark, f"ingest-{stream}"))
         source = stream_scan(spark, _path(folder, stream), start=TRIM_HORIZON)
-        spec = stream_spec(stream)
-        running[stream] = (tables, spec, start_ingest(source, spec, tables))
-    out = {}
-    for stream, (tables, spec, query) in running.items():
+        running[stream] = (tables, start_ingest(source, stream_spec(stream), tables))
+    for _, query in running.values():
         query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        out[stream] = written_table(spark, tables, spec).select(*KEY, *ingest_columns(stream))
-    return out
+    return {stream: tables for stream, (tables, _) in running.items()}
+
+
+def ingest_streams(spark: SparkSession, folder: str, streams: list[str]) -> dict[str, DataFrame]:
+    """The tables that ingests of several streams write."""
+    return {stream: written_table(spark, tables, stream_spec(stream)).select(*KEY, *ingest_columns(stream))
+            for stream, tables in run_ingests(spark, folder, streams).items()}
 
 
 def _ingested_table(spark: SparkSession, folder: str, stream: str, **kwargs) -> DataFrame:

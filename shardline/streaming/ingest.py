@@ -274,12 +274,16 @@ def ingest_lineage(df: DataFrame, reference_name: str, stream: str,
                         stream=stream)
 
 
-def written_table(spark: SparkSession, tables: IngestTables, spec: IngestSpec) -> DataFrame:
+def written_table(spark: SparkSession, tables: IngestTables, spec: IngestSpec, *,
+                  widened: bool = False) -> DataFrame:
     """The table an ingest wrote; empty, with the decoded columns, when no
-    batch had a well-formed row."""
+    batch had a well-formed row.  With ``widened``, older files are read in the
+    wider types that ``spec`` now decodes to."""
     empty = spark.createDataFrame([], ENVELOPE_SCHEMA).withColumn(DAY, F.current_date())
     good = strict(spec.decoder(empty, INGEST_KEEP)).drop("data")
     if spec.transform is not None:
         good = spec.transform(good)
     schema = good.withColumn(BATCH, F.lit(0)).schema
+    if widened and _exists(spark, tables.table):
+        return spark.read.schema(schema).parquet(tables.table)
     return read_table(spark, tables.table, schema)

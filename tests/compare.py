@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["purchase_records", "order_records", "access_records", "syslog_records",
           "applog_records", "telemetry_records", "upload_records", "stream_shards",
-          "app_checkpoints", "source_configs"]
+          "app_checkpoints", "source_configs", "meter_records"]
 
 
 def duck(folder: str, sql: str):
