@@ -31,13 +31,15 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone"]
 
-SPANS = "array<struct<start: int, order: int, end: int, kind: string, value: string>>"
+SPANS = "array<struct<start: int, order: int, end: int, kind: string, value: string, before: string>>"
 
 #: Words with at least six digits, which may be identifiers of an unknown format.
 CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){6}\S*+"
 BYTE_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters before a span in which its pattern is sought.
 CONTEXT_CHARS = 40
+#: Matches whose places are summed up together.
+BLOCK_MATCHES = 256
 #: Different strings of one kind, and their share of all that follow it, from which a pattern is trusted.
 LEAST_SUPPORT, LEAST_CONFIDENCE = 3, 0.8
 ROUNDS = 3
@@ -49,20 +51,38 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Every match of a pattern from left to right, as an array of (start, end, value)."""
+    """Every match of a pattern from left to right, as an array of (start, end, value, before).
+
+    ``before`` is the end of what precedes it: the last match and the text since.
+    Only neighbouring parts are put together, as cutting them from the whole text
+    would take time with the square of a text's length.
+    """
     found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps"))
 
     def place(parts: Column) -> Column:
         sizes = F.struct(
             parts["values"].alias("values"),
+            parts["gaps"].alias("gaps"),
             F.zip_with(parts["gaps"], parts["values"], lambda g, v: F.length(g) + F.coalesce(F.length(v), F.lit(0))).alias("steps"),
         )
 
-        def one(p: Column, value: Column, i: Column) -> Column:
-            end = F.aggregate(F.slice(p["steps"], F.lit(1), i + 1), F.lit(0), lambda a, b: a + b)
-            return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        def total(p: Column, first: Column, count: Column) -> Column:
+            return F.aggregate(F.slice(p["steps"], first + 1, count), F.lit(0), lambda a, b: a + b)
+
+        def one(p: Column, blocks: Column, value: Column, i: Column) -> Column:
+            block = F.floor(i / BLOCK_MATCHES).cast("int")
+            end = F.get(blocks, block) + total(p, block * BLOCK_MATCHES, i % BLOCK_MATCHES + 1)
+            before = F.concat(F.coalesce(F.get(p["values"], i - 1), F.lit("")), F.get(p["gaps"], i))
+            return F.struct(
+                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"), F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")
+            )
 
-        return bind(sizes, lambda p: F.transform(p["values"], lambda v, i: one(p, v, i)))
+        def all_of(p: Column) -> Column:
+            last = F.floor(F.size(p["values"]) / BLOCK_MATCHES).cast("int")
+            blocks = F.transform(F.sequence(F.lit(0), last), lambda b: total(p, F.lit(0), b * BLOCK_MATCHES))
+            return bind(blocks, lambda own: F.transform(p["values"], lambda v, i: one(p, own, v, i)))
+
+        return bind(sizes, all_of)
 
     return bind(found, place)
 
@@ -98,19 +118,15 @@ def known_spans(text: Column) -> Column:
 
 def _labelled(found: Column, order: int, kind: str, valid: Callable[[Column], Column]) -> Column:
     """The matches that pass a check, as SPANS."""
-    fields = lambda m: [m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")]
+    fields = lambda m: [m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"), m["before"].alias("before")]
     return F.transform(F.filter(found, lambda m: valid(m["value"])), lambda m: F.struct(*fields(m)))
 
 
-def with_context(text: Column, spans: Column) -> Column:
+def with_context(spans: Column) -> Column:
     """Add to each span its patterns: the last word before it, and the last two."""
 
-    def before(span: Column) -> Column:
-        start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        return F.lower(F.substring(text, start + 1, span["start"] - start))
-
     def patterns(span: Column) -> Column:
-        words = lambda count: F.regexp_extract(before(span), rf"((?:\S+\s+){{{count - 1}}}\S+)\s*$", 1)
+        words = lambda count: F.regexp_extract(F.lower(span["before"]), rf"((?:\S+\s+){{{count - 1}}}\S+)\s*$", 1)
         return F.filter(F.array(words(1), words(2)), lambda p: p != "")
 
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), patterns(s).alias("patterns")))
@@ -131,9 +147,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
                 known_spans(row["text"]),
                 lambda known: F.struct(
                     known.alias("known"),
-                    with_context(row["text"], known).alias("seeds"),
+                    with_context(known).alias("seeds"),
                     with_context(
-                        row["text"],
                         F.filter(
                             F.when(row["text"].rlike("[0-9]"), matches(row["text"], CANDIDATE)).otherwise(F.array()),
                             lambda c: ~overlaps(c, known),
