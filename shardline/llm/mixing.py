@@ -68,7 +68,7 @@ def uniform(seed: int, *key: str) -> Column:
 
 
 def repetitions(docs: DataFrame, targets: DataFrame, doc_id: str, source: str, seed: int = 0) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``, the times the mix takes each document.
+    """Add ``source_size``, ``target`` and ``copies``, the times the mix takes each document; columns of these names are replaced.
 
     ``targets`` has a row per source. It is written first, so Spark knows its
     size and broadcasts it only where that is small.
@@ -76,6 +76,7 @@ def repetitions(docs: DataFrame, targets: DataFrame, doc_id: str, source: str, s
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     extra = uniform(seed, doc_id) < rate - F.floor(rate)
     side = written(targets.select(F.col("source").alias("_source"), "source_size", "target"))
+    docs = docs.drop("source_size", "target", "copies")
     return (
         docs.join(side, docs[source].eqNullSafe(side["_source"]), "left")
         .withColumn("copies", F.floor(rate) + extra.cast("long"))

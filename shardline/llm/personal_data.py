@@ -218,12 +218,12 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data in ``text`` masked; null texts stay null."""
-    learned = learned_spans(find_spans(docs))
+    learned = learned_spans(find_spans(docs)).withColumnRenamed("learned", "_learned")
     place = lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))
 
     def mask(text: Column) -> Column:
         known = F.transform(known_spans(text), place)
-        more = F.coalesce("learned", F.array().cast("array<struct<start: int, order: int, end: int, kind: string>>"))
+        more = F.coalesce("_learned", F.array().cast("array<struct<start: int, order: int, end: int, kind: string>>"))
         return bind(F.array_sort(F.concat(known, more)), lambda spans: F.when(F.size(spans) > 0, masked(text, spans)).otherwise(text))
 
-    return docs.join(learned, "doc_id", "left").withColumn("text", mask(F.col("text"))).drop("learned")
+    return docs.join(learned, "doc_id", "left").withColumn("text", mask(F.col("text"))).drop("_learned")
