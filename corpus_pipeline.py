@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.llm import bpe, mixing, near_duplicates, personal_data
-from shardline.llm.queries import LEAST_SIMILARITY, judged_quality, mixed
+from shardline.llm.queries import judged_quality, mixed
 from shardline.llm.tables import word_count, written
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Share of common five-word shingles from which only the first of two documents stays in the corpus.
+LEAST_SIMILARITY = 0.8
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,8 +30,10 @@ from shardline.llm.tables import possibly_in, written
 from shardline.llm.words import Words, mix, sliced
 
 SHINGLE_WORDS = 5
-#: Buckets of a sketch, a power of two, and registers in a band. At a similarity of 0.85, the bands miss one pair in 25,000.
-BUCKETS, BAND_REGISTERS = 256, 8
+#: Fewest buckets of a sketch, a power of two, and registers in a band.
+LEAST_BUCKETS, BAND_REGISTERS = 256, 8
+#: Largest share of pairs at the similarity asked for that the bands may miss.
+MOST_MISSED = 1 / 20_000
 #: Bits kept after the leading zeros.
 MANTISSA_BITS = 10
 #: Sets below this size are only similar if they are equal.
@@ -55,27 +57,35 @@ def shingle_sets(words: Words) -> list[np.ndarray]:
     return sets
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of BUCKETS registers for each non-empty set; empty buckets borrow from others in a fixed order."""
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
+def sketch_buckets(least: float) -> int:
+    """Buckets of a sketch whose bands miss no more than MOST_MISSED of the pairs with a similarity of ``least``."""
+    buckets = LEAST_BUCKETS
+    while (1 - least**BAND_REGISTERS) ** (buckets // BAND_REGISTERS) > MOST_MISSED:
+        buckets *= 2
+    return buckets
+
+
+def registers(sets: list[np.ndarray], buckets: int) -> np.ndarray:
+    """A row of registers, one for each bucket, for each non-empty set; empty buckets borrow from others in a fixed order."""
+    shift = np.uint64(64 - buckets.bit_length() + 1)
     flat = np.concatenate(sets)
-    bucket = np.repeat(np.arange(len(sets)) * BUCKETS, [len(s) for s in sets]) + (flat >> shift).astype(np.int64)
+    bucket = np.repeat(np.arange(len(sets)) * buckets, [len(s) for s in sets]) + (flat >> shift).astype(np.int64)
     first = np.r_[True, bucket[1:] != bucket[:-1]]
     rest = (flat[first] & ((np.uint64(1) << shift) - np.uint64(1))).astype(np.float64) + 0.5
     fraction, exponent = np.frexp(rest)
     zeros = int(shift) - exponent
     mantissa = ((fraction * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.int64)
-    out = np.full(len(sets) * BUCKETS, -1, np.int64)
+    out = np.full(len(sets) * buckets, -1, np.int64)
     out[bucket[first]] = np.minimum(zeros, 62) << MANTISSA_BITS | mantissa
     missing, filled, attempt = np.flatnonzero(out < 0), out >= 0, 0
     while len(missing):
         attempt += 1
-        step = mix((missing % BUCKETS + attempt * BUCKETS).astype(np.uint64)) % np.uint64(BUCKETS)
-        source = missing - missing % BUCKETS + step.astype(np.int64)
+        step = mix((missing % buckets + attempt * buckets).astype(np.uint64)) % np.uint64(buckets)
+        source = missing - missing % buckets + step.astype(np.int64)
         found = filled[source]
         out[missing[found]] = out[source[found]]
         missing = missing[~found]
-    return out.reshape(len(sets), BUCKETS).astype(np.uint16)
+    return out.reshape(len(sets), buckets).astype(np.uint16)
 
 
 def band_keys(sketches: np.ndarray) -> np.ndarray:
@@ -87,8 +97,9 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def describe(docs: DataFrame) -> DataFrame:
+def describe(docs: DataFrame, least: float) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, bands) of rows (doc_id, text); equal sets have equal set_a and set_b."""
+    buckets = sketch_buckets(least)
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +110,8 @@ def describe(docs: DataFrame) -> DataFrame:
             large = np.flatnonzero(sizes >= LEAST_SKETCHED)
             bands = np.zeros(0, np.int64)
             if len(large):
-                bands = band_keys(registers([sets[i] for i in large])).ravel()
-            ends = np.r_[0, np.cumsum(np.where(sizes >= LEAST_SKETCHED, BUCKETS // BAND_REGISTERS, 0))].astype(np.int32)
+                bands = band_keys(registers([sets[i] for i in large], buckets)).ravel()
+            ends = np.r_[0, np.cumsum(np.where(sizes >= LEAST_SKETCHED, buckets // BAND_REGISTERS, 0))].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands))
             columns = [part.column("doc_id"), *map(pa.array, (sizes, *sums)), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
@@ -108,10 +119,10 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
-def chance_agreement(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def chance_agreement(size_a: np.ndarray, size_b: np.ndarray, buckets: int) -> np.ndarray:
     """Share of registers that two sets with nothing in common have equal, from their sizes."""
     level = 2.0 ** -np.arange(40)[:, None]
-    inside = lambda size: np.exp(-size / BUCKETS * level / 2) - np.exp(-size / BUCKETS * level)
+    inside = lambda size: np.exp(-size / buckets * level / 2) - np.exp(-size / buckets * level)
     return (inside(size_a) * inside(size_b)).sum(0) / (1 << MANTISSA_BITS)
 
 
@@ -121,7 +132,8 @@ def similar_pairs(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | No
     With ``side``, only pairs across the two sides are compared. Documents most
     like all others come first: they join most of a group of copies at once.
     """
-    sketches, sizes = registers(sets), np.array([len(s) for s in sets])
+    buckets = sketch_buckets(least)
+    sketches, sizes = registers(sets, buckets), np.array([len(s) for s in sets])
     common = np.zeros(len(ids))
     for column in sketches.T:
         _, value, times = np.unique(column, return_inverse=True, return_counts=True)
@@ -135,9 +147,9 @@ def similar_pairs(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | No
         near = np.flatnonzero(near)
         if not len(near):
             continue
-        chance = chance_agreement(sizes[near], sizes[i])
+        chance = chance_agreement(sizes[near], sizes[i], buckets)
         estimate = ((sketches[near] == sketches[i]).mean(1) - chance) / (1 - chance)
-        margin = 6 * np.sqrt(least * (1 - least) / np.minimum(BUCKETS, np.minimum(sizes[near], sizes[i])))
+        margin = 6 * np.sqrt(least * (1 - least) / np.minimum(buckets, np.minimum(sizes[near], sizes[i])))
         order = np.argsort(-estimate, kind="stable")
         for j in near[order[(estimate >= least - margin)[order]]]:
             if group[j] == group[i]:
@@ -179,7 +191,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, least: float) -> DataFra
 
 def linked_groups(docs: DataFrame, least: float) -> DataFrame:
     """(doc_id, n_shingles, component_id) for rows (doc_id, text): the smallest id that links of similarity ``least`` reach."""
-    described = written(describe(docs))
+    described = written(describe(docs, least))
     key = ["set_a", "set_b"]
     known = described.filter("n_shingles > 0")
     classes = written(known.groupBy(*key).agg(F.min("doc_id").alias("first"), F.min("bands").alias("bands")))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shardline.llm import bpe, main_text, mixing, near_duplicates, personal_data, quality, repeated_passages, similar_vectors, token_counts, warc
 from shardline.llm.graphs import components
 from shardline.llm.tables import possibly_in, word_count
@@ -97,6 +98,26 @@ def test_near_duplicates(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_corpus_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(45)]
+    texts = {1: words, 2: words[:-4] + ["x"] * 4, 3: words[:-6] + ["y"] * 6}  # 37 of 45 and 35 of 47 shingles in common with the first
+    docs = spark.createDataFrame([(i, " ".join(w), "en", "a", 0) for i, w in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("least", [0.8, 0.85])
+def test_bands_join_pairs_at_the_threshold(least):
+    rng, shared = np.random.default_rng(8), round(400 * least)
+    missed = 0
+    for _ in range(3000):
+        hashes = rng.integers(0, 1 << 63, 400, np.uint64) * np.uint64(2)
+        half = (400 + shared) // 2
+        pair = [np.sort(hashes[:half]), np.sort(np.r_[hashes[:shared], hashes[half:]])]
+        a, b = near_duplicates.band_keys(near_duplicates.registers(pair, near_duplicates.sketch_buckets(least)))
+        missed += not (a == b).any()
+    assert missed <= 1
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, (rng.normal(size=8) if i % 4 else np.ones(8) + rng.normal(size=8) / 4).tolist()) for i in range(200)]
