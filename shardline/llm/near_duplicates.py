@@ -36,8 +36,6 @@ LEAST_BUCKETS, BAND_REGISTERS = 256, 8
 MOST_MISSED = 1 / 20_000
 #: Bits kept after the leading zeros.
 MANTISSA_BITS = 10
-#: Sets below this size are only similar if they are equal.
-LEAST_SKETCHED = 7
 #: Shingles compared in one task.
 TASK_SHINGLES = 2_000_000
 
@@ -65,6 +63,12 @@ def sketch_buckets(least: float) -> int:
     return buckets
 
 
+def least_sketched(least: float) -> int:
+    """Size from which a set can have a similarity of ``least`` with another: that with the same set and one shingle more."""
+    percent = round(100 * least)
+    return -(-percent // max(100 - percent, 1))
+
+
 def registers(sets: list[np.ndarray], buckets: int) -> np.ndarray:
     """A row of registers, one for each bucket, for each non-empty set; empty buckets borrow from others in a fixed order."""
     shift = np.uint64(64 - buckets.bit_length() + 1)
@@ -99,7 +103,7 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
 
 def describe(docs: DataFrame, least: float) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, bands) of rows (doc_id, text); equal sets have equal set_a and set_b."""
-    buckets = sketch_buckets(least)
+    buckets, smallest = sketch_buckets(least), least_sketched(least)
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +111,11 @@ def describe(docs: DataFrame, least: float) -> DataFrame:
             sets = shingle_sets(words)
             sizes = np.array([len(s) for s in sets], np.int64)
             sums = [np.array([int(np.sum(mix(s ^ np.uint64(salt)))) for s in sets], np.uint64).view(np.int64) for salt in (1, 2)]
-            large = np.flatnonzero(sizes >= LEAST_SKETCHED)
+            large = np.flatnonzero(sizes >= smallest)
             bands = np.zeros(0, np.int64)
             if len(large):
                 bands = band_keys(registers([sets[i] for i in large], buckets)).ravel()
-            ends = np.r_[0, np.cumsum(np.where(sizes >= LEAST_SKETCHED, buckets // BAND_REGISTERS, 0))].astype(np.int32)
+            ends = np.r_[0, np.cumsum(np.where(sizes >= smallest, buckets // BAND_REGISTERS, 0))].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands))
             columns = [part.column("doc_id"), *map(pa.array, (sizes, *sums)), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands"])

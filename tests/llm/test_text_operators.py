@@ -105,6 +105,16 @@ def test_corpus_drops_near_copies_from_four_fifths_on(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
 
 
+@pytest.mark.parametrize(("least", "n_words"), [(0.85, 10), (0.8, 8)])
+def test_short_texts_link_with_one_more_word(spark, least, n_words):
+    rows = []
+    for i in range(0, 300, 3):
+        text = " ".join(f"w{i}x{k}" for k in range(n_words))
+        rows += [(i, text), (i + 1, f"{text} more"), (i + 2, f"more {text}")]
+    found = near_duplicates.linked_groups(spark.createDataFrame(rows, "doc_id long, text string"), least).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 3 for i, _ in rows}
+
+
 @pytest.mark.parametrize("least", [0.8, 0.85])
 def test_bands_join_pairs_at_the_threshold(least):
     rng, shared = np.random.default_rng(8), round(400 * least)
