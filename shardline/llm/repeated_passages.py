@@ -38,6 +38,8 @@ PATHS = "array<struct<first: int, windows: int, anchor: long, path: long>>"
 def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows within one text, the place of each one's anchor, and the hash of every edge."""
     edges, _ = words.windows(EDGE_WORDS)
+    if len(edges) < WINDOW_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), edges
     _, whole = words.windows(WINDOW_WORDS)
     bits = np.uint64(max(len(edges), 1).bit_length())
     least = (mix(edges) >> bits << bits) | np.arange(len(edges), dtype=np.uint64)

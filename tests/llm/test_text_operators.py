@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ import corpus_pipeline
 from shardline.llm import bpe, main_text, mixing, near_duplicates, personal_data, quality, repeated_passages, similar_vectors, token_counts, warc
 from shardline.llm.graphs import components
 from shardline.llm.tables import possibly_in, word_count
+from shardline.llm.words import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -87,6 +89,18 @@ def test_repeated_passages(docs):
     assert removed > 10
 
 
+def test_passages_of_a_single_short_text():
+    for n in range(61):
+        text = " ".join(f"w{k}" for k in range(n))
+        count, (_, windows, _, _) = repeated_passages.paths(Words(pa.array([text])))
+        assert len(count) == 1 and count[0] == len(windows) and windows.sum() == max(n - 49, 0)
+
+
+def test_passages_of_a_table_with_one_short_text(spark):
+    row = repeated_passages.without_repeats(spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_removed, row.kept_sha256) == (10, 0, hashlib.sha256(b"a b c d e f g h i j").hexdigest())
+
+
 def test_near_duplicates(docs):
     sets = {}
     for i, t in texts_of(docs).items():
