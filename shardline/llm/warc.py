@@ -10,7 +10,7 @@ reports the bytes between as a gap.
 Defined results: a null payload is stored as an empty one; a record whose
 ``refers_to`` is set is a revisit and stores no payload, only its length and
 digest; null ids and addresses are left out of the record and read back as null;
-an empty table writes no records.
+control characters in an address are percent-encoded; an empty table writes no records.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def record_bytes(record_id: int | None, uri: str | None, payload: bytes, refers_
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", None if record_id is None else f"<urn:page:{record_id}>"),
-        ("WARC-Target-URI", uri and re.sub(r"[\r\n]+", " ", uri)),
+        ("WARC-Target-URI", uri and CONTROL.sub(lambda found: b"%%%02X" % found[0][0], uri.encode()).decode()),
         ("WARC-Refers-To", None if refers_to is None else f"<urn:page:{refers_to}>"),
         ("WARC-Payload-Digest", f"sha256:{hashlib.sha256(payload).hexdigest()}"),
         ("Content-Type", "application/http;msgtype=response"),

@@ -237,3 +237,8 @@ def test_empty_tables(docs):
     assert near_duplicates.linked_groups(none, 0.85).count() == repeated_passages.without_repeats(none).count() == 0
     assert personal_data.personal_data(none).count() == 0
     assert quality.outlier_distance(quality.text_statistics(none, ["lang"]), ["lang"]).count() == 0
+
+
+def test_address_with_control_characters_comes_back():
+    record = warc.record_bytes(1, "http://a/\x0b\x01\x7f", b"x", None)
+    assert [(r["kind"], r["target_uri"]) for r in warc.salvage(record)] == [("record", "http://a/%0B%01%7F")]
