@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shardline.llm import bpe, main_text, mixing, near_duplicates, personal_data, quality, repeated_passages, similar_vectors, token_counts, warc
+from shardline.llm.blocks import page_blocks
 from shardline.llm.graphs import components
 from shardline.llm.tables import possibly_in, word_count
 from shardline.llm.words import Words
@@ -242,3 +243,7 @@ def test_empty_tables(docs):
 def test_address_with_control_characters_comes_back():
     record = warc.record_bytes(1, "http://a/\x0b\x01\x7f", b"x", None)
     assert [(r["kind"], r["target_uri"]) for r in warc.salvage(record)] == [("record", "http://a/%0B%01%7F")]
+
+
+def test_text_after_self_closed_and_unclosed_drawings():
+    assert [b.text for b in page_blocks('<p>A<svg width="1"/>B</p><svg><path>x<p>C')] == ["AB", "C"]
