@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.llm import bpe, main_text, mixing, near_duplicates, personal_data, quality, repeated_passages, similar_vectors, token_counts, warc
+from shardline.llm import bpe, main_text, mixing, near_duplicates, packing, personal_data, phrases, quality, repeated_passages, similar_vectors, token_counts, warc
 from shardline.llm.tables import shared_folder, word_count, written
 
 #: Records with a shorter payload are stored in full even where they repeat.
 LEAST_REVISIT_BYTES = 100
 #: Longest text, in tokens, that fits a training sample.
 TOKEN_LIMIT = 512
+#: Tokens of a training sequence.
+SEQUENCE_TOKENS = 2048
 #: Documents with fewer words, or a larger percentage of words in repeated runs, are unfit.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Distance from the core of its group, in medians, beyond which a document is an outlier.
@@ -124,3 +126,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, without menus, adverts, notices and comments."""
     pages = main_text.extract_text(table(spark, folder, "pages"), "html")
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words that hang together most, for each language."""
+    return phrases.best_phrases(table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document, cut if it is too long, lies in training sequences of equal length."""
+    path = bpe.tokenizer_path(tokenizers, "byte_bpe_50k.json")
+    pieces = packing.token_pieces(table(spark, folder, "documents").select("doc_id", "text"), "text", path, SEQUENCE_TOKENS, end=0)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.packed(pieces, "length", SEQUENCE_TOKENS)
