@@ -6,11 +6,10 @@ well-formed when decoding consumes exactly all of its bytes with valid union
 and enum indexes, non-negative lengths and valid UTF-8 strings.
 
 Spark's Avro connector is an optional package, so decoding runs on the
-executors with ``mapInArrow``: each Arrow batch of payloads is decoded by a
-reader compiled once per task from the record JSON (the record JSON, not a
-``StructType``, because enum symbols and union order matter).  Spark still
-partitions, schedules and retries the work; only the per-datum byte walk is
-Python.
+executors with ``mapInArrow``: all payloads of an Arrow batch are decoded
+together (``datums``) by a reader built once per task from the record JSON (the
+record JSON, not a ``StructType``, because enum symbols and union order matter).
+Only datums with unusually long arrays are read one by one, by the reader here.
 """
 
 from __future__ import annotations
@@ -19,10 +18,13 @@ import json
 import struct
 from decimal import Context, Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shardline.operators.decode.base import DEFAULT_KEEP, FAILURE_TYPE
+from shardline.operators.decode.datums import PUT_OFF, REASONS, arrow_type, batch_reader, read_batch
 from shardline.operators.schema import SchemaError, avro_to_spark, parse_schema
 from shardline.functions.shipping import ship_by_value
 
@@ -135,7 +137,7 @@ def compile_reader(t):
                     if count < 0:
                         count = -count
                         _, pos = _read_long(buf, pos)
-                    if count > len(buf) - pos and item(buf, pos)[1] > pos:
+                    if count > len(buf) - pos:
                         raise Malformed("block count beyond payload")
                     for _ in range(count):
                         v, pos = item(buf, pos)
@@ -223,35 +225,21 @@ def decode_datum(reader, payload: bytes):
     return value, None
 
 
-def _arrow_type(t: T.DataType):
-    import pyarrow as pa
-    if isinstance(t, T.StringType):
-        return pa.string()
-    if isinstance(t, T.BinaryType):
-        return pa.binary()
-    if isinstance(t, T.LongType):
-        return pa.int64()
-    if isinstance(t, T.IntegerType):
-        return pa.int32()
-    if isinstance(t, T.DoubleType):
-        return pa.float64()
-    if isinstance(t, T.FloatType):
-        return pa.float32()
-    if isinstance(t, T.BooleanType):
-        return pa.bool_()
-    if isinstance(t, T.TimestampType):
-        return pa.timestamp("us", tz="UTC")
-    if isinstance(t, T.DateType):
-        return pa.date32()
-    if isinstance(t, T.DecimalType):
-        return pa.decimal128(t.precision, t.scale)
-    if isinstance(t, T.ArrayType):
-        return pa.list_(_arrow_type(t.elementType))
-    if isinstance(t, T.MapType):
-        return pa.map_(_arrow_type(t.keyType), _arrow_type(t.valueType))
-    if isinstance(t, T.StructType):
-        return pa.struct([pa.field(f.name, _arrow_type(f.dataType)) for f in t.fields])
-    raise SchemaError([(f"no Arrow type for {t.simpleString()}", None)])
+def read_one_by_one(t, records: pa.Array, failed: np.ndarray, payloads: pa.Array) -> tuple[pa.Array, list[str | None]]:
+    """Reads the datums that the batch reader put off, and puts them in their places; returns all reasons too."""
+    reasons = [REASONS[i] for i in failed.tolist()]
+    at = np.flatnonzero(failed == REASONS.index(PUT_OFF))
+    if not len(at):
+        return records, reasons
+    read = compile_reader(t)
+    found = [decode_datum(read, payloads[i].as_py()) for i in at.tolist()]
+    order = np.arange(len(records))
+    order[at] = len(records) + np.arange(len(at))
+    for i, (_, reason) in zip(at.tolist(), found, strict=True):
+        reasons[i] = reason
+    kind = arrow_type(avro_to_spark(t)[0])
+    own = pa.array([value for value, _ in found], kind)
+    return pa.concat_arrays([records.cast(kind), own]).take(pa.array(order)), reasons
 
 
 def parse_avro(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataFrame:
@@ -270,28 +258,17 @@ def parse_avro(df: DataFrame, schema, *, keep: list[str] | None = None) -> DataF
     field_names = s.struct.names
 
     def decode_batches(batches):
-        import pyarrow as pa
-        reader = compile_reader(json.loads(record_json))
-        arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType), f.nullable)
-                                  for f in out_schema.fields])
+        record = json.loads(record_json)
+        read = batch_reader(record)
+        types = {f.name: arrow_type(f.dataType) for f in out_schema.fields[len(keep):]}
         for batch in batches:
-            payloads = batch.column("data").to_pylist()
-            columns = {n: [] for n in field_names}
-            failures = []
-            for p in payloads:
-                if p is None:
-                    value, reason = None, "null"
-                elif len(p) == 0:
-                    value, reason = None, "empty"
-                else:
-                    value, reason = decode_datum(reader, p)
-                for n in field_names:
-                    columns[n].append(value.get(n) if value is not None else None)
-                failures.append([] if reason is None else [{"field": None, "reason": reason}])
-            arrays = [batch.column(k).cast(arrow_schema.field(k).type) for k in keep]
-            arrays += [pa.array(columns[n], type=arrow_schema.field(n).type) for n in field_names]
-            arrays.append(pa.array(failures, type=arrow_schema.field("_failures").type))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            payloads = batch.column("data")
+            records, reasons = read_one_by_one(record, *read_batch(read, payloads), payloads)
+            # A malformed datum has no fields at all.
+            good = pa.array(np.arange(len(batch)), mask=np.array([r is not None for r in reasons], bool))
+            columns = [records.field(n).take(good).cast(types[n]) for n in field_names]
+            failures = pa.array([[] if r is None else [{"field": None, "reason": r}] for r in reasons], types["_failures"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), *columns, failures], out_schema.names)
 
     return src.mapInArrow(decode_batches, out_schema)
 

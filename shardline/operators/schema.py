@@ -46,14 +46,14 @@ class Field:
     avro_type: object  # the field's type as written in the record JSON
 
 
-def _is_null(t) -> bool:
+def is_null_type(t) -> bool:
     return t == "null" or (isinstance(t, dict) and t.get("type") == "null")
 
 
 def avro_to_spark(t) -> tuple[T.DataType, bool]:
     """Spark type and nullability of an Avro type as written in record JSON."""
     if isinstance(t, list):
-        members = [m for m in t if not _is_null(m)]
+        members = [m for m in t if not is_null_type(m)]
         has_null = len(members) < len(t)
         if len(members) == 1:
             inner, _ = avro_to_spark(members[0])
