@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shardline.operators.decode.base import DEFAULT_KEEP, FAILURE_TYPE
-from shardline.operators.decode.datums import PUT_OFF, REASONS, arrow_type, batch_reader, read_batch
+from shardline.operators.decode.datums import PUT_OFF, REASONS, arrow_type, batch_reader, free_items, read_batch
 from shardline.operators.schema import SchemaError, avro_to_spark, parse_schema
 from shardline.functions.shipping import ship_by_value
 
@@ -126,7 +126,7 @@ def compile_reader(t):
                 return symbols[idx], pos
             return read_enum
         if kind == "array":
-            item = compile_reader(t["items"])
+            item, free = compile_reader(t["items"]), free_items(t["items"])
 
             def read_array(buf, pos):
                 out = []
@@ -137,7 +137,7 @@ def compile_reader(t):
                     if count < 0:
                         count = -count
                         _, pos = _read_long(buf, pos)
-                    if count > len(buf) - pos:
+                    if count > len(buf) - pos + free:
                         raise Malformed("block count beyond payload")
                     for _ in range(count):
                         v, pos = item(buf, pos)

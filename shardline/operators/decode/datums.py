@@ -30,6 +30,20 @@ REASONS = [None, "null", "empty", "truncated", "varint too long", "negative leng
 SHARED_ITEMS, FEW_DATUMS = 50, 20
 
 
+#: Items that a block may count without a byte for each, where their type takes none. A damaged count could be any number.
+MOST_FREE_ITEMS = 1 << 20
+
+
+def free_items(t) -> int:
+    """How many items of a type a block may count beyond the bytes left: none, unless such items take no bytes."""
+    def takes_none(t) -> bool:
+        kind = t.get("type") if isinstance(t, dict) else t
+        if isinstance(kind, dict):
+            return takes_none(kind)
+        return kind == "record" and all(takes_none(f["type"]) for f in t["fields"]) or kind == "fixed" and int(t["size"]) == 0
+    return MOST_FREE_ITEMS if takes_none(t) else 0
+
+
 class Datums:
     """Cursors over the datums of a binary column."""
 
@@ -238,6 +252,7 @@ def _list_reader(t: dict) -> Reader:
     """Arrays and maps, which come in blocks of counted items."""
     is_map = t["type"] == "map"
     value = batch_reader(t["values"] if is_map else t["items"])
+    free = 0 if is_map else free_items(t["items"])
     item = (lambda d, rows: pa.StructArray.from_arrays([d.text(rows), value(d, rows)], ["key", "value"])) if is_map else value
 
     def items(d: Datums, rows: np.ndarray) -> pa.Array:
@@ -246,7 +261,7 @@ def _list_reader(t: dict) -> Reader:
         while True:
             at = np.flatnonzero(more & (left == 0))
             if len(at):
-                left[at] = _block_sizes(d, rows[at])
+                left[at] = _block_sizes(d, rows[at], free)
                 more[at[left[at] == 0]] = False
             now = np.flatnonzero(left)
             if not len(now):
@@ -268,12 +283,12 @@ def _list_reader(t: dict) -> Reader:
     return items
 
 
-def _block_sizes(d: Datums, rows: np.ndarray) -> np.ndarray:
+def _block_sizes(d: Datums, rows: np.ndarray, free: int) -> np.ndarray:
     """How many items the next block of each datum has; 0 ends the list."""
     size, _ = d.numbers(rows)
     d.numbers(rows[size < 0])
     size = np.abs(size)
-    d.fail(rows[size > d.end[rows] - d.at[rows]], "block count beyond payload")
+    d.fail(rows[size > d.end[rows] - d.at[rows] + free], "block count beyond payload")
     return np.where(d.failed[rows] == 0, size, 0)
 
 

@@ -10,7 +10,9 @@ and reports rows that break it instead of silently nulling them.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -260,13 +262,64 @@ def normalize_field_names(df: DataFrame) -> DataFrame:
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
+def copied_by_name(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``value`` as the target type; at every depth, fields are matched by name, never by position.
+
+    Fields that the source lacks are null, extra ones are dropped, and null
+    structs, arrays and maps stay null. A map whose keys do not fit becomes null.
+    """
+    if source == target:
+        return value
+    if isinstance(source, T.StructType) and isinstance(target, T.StructType):
+        have = {f.name: f.dataType for f in source.fields}
+        fields = [copied_by_name(value.getField(f.name), have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)
+                  for f in target.fields]
+        return F.when(value.isNotNull(), F.struct(*[c.alias(f.name) for c, f in zip(fields, target.fields, strict=True)]))
+    if isinstance(source, T.ArrayType) and isinstance(target, T.ArrayType):
+        return F.transform(value, lambda item: copied_by_name(item, source.elementType, target.elementType))
+    if isinstance(source, T.MapType) and isinstance(target, T.MapType):
+        out = F.transform_values(value, lambda _, item: copied_by_name(item, source.valueType, target.valueType))
+        if source.keyType == target.keyType:
+            return out
+        fits = F.forall(F.map_keys(value), lambda key: key.try_cast(target.keyType).isNotNull())
+        return F.when(fits, F.transform_keys(out, lambda key, _: key.try_cast(target.keyType)))
+    return value.try_cast(target)
+
+
+def breaks(source: T.DataType, target: T.DataType, path: str) -> list[tuple[str, Callable[[Column], Column]]]:
+    """What can go wrong in ``copied_by_name``: a reason that names the nested field, and a test of the value for it."""
+    if source == target:
+        return []
+    found = []
+    if isinstance(source, T.StructType) and isinstance(target, T.StructType):
+        have = {f.name: f.dataType for f in source.fields}
+        for f in target.fields:
+            name = f"{path}.{f.name}"
+            if f.name in have:
+                found += [(reason, lambda v, f=f, test=test: test(v.getField(f.name))) for reason, test in breaks(have[f.name], f.dataType, name)]
+            if not f.nullable:
+                missing = (lambda v, f=f: v.getField(f.name).isNull()) if f.name in have else (lambda v: F.lit(True))
+                found.append((f"{name}: required", lambda v, missing=missing: v.isNotNull() & missing(v)))
+        return found
+    if isinstance(source, T.ArrayType) and isinstance(target, T.ArrayType):
+        inner = breaks(source.elementType, target.elementType, f"{path}[]")
+        return [(reason, lambda v, test=test: F.exists(v, lambda item: F.coalesce(test(item), F.lit(False)))) for reason, test in inner]
+    if isinstance(source, T.MapType) and isinstance(target, T.MapType):
+        inner = breaks(source.valueType, target.valueType, f"{path}[]")
+        found = [(reason, lambda v, test=test: F.exists(F.map_values(v), lambda item: F.coalesce(test(item), F.lit(False)))) for reason, test in inner]
+        if source.keyType == target.keyType:
+            return found
+    return [*found, (f"{path}: type", lambda v: v.isNotNull() & copied_by_name(v, source, target).isNull())]
+
+
 def project_to_schema(df: DataFrame, target, *, keep: list[str] | None = None,
                       text: str | None = None) -> DataFrame:
-    """Copy fields by exact name into ``target``; adds ``_reason``.
+    """Copy fields by exact name into ``target``, nested ones too; adds ``_reason``.
 
     Fields are cast to the target type (``try_cast``, so a failed cast is a
     reported failure, not an error); fields missing from the source are null;
-    extra source fields are dropped.  ``text`` names a struct column holding
+    extra source fields are dropped.  Reasons name nested fields by their path,
+    as in ``location.lat: type``, and array items and map values as ``path[]``.  ``text`` names a struct column holding
     the payload text of each field; when present, decimals are cast from that
     text so rounding follows the written digits, not a binary double.
     A row fails when a cast fails or a required target field is null.
@@ -274,31 +327,30 @@ def project_to_schema(df: DataFrame, target, *, keep: list[str] | None = None,
     tgt = parse_schema(target).struct
     keep = keep or []
     src = {f.name: f for f in df.schema.fields}
-    values: list[tuple[str, Column, Column]] = []
+    values: list[tuple[str, Column]] = []
+    reasons: list[Column] = []
     for f in tgt.fields:
         if f.name in src:
             raw = F.col(f"`{f.name}`")
             source = raw
             if text and isinstance(f.dataType, T.DecimalType):
                 source = F.col(text).getField(f.name)
-            if src[f.name].dataType == f.dataType and source is raw:
-                val = raw
+            if source is raw:
+                val = copied_by_name(raw, src[f.name].dataType, f.dataType)
+                problems = [(reason, test(raw)) for reason, test in breaks(src[f.name].dataType, f.dataType, f.name)]
             else:
                 val = source.try_cast(f.dataType)
-            cast_failed = source.isNotNull() & val.isNull()
+                problems = [(f"{f.name}: type", source.isNotNull() & val.isNull())]
         else:
-            val = F.lit(None).cast(f.dataType)
-            cast_failed = F.lit(False)
-        values.append((f.name, val, cast_failed, f.nullable))
-    reasons = []
-    for name, val, cast_failed, nullable in values:
-        r = F.when(cast_failed, F.lit(f"{name}: type"))
-        if not nullable:
-            r = r.when(val.isNull(), F.lit(f"{name}: required"))
-        reasons.append(r)
+            val, problems = F.lit(None).cast(f.dataType), []
+        if not f.nullable:
+            broken = reduce(lambda a, b: a | b, [test for _, test in problems], F.lit(False))
+            problems.append((f"{f.name}: required", val.isNull() & ~broken))
+        values.append((f.name, val))
+        reasons += [F.when(test, F.lit(reason)) for reason, test in problems]
     reason = F.array_join(F.array_compact(F.array(*reasons)), "; ")
     out = [F.col(f"`{k}`") for k in keep]
-    out += [val.alias(name) for name, val, _, _ in values]
+    out += [val.alias(name) for name, val in values]
     out.append(F.nullif(reason, F.lit("")).alias("_reason"))
     return df.select(*out)
 

@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 from shardline.operators import order_history, shopping, stream_health
 from shardline.operators import streams_audit as audit
 from shardline.operators.decode import parse_payload
-from shardline.plans.queries import KEY, ingest_columns, ingest_stream, run_ingests, stream_spec
-from shardline.plans.streams import STREAMS, ingested, landed, table_path
+from shardline.operators.decode.base import reason_text
+from shardline.operators.evolution import upgrade_schema
+from shardline.plans.queries import KEY, ingest_columns, ingest_stream, run_ingests, stream_spec, write_with_quarantine
+from shardline.plans.streams import READING_SCHEMA, STREAMS, UPGRADED_READING_SCHEMA, distinct_records, ingested, landed, table_path
 from shardline.session import new_run_dir
 from shardline.sources.landed import read_landed
 from shardline.streaming.ingest import BATCH, written_table
@@ -89,3 +91,11 @@ def ingest_replay_from_quarantine(spark: SparkSession, folder: str) -> DataFrame
     replay_quarantine(spark, tables, decoder)
     rows = written_table(spark, tables, replace(stream_spec("purchases"), decoder=decoder), widened=True)
     return rows.select(*KEY, *ingest_columns("purchases"), (F.col(BATCH) < 0).alias("replayed"))
+
+
+def telemetry_schema_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    """Device readings in the newer schema, whatever schema their producers still use; malformed ones are set aside."""
+    parsed = STREAMS["device-telemetry"].parse(distinct_records(spark, folder, "device-telemetry"), KEY)
+    parsed = parsed.withColumn("_reason", reason_text(F.col("_failures")))
+    upgraded = upgrade_schema(parsed, READING_SCHEMA, UPGRADED_READING_SCHEMA, keep=[*KEY, "_reason"])
+    return write_with_quarantine(spark, upgraded, "telemetry-upgrade", reason=F.col("_reason"))

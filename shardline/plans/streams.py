@@ -55,6 +55,18 @@ READING_SCHEMA = (
     '{"name": "location", "type": ["null", {"type": "record", "name": "geo", "fields": '
     '[{"name": "lat", "type": "double"}, {"name": "lon", "type": "double"}]}]}]}'
 )
+# The reading as newer consumers want it.
+UPGRADED_READING_SCHEMA = """{"type": "record", "name": "reading", "fields": [
+    {"name": "location", "type": ["null", {"type": "record", "name": "geo", "fields": [
+        {"name": "lon", "type": "double"},
+        {"name": "lat", "type": "double"},
+        {"name": "altitude", "type": ["null", "double"], "default": null}]}]},
+    {"name": "counters", "type": {"type": "map", "values": "double"}},
+    {"name": "device", "aliases": ["device_id"], "type": "long"},
+    {"name": "status", "type": {"type": "enum", "name": "state", "symbols": ["UNKNOWN", "OK", "FAIL"], "default": "UNKNOWN"}},
+    {"name": "temperature", "type": ["null", "double"]},
+    {"name": "site", "type": "string", "default": "none"},
+    {"name": "reading_ts", "type": {"type": "long", "logicalType": "timestamp-micros"}}]}"""
 TEXT_SCHEMA = T.StructType([T.StructField("body", T.StringType(), False)])
 UPLOAD_RAW_SCHEMA = ('{"type": "record", "name": "etlSchemaBody", '
                      '"fields": [{"name": "body", "type": ["bytes", "null"]}]}')
