@@ -21,7 +21,7 @@ from shardline.functions.columns import (
     is_decimal_integer, seconds_between, seq_gt, seq_lt, seq_order, utc_day,
     utc_floor,
 )
-from shardline.sources.landed import RECORD_KEY
+from shardline.sources.landed import ENVELOPE_COLUMNS, RECORD_KEY
 
 # Control tables (shard listings, leases) are broadcast up to this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -308,6 +308,23 @@ def consumer_lag_by_app(records: DataFrame, saves: DataFrame) -> DataFrame:
                     "oldest_pending_arrival"))
 
 
+def spans_beyond(spans: DataFrame, saves: DataFrame, app_name: str, stream_name: str) -> DataFrame:
+    """The file spans with records that an application has yet to read, going by its saves.
+
+    A span goes by its greatest position and its latest arrival, which lie beyond a save if any of its records does.
+    """
+    greatest = spans.select("file", "shard_id", F.col("last_sequence_number").alias("sequence_number"), F.col("last_arrival").alias("arrival_ts"))
+    return _beyond_saves(greatest, saves, app_name, stream_name)
+
+
+def _beyond_saves(rows: DataFrame, saves: DataFrame, app_name: str, stream_name: str) -> DataFrame:
+    own = saves.where((F.col("app_name") == app_name) & (F.col("stream_name") == stream_name))
+    latest = latest_checkpoint_per_lease(own).select(
+        "shard_id", F.col("checkpoint").alias("_pos"), F.col("saved_ts").alias("_saved"))
+    joined = rows.join(bounded_broadcast(latest), "shard_id", "left")
+    return joined.where(F.col("_pos").isNull() | _after_position(F.col("_pos"), F.col("_saved"))).select(*rows.columns)
+
+
 def resume_from_saved_positions(records: DataFrame, saves: DataFrame, app_name: str,
                                 stream_name: str) -> DataFrame:
     """The records an application reads when it resumes from its saves.
@@ -316,9 +333,4 @@ def resume_from_saved_positions(records: DataFrame, saves: DataFrame, app_name:
     moved backwards; a shard the application never saved is read from its
     first record.  Other applications' saves are ignored.
     """
-    own = saves.where((F.col("app_name") == app_name) & (F.col("stream_name") == stream_name))
-    latest = latest_checkpoint_per_lease(own).select(
-        "shard_id", F.col("checkpoint").alias("_pos"), F.col("saved_ts").alias("_saved"))
-    joined = records.join(bounded_broadcast(latest), "shard_id", "left")
-    keep = F.col("_pos").isNull() | _after_position(F.col("_pos"), F.col("_saved"))
-    return joined.where(keep).select("sequence_number", "partition_key", "arrival_ts", "data", "shard_id")
+    return _beyond_saves(records.select(*ENVELOPE_COLUMNS), saves, app_name, stream_name)

@@ -25,6 +25,7 @@ from shardline.plans.streams import (
     landed, table_path,
 )
 from shardline.session import new_run_dir
+from shardline.sources.file_spans import read_files_of, saved_file_spans
 from shardline.sources.landed import (
     ENVELOPE_COLUMNS, TRIM_HORIZON, read_landed, redelivery_dedup, shard_parallel_scan,
     stream_scan,
@@ -221,9 +222,12 @@ def watermarked_window_counts(spark, folder):
 
 
 def resume_from_saved_positions(spark, folder):
-    return audit.resume_from_saved_positions(
-        landed(spark, folder, "purchases"), spark.read.parquet(table_path(folder, "app_checkpoints")),
-        "fraud-scorer", "purchases")
+    """What one application has yet to read; files that it is done with are not opened."""
+    path, app = _path(folder, "purchases"), ("fraud-scorer", "purchases")
+    saves = spark.read.parquet(table_path(folder, "app_checkpoints"))
+    spans = saved_file_spans(spark, path, new_run_dir(spark, "file-spans"))
+    records = read_files_of(spark, path, audit.spans_beyond(spans, saves, *app))
+    return audit.resume_from_saved_positions(records, saves, *app)
 
 
 # ------------------------------------------------------------------ decode

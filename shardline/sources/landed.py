@@ -15,21 +15,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shardline.functions.columns import seq_gt, seq_order
+from shardline.sources.envelope import ENVELOPE, ENVELOPE_COLUMNS, saved_table
+from shardline.sources.file_spans import file_names, file_spans
 
-ENVELOPE = T.StructType([
-    T.StructField("sequence_number", T.StringType(), True),
-    T.StructField("partition_key", T.StringType(), True),
-    T.StructField("arrival_ts", T.TimestampType(), True),
-    T.StructField("data", T.BinaryType(), True),
-    T.StructField("shard_id", T.StringType(), True),
-])
-ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 RECORD_KEY = ["shard_id", "sequence_number"]
 
 TRIM_HORIZON = "TRIM_HORIZON"
@@ -87,28 +79,17 @@ def _stream_reader(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def shard_tips(records: DataFrame) -> DataFrame:
-    """Greatest sequence number (numerically) of each shard."""
-    return (records.groupBy("shard_id")
-            .agg(F.max(seq_order("sequence_number")).alias("_tip"))
-            .select("shard_id", F.col("_tip.digits").alias("tip_sequence_number")))
-
+def _spans_at_start(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """The files present when the stream first started, with the tip of each shard in them; computed and saved once.
 
-def _saved_tips(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
-    """Tips saved when the stream first started; computed and saved once.
-
-    Recomputing them after a restart would skip whatever arrived while the
+    Computing them anew after a restart would skip whatever arrived while the
     job was down, so they live beside the checkpoint.
     """
-    tips_path = f"{checkpoint.rstrip('/')}/start_tips"
-    try:
-        return spark.read.parquet(tips_path)
-    except AnalysisException as exc:  # first start: nothing saved yet
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-    tips = shard_tips(read_landed(spark, path))
-    tips.write.mode("errorifexists").parquet(tips_path)
-    return spark.read.parquet(tips_path)
+    folder = f"{checkpoint.rstrip('/')}/start_spans"
+    if (saved := saved_table(spark, folder)) is not None:
+        return saved
+    file_spans(spark, path).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def stream_scan(spark: SparkSession, path: str, *, start: str | None = TRIM_HORIZON,
@@ -121,7 +102,7 @@ def stream_scan(spark: SparkSession, path: str, *, start: str | None = TRIM_HORI
     start).  TRIM_HORIZON reads from the oldest retained record.  LATEST
     reads only records after each shard's tip at the first start, and all
     records of shards first seen later; it needs ``checkpoint`` to keep those
-    tips.
+    tips.  The files present at that start are never opened by the stream.
     """
     position = resolve_start(start)
     stream = _stream_reader(spark, path, max_files_per_trigger)
@@ -129,9 +110,12 @@ def stream_scan(spark: SparkSession, path: str, *, start: str | None = TRIM_HORI
         return stream
     if checkpoint is None:
         raise ValueError("start position LATEST needs a checkpoint folder to keep the tips")
-    tips = _saved_tips(spark, path, checkpoint)
-    n_shards = tips.count()
-    if n_shards <= BROADCAST_SHARD_LIMIT:
+    backlog = _spans_at_start(spark, path, checkpoint)
+    if names := file_names(backlog):
+        stream = stream.where(~F.col("_metadata.file_path").isin(names))
+    tips = (backlog.groupBy("shard_id").agg(F.max(seq_order("last_sequence_number")).alias("_tip"))
+            .select("shard_id", F.col("_tip.digits").alias("tip_sequence_number")))
+    if tips.count() <= BROADCAST_SHARD_LIMIT:
         tips = F.broadcast(tips)
     joined = stream.join(tips, "shard_id", "left")
     keep = F.col("tip_sequence_number").isNull() | seq_gt("sequence_number", "tip_sequence_number")
@@ -148,6 +132,17 @@ def start_latest(spark: SparkSession, path: str, checkpoint: str, **kwargs) -> D
     return stream_scan(spark, path, start=LATEST, checkpoint=checkpoint, **kwargs)
 
 
+def shard_stream(spark: SparkSession, path: str, shard_id: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One shard of a stream landed in ``shard_id=`` folders, from its oldest record.
+
+    Only the shard's own folder is listed and read, so reading N shards as N
+    streams opens every file once.
+    """
+    stream = _stream_reader(spark, f"{path.rstrip('/')}/shard_id={shard_id}", max_files_per_trigger)
+    return stream.withColumn("shard_id", F.lit(shard_id)).select(*ENVELOPE_COLUMNS)
+
+
 def shard_union(*streams: DataFrame) -> DataFrame:
     """UNION ALL of separately read shard streams: duplicates kept, no order."""
     if not streams:

@@ -24,7 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -125,32 +125,30 @@ def _not_written_before(df: DataFrame, path: str, batch_id: int, days: list,
     return df.join(earlier, RECORD_KEY + [DAY], "left_anti")
 
 
-def days_of(df: DataFrame) -> list:
-    """The arrival days of a batch."""
-    return list(df.agg(F.collect_set(DAY)).first()[0])
+def balanced(df: DataFrame) -> DataFrame:
+    """Rows of an arrival day together, in as many files as their size asks for.
 
+    Adaptive execution measures the shuffled rows, merges small partitions and
+    splits large ones (``spark.sql.adaptive.advisoryPartitionSizeInBytes``): a
+    small batch writes one file per day, a backfill many files at once.
+    """
+    return df.hint("rebalance", F.col(DAY))
 
-def clustered(df: DataFrame, days: list) -> DataFrame:
-    """Cluster a batch's rows by arrival day for writing.
 
-    Each day is spread over enough hash buckets of the record key to keep
-    every writer busy, so a batch of recent arrivals (one day) writes in
-    parallel while a backfill of many days writes one file per day and task
-    instead of one per day in every task.
-    """
-    n_out = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_day = max(1, -(-n_out // max(1, len(days))))
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in RECORD_KEY]), F.lit(per_day))
-    return df.repartition(n_out, F.col(DAY), bucket)
+def lineage_counts(fields: list[str]) -> list[Column]:
+    """Rows, and non-null values of each field."""
+    return [F.count(F.lit(1)).alias("rows_read"), *(F.count(F.col(f"`{name}`")).alias(f"nn{i}") for i, name in enumerate(fields))]
 
 
 def lineage_rows(good: DataFrame, fields: list[tuple[str, str]], *, reference_name: str,
                  stream: str) -> DataFrame:
     """One row per declared field: dataset, operation Read, stream, field,
     position, type, rows read and non-null values.  One aggregation pass."""
-    counts = good.agg(F.count(F.lit(1)).alias("rows_read"),
-                      *[F.count(F.col(f"`{name}`")).alias(f"nn{i}")
-                        for i, (name, _) in enumerate(fields)])
+    return named_lineage(good.agg(*lineage_counts([name for name, _ in fields])), fields, reference_name, stream)
+
+
+def named_lineage(counts: DataFrame, fields: list[tuple[str, str]], reference_name: str, stream: str) -> DataFrame:
+    """The lineage rows for one row of ``lineage_counts``."""
     entries = F.array(*[
         F.struct(F.lit(name).alias("field"), F.lit(i + 1).alias("position"),
                  F.lit(ftype).alias("field_type"), F.col("rows_read"),
@@ -191,18 +189,21 @@ def _batch_writer(spec: IngestSpec, tables: IngestTables):
             if spec.dedup:
                 good = _not_written_before(good, tables.table, batch_id, days, arrivals)
                 bad = _not_written_before(bad, tables.quarantine, batch_id, days, arrivals)
-            good = clustered(good, days).withColumn(BATCH, F.lit(batch_id)).persist()
+            good = balanced(good).withColumn(BATCH, F.lit(batch_id))
+            counted = Observation()
+            if spec.lineage_fields:
+                # Counted while the rows are written, so they are neither kept nor read again.
+                good = good.observe(counted, *lineage_counts(spec.lineage_fields))
             write_batch_partitions(good, tables.table)
-            write_batch_partitions(clustered(bad, days).withColumn(BATCH, F.lit(batch_id)), tables.quarantine)
+            write_batch_partitions(balanced(bad).withColumn(BATCH, F.lit(batch_id)), tables.quarantine)
             if spec.lineage_fields:
                 types = {f.name: type_sql(f.dataType).lower() for f in good.schema.fields}
                 fields = [(name, types[name]) for name in spec.lineage_fields]
-                rows = lineage_rows(good, fields,
-                                    reference_name=spec.reference_name or "",
-                                    stream=spec.stream_name or "")
+                counts = {"rows_read": 0, **{f"nn{i}": 0 for i in range(len(fields))}, **counted.get}
+                counts = batch.sparkSession.createDataFrame([tuple(counts.values())], ", ".join(f"{c} long" for c in counts))
+                rows = named_lineage(counts, fields, spec.reference_name or "", spec.stream_name or "")
                 (rows.coalesce(1).write.mode("overwrite")
                  .parquet(f"{tables.lineage}/{BATCH}={batch_id}"))
-            good.unpersist()
         finally:
             parsed.unpersist()
     return write

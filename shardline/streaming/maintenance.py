@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shardline.operators.decode.base import rejected, strict
 from shardline.sources.landed import ENVELOPE, RECORD_KEY
 from shardline.streaming.ingest import (
-    BATCH, DAY, INGEST_KEEP, Decoder, IngestTables, clustered, days_of, read_table, write_batch_partitions,
+    BATCH, DAY, INGEST_KEEP, Decoder, IngestTables, balanced, read_table, write_batch_partitions,
 )
 
 #: Size that merged files should have.
@@ -71,7 +71,7 @@ def replay_quarantine(spark: SparkSession, tables: IngestTables, decoder: Decode
     keep = [*INGEST_KEEP, *(c for c in rows.columns if c not in (*INGEST_KEEP, "reason"))]
     parsed = decoder(rows.select(*keep), keep)
     others = [c for c in keep if c not in INGEST_KEEP]
-    good = clustered(strict(parsed).drop("data", *others), days_of(rows))
+    good = balanced(strict(parsed).drop("data", *others))
     write_batch_partitions(good.withColumn(BATCH, F.lit(-number)), tables.table)
     folder = f"{tables.root}/kept/{uuid.uuid4().hex}"
     rejected(parsed).select(*keep, "reason").write.parquet(folder)

@@ -27,7 +27,7 @@ from shardline.functions.columns import utc_day
 from shardline.operators.decode.base import rejected, strict
 from shardline.sources.landed import ENVELOPE, RECORD_KEY
 from shardline.streaming.ingest import (
-    BATCH, DAY, INGEST_KEEP, IngestTables, clustered, days_of, read_table, write_batch_partitions,
+    BATCH, DAY, INGEST_KEEP, IngestTables, balanced, read_table, write_batch_partitions,
 )
 
 MERGE_EVERY = 64
@@ -85,8 +85,7 @@ def start_upsert(stream: DataFrame, decoder, tables: IngestTables, *, key: str,
             bad = rejected(parsed).select(*INGEST_KEEP, "reason")
             if stream_name is not None:
                 bad = bad.withColumn("stream_name", F.lit(stream_name))
-            write_batch_partitions(clustered(bad, days_of(parsed)).withColumn(BATCH, F.lit(batch_id)),
-                                   tables.quarantine)
+            write_batch_partitions(balanced(bad).withColumn(BATCH, F.lit(batch_id)), tables.quarantine)
         finally:
             parsed.unpersist()
 
