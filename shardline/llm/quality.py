@@ -11,8 +11,8 @@ documents with a fixed number of sums per group, whatever the group's size. One
 task never holds a group.
 
 Defined results: null languages and sources form groups of their own; a null
-text has no words; groups with few documents borrow the estimate of all
-documents; an empty table gives empty results.
+text has no words; languages with fewer than LEAST_JUDGED documents tell nothing about
+what is usual in them, so theirs have distance 0; an empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -39,10 +39,10 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 CORE_SHARE = 0.75
 #: Rounds of refinement; estimates hardly move after the third.
 ROUNDS = 4
-#: Groups below this size borrow the estimate of all documents.
-LEAST_GROUP = 100
-#: Name of the group that holds all documents; no JSON object reads so.
-EVERYONE = "*"
+#: How many documents of its own a group needs for its estimate to weigh as much as that of its language.
+LANGUAGE_WEIGHT = 100
+#: Documents that a language needs to be judged: five for each statistic.
+LEAST_JUDGED = 20
 #: Spread below which a statistic counts as constant; keeps rare but harmless values from standing out.
 LEAST_SPREAD = 0.02
 
@@ -130,64 +130,104 @@ def distance(vector: str, centre: str, precision: str) -> Column:
     return sum(terms[1:], terms[0])
 
 
+def spread_out(upper: np.ndarray) -> np.ndarray:
+    """The symmetric matrix with the given upper triangle."""
+    out = np.zeros((DIMENSIONS, DIMENSIONS))
+    out[np.triu_indices(DIMENSIONS)] = upper
+    return out + np.triu(out, 1).T
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def covariance(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.Series:
+    """Covariance per group from counts, sums and sums of products, with spreads of at least LEAST_SPREAD."""
+    means = [np.asarray(total) / count for count, total in zip(n, sums, strict=True)]
+    return pd.Series([
+        (spread_out(np.asarray(cross) / count) - np.outer(mean, mean) + np.eye(DIMENSIONS) * LEAST_SPREAD**2).ravel()
+        for count, cross, mean in zip(n, products, means, strict=True)
+    ])
+
+
 @F.pandas_udf(ArrayType(DoubleType()))
-def inverse_covariance(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.Series:
-    """Inverse covariance per group from counts, sums and sums of products, with spreads of at least LEAST_SPREAD."""
-    out = []
-    for count, total, cross in zip(n, sums, products, strict=True):
-        mean = np.asarray(total) / count
-        cov = np.zeros((DIMENSIONS, DIMENSIONS))
-        cov[np.triu_indices(DIMENSIONS)] = np.asarray(cross) / count
-        cov = cov + np.triu(cov, 1).T - np.outer(mean, mean)
-        out.append(np.linalg.inv(cov + np.eye(DIMENSIONS) * LEAST_SPREAD**2).ravel())
-    return pd.Series(out)
+def inverse(matrices: pd.Series) -> pd.Series:
+    return pd.Series([np.linalg.inv(np.reshape(m, (DIMENSIONS, DIMENSIONS))).ravel() for m in matrices])
+
+
+@F.pandas_udf(DoubleType())
+def log_determinant(matrices: pd.Series) -> pd.Series:
+    return pd.Series([np.linalg.slogdet(np.reshape(m, (DIMENSIONS, DIMENSIONS)))[1] for m in matrices], dtype=float)
 
 
 def estimate(rows: DataFrame, *keys: str) -> DataFrame:
-    """Centre and inverse covariance of ``vector`` per group, with fixed-size sums only."""
+    """Centre, covariance and its inverse of ``vector`` per group, with fixed-size sums only."""
     at = [F.get("vector", F.lit(i)) for i in range(DIMENSIONS)]
     sums = F.array(*(F.sum(x) for x in at))
     products = F.array(*(F.sum(at[i] * at[j]) for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)))
     found = rows.groupBy(*keys).agg(F.count("*").alias("_n"), sums.alias("_sums"), products.alias("_products"))
-    return found.select(
-        *keys,
-        "_n",
-        F.transform("_sums", lambda s: s / F.col("_n")).alias("centre"),
-        inverse_covariance("_n", "_sums", "_products").alias("precision"),
-    )
+    found = found.select(*keys, F.transform("_sums", lambda s: s / F.col("_n")).alias("centre"), covariance("_n", "_sums", "_products").alias("covariance"))
+    return found.withColumn("precision", inverse("covariance"))
+
+
+def first_guesses(described: DataFrame) -> DataFrame:
+    """Two starts per group around its medians: distances as they are, and each statistic divided by its spread."""
+    at = [F.percentile_approx(F.get("vector", F.lit(i)), F.array(*map(F.lit, (0.25, 0.5, 0.75)))) for i in range(DIMENSIONS)]
+    quartiles = described.groupBy("group").agg(F.array(*at).alias("_q"))
+    weight = lambda i: F.pow(F.greatest(F.get(F.get("_q", F.lit(i)), F.lit(2)) - F.get(F.get("_q", F.lit(i)), F.lit(0)), F.lit(LEAST_SPREAD)), F.lit(-2.0))
+    diagonal = lambda value: F.array(*(value(i // DIMENSIONS) if i % (DIMENSIONS + 1) == 0 else F.lit(0.0) for i in range(DIMENSIONS**2)))
+    starts = F.array(diagonal(lambda i: F.lit(1.0)), diagonal(weight))
+    return quartiles.select("group", F.transform("_q", lambda q: F.get(q, F.lit(1))).alias("centre"), F.posexplode(starts).alias("start", "precision"))
 
 
 def robust_fit(described: DataFrame) -> DataFrame:
-    """Centre, inverse covariance and scale per ``group`` of the rows with a ``vector``, by concentration steps.
+    """(group, centre, covariance) of the rows with a ``vector``, by concentration steps.
 
-    The first core of a group holds the documents near its medians. Each round
-    estimates from the core, then takes the closest CORE_SHARE of the group as
-    the next core. The core's covariance is too narrow for the whole group, so
-    ``scale`` holds the median distance, by which distances are to be divided.
+    Each round takes the CORE_SHARE of a group closest to its last centre, and
+    estimates from these. The core's covariance is too narrow for the whole
+    group, so it is widened until the median document has distance 1.
     """
-    medians = F.array(*(F.percentile_approx(F.get("vector", F.lit(i)), F.lit(0.5)) for i in range(DIMENSIONS)))
-    unit = F.array(*(F.lit(float(i % (DIMENSIONS + 1) == 0)) for i in range(DIMENSIONS**2)))
-    fitted = written(described.groupBy("group").agg(medians.alias("centre")).withColumn("precision", unit))
-    for left in range(ROUNDS, -1, -1):
+    fitted = written(first_guesses(described))
+    own = ["group", "start"]
+    for _ in range(ROUNDS):
         near = described.join(fitted, "group").withColumn("_d", distance("vector", "centre", "precision"))
-        if not left:
-            return written(fitted.join(near.groupBy("group").agg(F.percentile_approx("_d", F.lit(0.5)).alias("scale")), "group"))
-        limits = written(near.groupBy("group").agg(F.percentile_approx("_d", F.lit(CORE_SHARE)).alias("_limit")))
-        core = near.select("group", "vector", "_d").join(limits, "group").filter("_d <= _limit")
-        fitted = written(estimate(core, "group").drop("_n"))
+        limits = written(near.groupBy(*own).agg(F.percentile_approx("_d", F.lit(CORE_SHARE)).alias("_limit")))
+        core = near.select(*own, "vector", "_d").join(limits, own).filter("_d <= _limit")
+        fitted = written(estimate(core, *own))
+    best = fitted.withColumn("_size", log_determinant("covariance")).groupBy("group")
+    best = written(best.agg(F.min_by(F.struct("centre", "covariance", "precision"), F.struct("_size", "start")).alias("_best")).select("group", "_best.*"))
+    near = described.join(best, "group").withColumn("_d", distance("vector", "centre", "precision"))
+    scales = near.groupBy("group").agg(F.greatest(F.percentile_approx("_d", F.lit(0.5)), F.lit(1e-6)).alias("_scale"))
+    widened = F.transform("covariance", lambda c: c * F.col("_scale"))
+    return written(best.join(scales, "group").select("group", "centre", widened.alias("covariance")))
+
+
+def leaning(fitted: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(group, centre, precision) of the groups in ``sizes`` (group, language, n), each between its own estimate and its language's.
+
+    The mixture has the covariance of both parts and of the gap between their
+    centres, so a group that differs from its language widens it. Where the language is too small
+    to be judged, ``precision`` is null.
+    """
+    totals = sizes.groupBy("language").agg(F.sum("n").alias("_total"))
+    whole = fitted.select(F.col("group").alias("language"), F.col("centre").alias("_c"), F.col("covariance").alias("_v"))
+    both = sizes.join(totals, "language").join(fitted, "group").join(whole, "language")
+    part = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    gap = lambda i: F.get("centre", F.lit(i)) - F.get("_c", F.lit(i))
+    mixed = [part * F.get("covariance", F.lit(k)) + (1 - part) * F.get("_v", F.lit(k)) + part * (1 - part) * gap(k // DIMENSIONS) * gap(k % DIMENSIONS)
+             for k in range(DIMENSIONS**2)]
+    centre = [part * F.get("centre", F.lit(i)) + (1 - part) * F.get("_c", F.lit(i)) for i in range(DIMENSIONS)]
+    both = both.select("group", "_total", F.array(*centre).alias("centre"), F.array(*mixed).alias("_mixed"))
+    return both.select("group", "centre", F.when(F.col("_total") >= LEAST_JUDGED, inverse("_mixed")).alias("precision"))
 
 
 def outlier_distance(described: DataFrame, group: list[str]) -> DataFrame:
     """Add ``distance``: how far each document lies from the core of its group, 1 being the median document.
 
+    The first column of ``group`` is the language, on whose estimate its small groups lean.
     ``described`` has the COUNTS and should be a written table, as it is read
     several times.
     """
-    name = F.to_json(F.struct(*group))
-    rows = described.withColumn("group", name).withColumn("vector", F.array(*features()))
-    sizes = written(rows.groupBy("group").agg(F.count("*").alias("_n")))
-    rows = rows.join(sizes, "group").withColumn("group", F.when(F.col("_n") >= LEAST_GROUP, F.col("group")).otherwise(EVERYONE))
-    everyone = rows.filter(F.col("_n") >= LEAST_GROUP).withColumn("group", F.lit(EVERYONE))
-    fitted = robust_fit(rows.select("group", "vector").unionByName(everyone.select("group", "vector")))
-    measured = rows.join(fitted, "group").withColumn("distance", distance("vector", "centre", "precision") / F.greatest("scale", F.lit(1e-6)))
-    return measured.drop("group", "vector", "_n", "centre", "precision", "scale")
+    name = lambda kind, columns: F.concat(F.lit(kind), F.to_json(F.struct(*columns)))
+    rows = described.withColumn("group", name("part", group)).withColumn("language", name("whole", group[:1])).withColumn("vector", F.array(*features()))
+    sizes = written(rows.groupBy("group", "language").agg(F.count("*").alias("n")))
+    fitted = robust_fit(rows.select(F.explode(F.array("group", "language")).alias("group"), "vector"))
+    measured = rows.join(written(leaning(fitted, sizes)), "group")
+    return measured.withColumn("distance", F.coalesce(distance("vector", "centre", "precision"), F.lit(0.0))).drop("group", "language", "vector", "centre", "precision")

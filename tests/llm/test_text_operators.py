@@ -210,6 +210,25 @@ def test_quality_statistics_and_outliers(spark):
     assert (found[902].n_words, found[902].n_dup_lines, found[902].n_repeat_words, found[901].n_words) == (6, 2, 6, 0)
 
 
+def test_small_languages_are_judged_by_their_own_kind(spark):
+    """Regular documents stay whatever their language's share; junk goes even from small sources."""
+    rng = random.Random(6)
+    alphabets = {"en": ("abcdefgh", 600), "ru": ("абвгдежз", 60), "zh": ("的一是不了人我在", 60), "xx": ("klmn", 3)}
+    rows = []
+    for lang, (letters, n) in alphabets.items():
+        for i in range(n):
+            size = (1, 3) if lang == "zh" else (2, 9)
+            words = ["".join(rng.choices(letters, k=rng.randint(*size))) for _ in range(80)]
+            text = " ".join(w.capitalize() + "." if k % 9 == 0 else w for k, w in enumerate(words))
+            rows.append((len(rows), text, lang, f"s{i % 7}", False))
+    for lang in ("en", "ru", "zh"):
+        rows += [(len(rows) + k, "$$ ## ~A%B& || " * 40, lang, "s1", True) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    found = quality.outlier_distance(quality.text_statistics(docs, ["doc_id", "lang", "source", "junk"]), ["lang", "source"]).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id for r in found if r.distance > 50} == {r.doc_id for r in found if r.junk}
+
+
 def test_personal_data(spark):
     """The numbers and addresses are made up."""
     known = [(i, f"please call Tel.: +49 30 {1234500 + i} now") for i in range(30)]
