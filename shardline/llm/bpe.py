@@ -32,6 +32,8 @@ CACHE_ENTRIES = 200_000
 BATCH_TEXTS = 200
 #: Latin letters and the punctuation after them: split alike by every byte-level tokenizer, and already composed.
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?#%&$*]*)")
+#: Longest word, in bytes, that joins the merge rounds, of which it may need as many; the tokenizer's library takes longer ones, such as encoded files.
+LONG_WORD = 1000
 #: New chunks encoded together, which bounds the arrays of the merge rounds.
 BATCH_WORDS = 50_000
 
@@ -138,7 +140,7 @@ class TextEncoder:
             if not words:
                 yield from ((c, b"") for c in part)
                 continue
-            ids, sizes = self.table.encode(words)
+            ids, sizes = self.encode_words(words)
             per_chunk = np.fromiter(map(len, split), np.int64, len(split))
             ends = np.r_[0, np.cumsum(sizes)][np.cumsum(per_chunk)] * 4
             packed, start = ids.tobytes(), 0
@@ -146,6 +148,17 @@ class TextEncoder:
                 yield c, packed[start:end]
                 start = end
 
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and how many each (non-empty) word has."""
+        long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
+        ids, sizes = self.table.encode([w if len(w) <= LONG_WORD else w[:1] for w in words] if long else words)
+        ends, parts, done, symbols = np.cumsum(sizes), [], 0, byte_symbols()
+        for i in long:
+            tokens = self.library.model.tokenize("".join(map(symbols.__getitem__, words[i])))
+            parts += [ids[done : ends[i] - 1], np.array([t.id for t in tokens], "<u4")]
+            done, sizes[i] = ends[i], len(tokens)
+        return np.concatenate([*parts, ids[done:]]), sizes
+
     def learn(self, chunks: set[str]) -> None:
         """Put the ids of chunks the cache lacks into it."""
         new = chunks.difference(self.cache)

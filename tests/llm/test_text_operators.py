@@ -161,6 +161,8 @@ def test_tokens_match_the_library(spark, name):
     library, rng = Tokenizer.from_file(path), random.Random(1)
     parts = ["a", "The", "'s", " ", "   ", "\n", "é", "É", "Σ", "İ", "中", "½", "!", "<|endoftext|>", "aaaa", "\x1c", " \n "]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(500)] + [None, "x" * 5000]
+    blob = "".join(rng.choices("abcdefghijklmnopQRST", k=300_000))
+    texts += [blob, f"a {blob[:2000]}é. b {blob[:1001]} {blob[:1000]} c{blob[5:3000]}'s"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
     if name.startswith("byte"):
