@@ -28,9 +28,10 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # backslash; its text is kept verbatim, backslashes included.
 _QUOTED = r'"([^"]*+(?:(?<=\\)"[^"]*+)*+)"'
 
+CLF_TIME = r"[0-9]{2}/(?:" + MONTHS + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
+CLF_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 CLF_PATTERN = (
-    r"\A([^ ]+) ([^ ]+) ([^ ]+) "
-    r"\[([0-9]{2}/(?:" + MONTHS + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "
+    r"\A([^ ]+) ([^ ]+) ([^ ]+) \[(" + CLF_TIME + r")\] "
     + _QUOTED + r" ([0-9]{3}) ([0-9]+|-)"
     r"( " + _QUOTED + " " + _QUOTED + r")?\z"
 )
@@ -46,9 +47,10 @@ CLF_TYPES = {"remote_host": T.StringType(), "identity": T.StringType(),
              "bytes_sent": T.LongType(), "referrer": T.StringType(),
              "user_agent": T.StringType()}
 
+LOG_TIME = r"(?:" + MONTHS + r") (?:[0-9]{2}| [0-9]) [0-9]{2}:[0-9]{2}:[0-9]{2}"
 SYSLOG_PATTERN = (
     r"\A(?:<([0-9]{1,3})>)?"
-    r"((?:" + MONTHS + r") (?:[0-9]{2}| [0-9]) [0-9]{2}:[0-9]{2}:[0-9]{2}) "
+    r"(" + LOG_TIME + r") "
     r"([^ ]+) ([^ \[:]+)(?:\[([0-9]+)\])?: ([^\r\n]*)\z"
 )
 SYSLOG_COLUMNS = ["priority", "log_time", "host", "program", "pid", "message"]
@@ -100,7 +102,7 @@ def parse_clf(df: DataFrame, schema=None, *, keep: list[str] | None = None) -> D
     staged = text_stage(df, keep, lambda body: dict(zip(
         ["_groups", "_matched"], regex_groups(body, CLF_PATTERN, CLF_GROUPS))))
     matched = F.col("_matched")
-    request_ts = F.try_to_timestamp(group(4), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    request_ts = F.try_to_timestamp(group(4), F.lit(CLF_TIME_FORMAT))
     has_tail = group(8) != ""
     values = {
         "remote_host": group(1),

@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardline.operators import order_history, shopping, stream_health
+from shardline.functions.columns import utc_day
+from shardline.operators import logins, meters, order_history, shopping, stream_health
 from shardline.operators import streams_audit as audit
 from shardline.operators.decode import parse_payload
 from shardline.operators.decode.base import reason_text
+from shardline.operators.decode.line_breaks import CLF_FIELDS, SYSLOG_FIELDS, broken_lines, grok_fields
 from shardline.operators.evolution import upgrade_schema
 from shardline.plans.queries import KEY, ingest_columns, ingest_stream, run_ingests, stream_spec, write_with_quarantine
-from shardline.plans.streams import READING_SCHEMA, STREAMS, UPGRADED_READING_SCHEMA, distinct_records, ingested, landed, table_path
+from shardline.plans.streams import (
+    APP_EVENT_PATTERN, APP_EVENT_SCHEMA, READING_SCHEMA, STREAMS, UPGRADED_READING_SCHEMA, distinct_records, ingested, landed, table_path,
+)
 from shardline.session import new_run_dir
-from shardline.sources.landed import read_landed
+from shardline.sources.landed import RECORD_KEY, read_landed
 from shardline.streaming.ingest import BATCH, written_table
 from shardline.streaming.maintenance import quarantined, replay_quarantine
 
@@ -99,3 +103,23 @@ def telemetry_schema_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parsed.withColumn("_reason", reason_text(F.col("_failures")))
     upgraded = upgrade_schema(parsed, READING_SCHEMA, UPGRADED_READING_SCHEMA, keep=[*KEY, "_reason"])
     return write_with_quarantine(spark, upgraded, "telemetry-upgrade", reason=F.col("_reason"))
+
+
+def log_failure_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The field at which each malformed web, host or application log line breaks."""
+    formats = {"web-access": CLF_FIELDS, "host-logs": SYSLOG_FIELDS, "app-events": grok_fields(APP_EVENT_PATTERN, APP_EVENT_SCHEMA)}
+    broken = {name: broken_lines(landed(spark, folder, name), fields).distinct() for name, fields in formats.items()}
+    return audit.tag_streams(broken).select("stream_name", *KEY, "reason", "field")
+
+
+def ssh_logins_after_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """SSH logins that follow failed attempts from the same address."""
+    return logins.logins_after_failures(ingested(spark, folder, "host-logs"))
+
+
+def meter_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy per meter and day; malformed lines and payloads are set aside, producer retries left out."""
+    records = read_landed(spark, table_path(folder, "meter_records")).dropDuplicates(RECORD_KEY)
+    once = records.join(audit.producer_retry_duplicates(records).select(*KEY), KEY, "left_anti")
+    readings = write_with_quarantine(spark, meters.meter_readings(once), "meter-readings", reason=F.col("_reason"))
+    return meters.daily_consumption(readings.withColumn("day", utc_day("arrival_ts")))

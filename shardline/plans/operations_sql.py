@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from shardline.plans.reference_sql import _ORDER_EVENTS, APPLOG_INGEST_SQL, PURCHASE_STREAM_INGEST_SQL, SEQ, _all_streams
+from shardline.plans.reference_sql import (
+    _ORDER_EVENTS, APPLOG_INGEST_SQL, PRODUCER_RETRY_DUPLICATES_SQL, PURCHASE_STREAM_INGEST_SQL, SEQ, SYSLOG_INGEST_SQL, _all_streams,
+)
 
 APP_CONVERSION_FUNNEL_SQL = f"""
 WITH e AS ({APPLOG_INGEST_SQL}),
@@ -69,7 +71,34 @@ SELECT app_name, stream_name, shard_id, saved_ts, lease_counter, checkpoint, pen
 FROM p
 """
 
+SSH_LOGINS_AFTER_FAILURES_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM ({SYSLOG_INGEST_SQL}) WHERE program = 'sshd'),
+e AS (SELECT *, message LIKE 'Accepted %' AS ok,
+             regexp_extract(message, ' for ([^ ]+) from ([^ ]+) port', ['usr', 'ip']) AS g
+      FROM i WHERE regexp_full_match(message, '(Accepted [^ ]+|Failed password) for [^ ]+ from [^ ]+ port [0-9]+ ssh2')),
+n AS (SELECT *, count(*) FILTER (ok) OVER (PARTITION BY g.ip ORDER BY event_ts, arrival_ts, shard_id, {SEQ}
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - ok::INT AS turn FROM e),
+f AS (SELECT g.ip AS ip, turn, count(*) AS failures, count(DISTINCT g.usr) AS users_tried,
+             count(DISTINCT host) AS hosts_tried, min(event_ts) AS first_failure_ts
+      FROM n WHERE NOT ok GROUP BY 1, 2)
+SELECT shard_id, sequence_number, f.ip AS source_ip, host, n.g.usr AS user, event_ts, failures, users_tried, hosts_tried,
+       first_failure_ts
+FROM n JOIN f ON n.ok AND f.ip = n.g.ip AND f.turn = n.turn
+"""
+
+METER_DAILY_CONSUMPTION_SQL = f"""
+WITH retries AS ({PRODUCER_RETRY_DUPLICATES_SQL.replace("purchase_records", "meter_records")}),
+d AS (SELECT DISTINCT * FROM meter_records ANTI JOIN retries USING (shard_id, sequence_number)),
+l AS (SELECT arrival_ts, unnest(regexp_split_to_array(regexp_replace(try(decode(data)), '\\r?\\n$', ''), '\\r?\\n')) AS line FROM d),
+r AS (SELECT CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS day, regexp_extract(line, '^(.+),(.+)$', ['meter', 'kwh']) AS g
+      FROM l WHERE regexp_full_match(line, '[^,\\r\\n]+,[0-9]{{1,9}}(\\.[0-9]{{1,3}})?'))
+SELECT g.meter AS meter, day, count(*) AS readings, CAST(sum(CAST(g.kwh AS DECIMAL(12,3))) AS DECIMAL(28,3)) AS kwh
+FROM r GROUP BY 1, 2
+"""
+
 BY_NAME = {
+    "ssh_logins_after_failures": SSH_LOGINS_AFTER_FAILURES_SQL,
+    "meter_daily_consumption": METER_DAILY_CONSUMPTION_SQL,
     "app_conversion_funnel": APP_CONVERSION_FUNNEL_SQL,
     "items_bought_together": ITEMS_BOUGHT_TOGETHER_SQL,
     "order_version_history": ORDER_VERSION_HISTORY_SQL,
