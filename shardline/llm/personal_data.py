@@ -136,10 +136,16 @@ def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def row_digest() -> Column:
+    """Tells rows apart by id and text, so that rows which share an id, or have none, keep their own spans."""
+    return F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))))
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, known, seeds, others) for rows (doc_id, text): known spans, their patterns, and further candidates with theirs."""
+    """(digest, doc_id, known, seeds, others) for rows (doc_id, text): known spans, their patterns, and further candidates with theirs."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select(
+        row_digest().alias("digest"),
         F.col("doc_id").cast("long"),
         bind(
             F.struct(text.alias("text")),
@@ -158,7 +164,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
             ),
         ).alias("found"),
     )
-    return written(found).select("doc_id", "found.*")
+    return written(found).select("digest", "doc_id", "found.*")
 
 
 def learned_kinds(found: DataFrame) -> DataFrame:
@@ -183,11 +189,11 @@ def learned_kinds(found: DataFrame) -> DataFrame:
 
 
 def learned_spans(found: DataFrame) -> DataFrame:
-    """(doc_id, learned): the spans that the bootstrap adds, as an array of (start, order, end, kind)."""
+    """(digest, learned): the spans that the bootstrap adds to each row, as an array of (start, order, end, kind)."""
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    places = found.select("doc_id", F.explode("others").alias("s")).select("doc_id", "s.start", "s.end", "s.value")
-    spans = places.join(learned_kinds(found), "value").select("doc_id", F.struct("start", order.alias("order"), "end", "kind").alias("span"))
-    return written(spans.groupBy("doc_id").agg(F.collect_set("span").alias("learned")))
+    places = found.select("digest", F.explode("others").alias("s")).select("digest", "s.start", "s.end", "s.value")
+    spans = places.join(learned_kinds(found), "value").select("digest", F.struct("start", order.alias("order"), "end", "kind").alias("span"))
+    return written(spans.groupBy("digest").agg(F.collect_set("span").alias("learned")))
 
 
 def span_list(spans: Column) -> Column:
@@ -200,7 +206,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = find_spans(docs)
     plain = F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s["kind"].alias("kind")))
     all_spans = F.concat("known", F.coalesce("learned", F.array().cast("array<struct<start: int, order: int, end: int, kind: string>>")))
-    rows = found.select("doc_id", plain.alias("known")).join(learned_spans(found), "doc_id", "left")
+    rows = found.select("digest", "doc_id", plain.alias("known")).join(learned_spans(found), "digest", "left")
     return rows.select("doc_id", "known", F.array_sort(all_spans).alias("spans"))
 
 
@@ -218,12 +224,14 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data in ``text`` masked; null texts stay null."""
-    learned = learned_spans(find_spans(docs)).withColumnRenamed("learned", "_learned")
+    learned = learned_spans(find_spans(docs))
     place = lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))
 
-    def mask(text: Column) -> Column:
+    def mask(text: Column, more: Column) -> Column:
         known = F.transform(known_spans(text), place)
-        more = F.coalesce("_learned", F.array().cast("array<struct<start: int, order: int, end: int, kind: string>>"))
-        return bind(F.array_sort(F.concat(known, more)), lambda spans: F.when(F.size(spans) > 0, masked(text, spans)).otherwise(text))
+        return bind(F.array_sort(F.concat(known, F.coalesce(more, F.array().cast(learned.schema["learned"].dataType)))),
+                    lambda spans: F.when(F.size(spans) > 0, masked(text, spans)).otherwise(text))
 
-    return docs.join(learned, "doc_id", "left").withColumn("text", mask(F.col("text"))).drop("_learned")
+    rows = docs.select(row_digest().alias("digest"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.join(learned, "digest", "left")
+    return rows.select(*[mask(F.col("row.text"), F.col("learned")).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -243,6 +243,16 @@ def test_personal_data(spark):
     assert masked[100] == "or Tel.: [PHONE] ok" and masked[3] == "please call Tel.: [PHONE] now" and masked[102] is None
 
 
+def test_masks_stay_with_their_row(spark):
+    """Rows that share an id, or have none, are masked by their own text. The numbers are made up."""
+    known = [(i, f"please call Tel.: +49 30 {1234500 + i} now") for i in range(30)]
+    odd = {(100, "or Tel.: 030-1234567 ok"): "or Tel.: [PHONE] ok", (100, "an entirely different text of some length"): None,
+           (None, "so Tel.: 030-7654321"): "so Tel.: [PHONE]", (None, "nothing to hide in this one"): None, (None, None): None}
+    docs = spark.createDataFrame([*known, *odd, *odd], "doc_id long, text string")
+    got = Counter((r.doc_id, r.text) for r in personal_data.mask_texts(docs).where("doc_id is null or doc_id >= 100").collect())
+    assert got == {(i, masked or text): 2 for (i, text), masked in odd.items()}
+
+
 def test_main_text_on_held_out_pages():
     model, rng, right, total = main_text.trained_model(), random.Random(77), 0, 0
     for _ in range(200):
