@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardline.functions.columns import is_decimal_integer, utc_day, utc_floor
-from shardline.operators.streams_audit import LEASE
+from shardline.operators.streams_audit import LEASE, decimal128, hex128
 from shardline.sources.landed import RECORD_KEY
 
 #: What one shard takes in a second.
@@ -83,3 +83,39 @@ def ingest_completeness_audit(landed: DataFrame, written: DataFrame, quarantined
         F.sum("received").cast("bigint").alias("received"), F.count(F.lit(1)).alias("records"),
         number(F.col("written") > 0, "written"), number(F.col("quarantined") > 0, "quarantined"),
         number(held == 0, "missing"), number(held > 1, "repeated"))
+
+
+#: Leading hexadecimal digits of a hash by which shards are looked up, and by which their traffic is dealt to tasks.
+LOOKUP_DIGITS, PART_DIGITS = 2, 4
+
+
+def shard_split_plan(records: DataFrame, shards: DataFrame) -> DataFrame:
+    """Per open shard, the hash key at which a split divides its traffic most evenly.
+
+    The traffic is every record of the stream whose key hashes into the shard's
+    range, whichever shard took it. Bytes are first added up per hash, so a hot key
+    is one row. Running totals are taken within small ranges of hashes, then over the
+    ranges, so no task sees all of a shard.
+    """
+    shard = ["stream_name", "shard_id"]
+    ranges = shards.where("closed_ts is null").select(*shard, hex128("hash_key_start").alias("_lo"), hex128("hash_key_end").alias("_hi")).distinct()
+    digit = lambda c: F.conv(F.substring(c, 1, LOOKUP_DIGITS), 16, 10).cast("int")
+    covered = ranges.withColumn("_digits", F.explode(F.sequence(digit("_lo"), digit("_hi"))))
+    hashes = records.groupBy("stream_name", F.md5(F.encode("partition_key", "UTF-8")).alias("_hash")).agg(
+        F.sum(F.coalesce("payload_bytes", F.lit(0)) + F.octet_length("partition_key")).alias("_bytes"))
+    traffic = hashes.withColumn("_digits", digit("_hash")).join(covered, ["stream_name", "_digits"]).where("_hash between _lo and _hi")
+    traffic = traffic.select(*shard, "_hash", "_bytes", F.substring("_hash", 1, PART_DIGITS).alias("_part"))
+    whole = Window.partitionBy(*shard)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = traffic.groupBy(*shard, "_part").agg(F.sum("_bytes").alias("_sum"), F.min("_hash").alias("_least")).select(
+        *shard, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"),
+        F.sum("_sum").over(whole).alias("_total"), F.min("_least").over(whole).alias("_least"))
+    within = Window.partitionBy(*shard, "_part").orderBy("_hash").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("_bytes").over(within), F.lit(0))
+    cuts = traffic.withColumn("_within", lower).join(parts, [*shard, "_part"]).withColumn("_lower", F.col("_before") + F.col("_within"))
+    larger = F.greatest(F.col("_lower"), F.col("_total") - F.col("_lower"))
+    best = cuts.groupBy(*shard).agg(F.max("_total").alias("_total"), F.min(F.when(
+        F.col("_hash") > F.col("_least"), F.struct(larger.alias("larger"), F.col("_hash").alias("hash"), F.col("_lower").alias("lower")))).alias("_cut"))
+    return ranges.join(best, shard, "left").select(
+        *shard, F.coalesce("_total", F.lit(0)).cast("bigint").alias("bytes"), decimal128("_cut.hash").alias("split_hash"),
+        F.col("_cut.lower").cast("bigint").alias("lower_bytes"), (F.col("_total") - F.col("_cut.lower")).cast("bigint").alias("upper_bytes"))

@@ -225,7 +225,7 @@ def shard_ancestry_closure(shards: DataFrame) -> DataFrame:
         F.min("depth").cast("int").alias("depth"))
 
 
-def _hex128(decimal_text: Column) -> Column:
+def hex128(decimal_text: Column | str) -> Column:
     """Lower-case 32-digit hex of a decimal integer below 2**128.
 
     Used on the small shard listing only; the record side uses md5's hex.
@@ -239,12 +239,17 @@ def _hex128(decimal_text: Column) -> Column:
     return to_hex(decimal_text)
 
 
+def decimal128(hex_text: Column | str) -> Column:
+    """The decimal integer of a hexadecimal text of any length; for small tables."""
+    return F.udf(lambda s: None if s is None else str(int(s, 16)), T.StringType())(hex_text)
+
+
 def shard_routing_audit(records: DataFrame, shards: DataFrame) -> DataFrame:
     """Records per stream and shard, and how many sit on a shard whose hash
     range or lifetime does not cover them (or that is not listed)."""
     ranges = shards.select(
-        "stream_name", "shard_id", _hex128(F.col("hash_key_start")).alias("_lo"),
-        _hex128(F.col("hash_key_end")).alias("_hi"), "opened_ts", "closed_ts",
+        "stream_name", "shard_id", hex128("hash_key_start").alias("_lo"),
+        hex128("hash_key_end").alias("_hi"), "opened_ts", "closed_ts",
         F.lit(True).alias("_listed"))
     h = F.md5(F.encode("partition_key", "UTF-8"))
     joined = records.join(bounded_broadcast(ranges), ["stream_name", "shard_id"], "left")

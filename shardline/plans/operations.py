@@ -123,3 +123,8 @@ def meter_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     once = records.join(audit.producer_retry_duplicates(records).select(*KEY), KEY, "left_anti")
     readings = write_with_quarantine(spark, meters.meter_readings(once), "meter-readings", reason=F.col("_reason"))
     return meters.daily_consumption(readings.withColumn("day", utc_day("arrival_ts")))
+
+
+def shard_split_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where to split each open shard so that both halves take about the same traffic."""
+    return stream_health.shard_split_plan(_measured_streams(spark, folder), spark.read.parquet(table_path(folder, "stream_shards")))

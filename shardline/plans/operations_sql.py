@@ -96,7 +96,26 @@ SELECT g.meter AS meter, day, count(*) AS readings, CAST(sum(CAST(g.kwh AS DECIM
 FROM r GROUP BY 1, 2
 """
 
+SHARD_SPLIT_PLAN_SQL = f"""
+WITH d AS ({_all_streams(True)}),
+h AS (SELECT stream_name, CAST('0x' || md5(partition_key) AS UHUGEINT) AS hash,
+             sum(coalesce(octet_length(data), 0) + strlen(partition_key)) AS bytes FROM d GROUP BY 1, 2),
+s AS (SELECT DISTINCT stream_name, shard_id, hash_key_start, hash_key_end FROM stream_shards WHERE closed_ts IS NULL),
+t AS (SELECT s.stream_name, s.shard_id, h.hash, h.bytes FROM s JOIN h ON h.stream_name = s.stream_name
+      AND h.hash BETWEEN CAST(hash_key_start AS UHUGEINT) AND CAST(hash_key_end AS UHUGEINT)),
+c AS (SELECT *, sum(bytes) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lower,
+             sum(bytes) OVER (PARTITION BY stream_name, shard_id) AS total
+      FROM t WINDOW o AS (PARTITION BY stream_name, shard_id ORDER BY hash)),
+b AS (SELECT * FROM c WHERE lower IS NOT NULL
+      QUALIFY 1 = row_number() OVER (PARTITION BY stream_name, shard_id ORDER BY greatest(lower, total - lower), hash))
+SELECT s.stream_name, s.shard_id,
+       coalesce((SELECT sum(bytes) FROM t WHERE t.stream_name = s.stream_name AND t.shard_id = s.shard_id), 0)::BIGINT AS bytes,
+       b.hash::VARCHAR AS split_hash, b.lower::BIGINT AS lower_bytes, (b.total - b.lower)::BIGINT AS upper_bytes
+FROM s LEFT JOIN b USING (stream_name, shard_id)
+"""
+
 BY_NAME = {
+    "shard_split_plan": SHARD_SPLIT_PLAN_SQL,
     "ssh_logins_after_failures": SSH_LOGINS_AFTER_FAILURES_SQL,
     "meter_daily_consumption": METER_DAILY_CONSUMPTION_SQL,
     "app_conversion_funnel": APP_CONVERSION_FUNNEL_SQL,
