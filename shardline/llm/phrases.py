@@ -2,8 +2,8 @@
 
 A stripe belongs to a prefix of up to three words and counts every word that
 follows it: ``stripes`` holds an entry (lang, prefix, next, n) for each. Tasks
-count in such stripes and send one row per prefix; Spark adds equal entries up,
-element by element, so a prefix as common as "the" never lies in one task. The
+count in such stripes and send whole stripes, many to a row; Spark merges them element by
+element. Long stripes are sent in parts, so a prefix as common as "the" never lies in one task. The
 stripes give all that scoring needs: how often a phrase occurs, how often its
 parts do, and its most frequent longer phrase.
 
@@ -25,6 +25,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,10 @@ SLICE_BYTES = 1 << 21
 #: Different words, and different phrases, that a task holds before it hands its stripes on. Word numbers take 21 bits.
 HELD_WORDS, HELD_PHRASES = 400_000, 1_000_000
 WORD_BITS = 21
+#: Stripes as tasks send them: many to a row, their entries joined by line ends. A checksum deals them to PACKS rows,
+#: so that equal ones meet; the stripe of a prefix is cut into parts, as that of a very common one would be long.
+PACKED = pa.schema([("pack", pa.int32()), ("lang", pa.string()), ("prefix", pa.string()), ("next", pa.string()), ("n", pa.list_(pa.int64()))])
+PACKS, STRIPE_PARTS = 4096, 16
 #: Bits for each frequent phrase in the table sent to the tasks, and the most bits it has (16 MB).
 BITS_EACH, MOST_BITS = 16, 1 << 27
 #: Largest number that names part of a language's phrases while the best are looked for.
@@ -136,15 +141,22 @@ class Stripes:
         return len(self.vocabulary.words) > HELD_WORDS or self.held.shape[1] > HELD_PHRASES
 
     def rows(self) -> pa.RecordBatch:
-        """One row for each prefix, with the words after it and their counts."""
+        """The stripes as PACKED rows."""
         prefix, after, n = self.held
+        codes = np.array(self.vocabulary.codes, np.uint64)
+        own = [prefix >> WORD_BITS * i & (1 << WORD_BITS) - 1 for i in range(self.length - 2, -1, -1)]
+        part = codes[after] % np.uint64(STRIPE_PARTS) if own else codes[after]
+        pack = (phrase_code([*(codes[w] for w in own), part], self.vocabulary.start) % np.uint64(PACKS)).astype(np.int32)
+        order = np.argsort(pack, kind="stable")
+        pack = pack[order]
+        first = np.flatnonzero(np.r_[True, pack[1:] != pack[:-1]][: len(pack)])
+        bounds = pa.array(np.r_[first, len(pack)], pa.int32())
         words = pa.array(self.vocabulary.words, pa.binary()).cast(pa.string())
-        first = np.flatnonzero(np.r_[True, prefix[1:] != prefix[:-1]][: len(prefix)])
-        names = [b" ".join(self.vocabulary.words[p >> WORD_BITS * i & (1 << WORD_BITS) - 1] for i in range(self.length - 2, -1, -1)) for p in prefix[first].tolist()]
-        bounds = pa.array(np.r_[first, len(prefix)], pa.int32())
-        columns = [pa.array([self.lang] * len(first), pa.string()), pa.array(names, pa.binary()).cast(pa.string()),
-                   pa.ListArray.from_arrays(bounds, words.take(pa.array(after))), pa.ListArray.from_arrays(bounds, pa.array(n))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "next", "n"])
+        joined = lambda values: pc.binary_join(pa.ListArray.from_arrays(bounds, values), "\n")
+        names = pc.binary_join_element_wise(*(words.take(pa.array(w[order])) for w in own), " ") if own else pa.array([""] * len(pack), pa.string())
+        columns = [pa.array(pack[first]), pa.array([self.lang] * len(first), pa.string()), joined(names),
+                   joined(words.take(pa.array(after[order]))), pa.ListArray.from_arrays(bounds, pa.array(n[order]))]
+        return pa.RecordBatch.from_arrays(columns, schema=PACKED)
 
 
 def added_up(held: np.ndarray) -> np.ndarray:
@@ -174,13 +186,14 @@ def stripes(docs: DataFrame, length: int, frequent: list[np.ndarray]) -> DataFra
         for lang, counter in own.items():
             yield counter.rows()
             if counter.total:
-                yield pa.RecordBatch.from_pylist([{"lang": lang, "prefix": "", "next": [None], "n": [counter.total]}], schema)
+                yield pa.RecordBatch.from_pylist([{"pack": 0, "lang": lang, "prefix": "", "next": "", "n": [counter.total]}], PACKED)
         own.clear()
 
-    schema = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("next", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
-    parts = docs.mapInArrow(counted, "lang string, prefix string, next array<string>, n array<long>")
-    entries = parts.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
-    return entries.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
+    packs = docs.mapInArrow(counted, "pack int, lang string, prefix string, next string, n array<long>").repartition("pack")
+    each = lambda name: F.split(name, "\n", -1).alias(name)
+    entries = packs.select("pack", "lang", F.inline(F.arrays_zip(each("prefix"), each("next"), "n")))
+    merged = entries.groupBy("pack", "lang", "prefix", "next").agg(F.sum("n").alias("n"))
+    return merged.select("lang", "prefix", F.nullif("next", F.lit("")).alias("next"), "n")
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
