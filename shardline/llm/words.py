@@ -78,6 +78,18 @@ class Words:
         _, down = Powers.upto(len(self.sums))
         return mix((self.sums[ends] - self.sums[starts]) * down[starts])
 
+    def placed_hashes(self) -> np.ndarray:
+        """Another hash of each word, of a random value for each byte at each place.
+
+        It shares no pattern with ``hashes``: words made to be equal in one differ in the other.
+        """
+        sizes = self.ends - self.starts
+        ends = np.cumsum(sizes)
+        place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
+        values = mix((place.astype(np.uint64) << np.uint64(8) | self.data[~SPACE[self.data]]) + np.uint64(BASE))
+        sums = np.r_[np.uint64(0), np.cumsum(values)]
+        return mix(sums[ends] - sums[ends - sizes])
+
     def inside(self, chosen: np.ndarray) -> np.ndarray:
         """Whether each byte belongs to a chosen word."""
         steps = np.zeros(len(self.data) + 1, np.int8)

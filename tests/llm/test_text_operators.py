@@ -93,10 +93,61 @@ def test_repeated_passages(docs):
 def test_passages_of_a_single_short_text():
     for n in range(61):
         text = " ".join(f"w{k}" for k in range(n))
-        count, (_, windows, _, _) = repeated_passages.paths(Words(pa.array([text])))
+        count, (_, windows, *_) = repeated_passages.paths(Words(pa.array([text])))
         assert len(count) == 1 and count[0] == len(windows) and windows.sum() == max(n - 49, 0)
 
 
+def removed_words(rows):
+    """Words left of each row (id, text), by comparing every window with those of smaller ids."""
+    windows = lambda words: [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+    split = [(i, WORD.findall(text)) for i, text in rows]
+    first = {}
+    for i, words in split:
+        for window in windows(words):
+            first[window] = min(first.get(window, i), i)
+    gone = lambda i, words: {k + j for k, window in enumerate(windows(words)) if first[window] < i for j in range(50)}
+    return Counter((i, len(words), " ".join(w for k, w in enumerate(words) if k not in gone(i, words))) for i, words in split)
+
+
+def test_passages_under_repeated_ids_and_in_loops(spark):
+    """Random texts of few words, in runs and loops, cut from each other, with ids that several texts share."""
+    rng = random.Random(11)
+    loop = lambda n, size: (rng.choices("abcdefghijkl", k=size) * n)[:n]
+    pool = [loop(400, size) for size in (1, 2, 7, 60, 399, 399, 399)]
+    rows = []
+    for _ in range(90):
+        parts = [rng.choice(pool) for _ in range(rng.randint(1, 3))]
+        cuts = [rng.randint(0, 200) for _ in parts]
+        rows.append((rng.randint(0, 40), " ".join(w for part, cut in zip(parts, cuts) for w in part[cut : cut + rng.choice([30, 60, 150])])))
+    rows += rows[:5]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    want = removed_words(rows)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert Counter((r.doc_id, r.n_words, r.kept_sha256) for r in found) == Counter({(i, n, digest(t)): c for (i, n, t), c in want.items()})
+    assert sum(r.n_removed > 0 for r in found) > 40 and sum(r.n_removed == 0 for r in found) > 5
+
+
+def test_words_with_equal_hashes_stay_apart(spark):
+    """Two words whose letters follow a pattern that sums of powers modulo 2**64 cannot tell apart."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    words = Words(pa.array([one, other]))
+    assert words.hashes[0] == words.hashes[1] and len(set(words.placed_hashes().tolist())) == 2
+    rest = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*rest[:30], word, *rest[30:]])) for i, word in enumerate([one, other, one])]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 0, 2: 61}
+
+
+def test_long_passages_are_one_span(spark):
+    """A passage of 5000 words that three texts share is compared as a whole, not path by path."""
+    passage = " ".join(f"p{i}" for i in range(5000))
+    rows = [(i, " ".join(f"{i}x{k}" for k in range(60)) + f" {passage}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("mark", F.xxhash64("text"))
+    spans = repeated_passages.repeated_windows(docs, repeated_passages.describe(docs)).where("digest is not null").collect()
+    assert max(s.windows for s in spans) > 4800 and len(spans) < 10
+
+
 def test_passages_of_a_table_with_one_short_text(spark):
     row = repeated_passages.without_repeats(spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")).first()
     assert (row.n_words, row.n_removed, row.kept_sha256) == (10, 0, hashlib.sha256(b"a b c d e f g h i j").hexdigest())
