@@ -5,9 +5,10 @@ schema.  Configurations are first checked as data (``validate_source_configs``
 and ``validate_run_settings``); the valid ones become ingest definitions.
 Configurations with the same stream, start, format and schema describe the
 same ingest, so each distinct definition runs once, as a streaming query with
-its own checkpoint (all of them side by side in the session), and every
-configuration points at its definition's table.  The configuration table is small and does not grow with the
-streams; only this list of definitions is read on the driver.
+its own checkpoint (a few of them side by side in the session), and every
+configuration points at its definition's table.  The configuration table is
+small and does not grow with the streams; only this list of definitions is read
+on the driver.
 
 The result has one row per configuration: what was run (or why not), the
 table and its row counts.
@@ -16,11 +17,13 @@ table and its row counts.
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shardline.operators.configs import validate_run_settings, validate_source_configs
 from shardline.operators.decode import parse_payload
@@ -32,6 +35,9 @@ from shardline.streaming.ingest import (
     INGEST_KEEP, IngestSpec, IngestTables, read_table, start_ingest,
 )
 
+#: Streaming queries that share the session at one time; the others wait for their turn.
+AT_ONCE = 8
+
 SUMMARY = T.StructType([
     T.StructField("config_id", T.LongType()),
     T.StructField("stream_name", T.StringType()),
@@ -60,53 +66,79 @@ def _definition_key(stream: str, start: str, fmt: str, schema: str) -> str:
     return hashlib.sha1("\x1f".join([stream, start, fmt, schema]).encode()).hexdigest()[:16]
 
 
-def config_driven_ingest(spark: SparkSession, folder: str, configs: DataFrame) -> DataFrame:
-    root = new_run_dir(spark, "config-ingest")
-    definitions = ingest_definitions(configs)
-    rows = definitions.collect()
+def _distinct_ingests(definitions: DataFrame, root: str) -> list[tuple[list, IngestTables]]:
+    """The configurations of each distinct definition, with the tables they share."""
     groups: dict[str, list] = {}
-    for r in rows:
+    for r in definitions.collect():
         groups.setdefault(_definition_key(r.stream_name, r.start_position, r.format, r.schema),
                           []).append(r)
-    # Start every definition's streaming query, then wait for all of them:
-    # the queries share the session and run side by side.
-    started = []
-    for key, members in sorted(groups.items()):
-        first = members[0]
-        tables = IngestTables(f"{root}/{key}")
+    return [(members, IngestTables(f"{root}/{key}")) for key, members in sorted(groups.items())]
+
+
+def _start(spark: SparkSession, folder: str, config, tables: IngestTables,
+           interval_ms: int | None = None) -> StreamingQuery:
+    """Start one configured ingest; a format and schema that do not fit are refused before any row is read."""
+    schema = normalize_schema(config.schema)
+    # A configuration does not say its named pattern; the stream has one.
+    options = {"pattern": APP_EVENT_PATTERN} if config.format == "grok" else {}
+
+    def decoder(df, keep):
+        return parse_payload(df, config.format, schema, keep=keep, **options)
+    decoder(spark.createDataFrame([], ENVELOPE).withColumn(INGEST_KEEP[-1], F.current_date()),
+            INGEST_KEEP)
+    source = stream_scan(spark, table_path(folder, STREAMS[config.stream_name].table),
+                         start=config.start_position, checkpoint=f"{tables.root}/start")
+    return start_ingest(source, IngestSpec(decoder=decoder, stream_name=config.stream_name),
+                        tables, interval_ms=interval_ms)
+
+
+def follow_configs(spark: SparkSession, folder: str, configs: DataFrame,
+                   root: str) -> dict[int, StreamingQuery]:
+    """Keep the configured ingests running, each saving its progress at its stored interval.
+
+    Returns the query of each configuration that can run.  Configurations that
+    share an ingest get the shortest of their intervals.  ``root`` holds the
+    tables and checkpoints; the same folder carries on where an earlier run stopped.
+    """
+    running = {}
+    for members, tables in _distinct_ingests(ingest_definitions(configs), root):
+        try:
+            query = _start(spark, folder, members[0], tables, min(r.interval_ms for r in members))
+        except SchemaError:
+            continue
+        running |= {r.config_id: query for r in members}
+    return running
+
+
+def config_driven_ingest(spark: SparkSession, folder: str, configs: DataFrame,
+                         at_once: int = AT_ONCE) -> DataFrame:
+    """Ingest what has landed, as each configuration says, with at most ``at_once`` queries at a time."""
+    definitions = ingest_definitions(configs)
+    summary, running = [], deque()
+
+    def finish(members, tables, query):
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as exc:  # one failed ingest leaves the others running
+            report(members, f"failed: {exc}")
+        else:
+            counts = [read_table(spark, path, T.StructType([])).count()
+                      for path in (tables.table, tables.quarantine)]
+            report(members, "ingested", tables.table, *counts)
+
+    def report(members, status, table=None, written=None, quarantined=None):
+        summary.extend((r.config_id, r.stream_name, r.format, r.start_position, status,
+                        table, written, quarantined) for r in members)
+
+    for members, tables in _distinct_ingests(definitions, new_run_dir(spark, "config-ingest")):
+        if len(running) >= at_once:
+            finish(*running.popleft())
         try:
-            schema = normalize_schema(first.schema)
-
-            # A configuration does not say its named pattern; the stream has one.
-            options = {"pattern": APP_EVENT_PATTERN} if first.format == "grok" else {}
-
-            def decoder(df, keep, fmt=first.format, schema=schema, options=options):
-                return parse_payload(df, fmt, schema, keep=keep, **options)
-            # Refuse a format and schema that do not fit before any row is read.
-            decoder(spark.createDataFrame([], ENVELOPE).withColumn(INGEST_KEEP[-1], F.current_date()),
-                    INGEST_KEEP)
-            source = stream_scan(spark, table_path(folder, STREAMS[first.stream_name].table),
-                                 start=first.start_position, checkpoint=f"{tables.root}/start")
-            query = start_ingest(source, IngestSpec(decoder=decoder, stream_name=first.stream_name),
-                                 tables)
-            started.append((members, tables, query, None))
+            running.append((members, tables, _start(spark, folder, members[0], tables)))
         except SchemaError as exc:
-            started.append((members, tables, None, f"refused: {exc}"))
-    summary = []
-    for members, tables, query, status in started:
-        written = quarantined = None
-        if query is not None:
-            try:
-                query.awaitTermination()
-            except StreamingQueryException as exc:  # one failed ingest leaves the others running
-                status = f"failed: {exc}"
-            else:
-                status = "ingested"
-                written = read_table(spark, tables.table, T.StructType([])).count()
-                quarantined = read_table(spark, tables.quarantine, T.StructType([])).count()
-        for r in members:
-            summary.append((r.config_id, r.stream_name, r.format, r.start_position, status,
-                            tables.table if status == "ingested" else None, written, quarantined))
+            report(members, f"refused: {exc}")
+    for ingest in running:
+        finish(*ingest)
     ran = spark.createDataFrame(summary, SUMMARY)
     skipped = (configs.join(definitions.select("config_id"), "config_id", "left_anti")
                .select("config_id", "stream_name", "format",
