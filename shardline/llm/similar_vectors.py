@@ -1,14 +1,14 @@
-"""Exact similarity join of vectors: every pair at or above a cosine, found by partitioning around pivots.
+"""Exact similarity join of vectors: every pair at or above a cosine, found block by block.
 
-On the unit sphere a cosine is a distance. Each vector belongs to the cell of
-its nearest pivot. A partner within the radius can lie in another cell only if
-the vector is within the radius of the border between the two pivots; such
-vectors are copied to the lower-numbered of the two cells, so each pair meets
-exactly once and cells need nothing from each other. Large cells are cut
-into blocks. Equal vectors are compared as one and counted by their number.
+Vectors near the same pivot are stored together in blocks, each with its centre
+and its radius as angles on the unit sphere. By the triangle inequality, two blocks can
+only hold a close pair if their centres are no further apart than both radii
+and the angle sought. Such blocks are compared as matrices. Every vector is
+stored once: tasks read the blocks they compare, and none are copied for it.
+Equal vectors are compared as one and counted by their number.
 
-Where vectors are spread evenly over many dimensions, every border is near and
-the join has to compare nearly all pairs; it stays exact, in blocks of bounded size.
+Where vectors are spread evenly over many dimensions, every block is near every
+other and the join compares all pairs; it stays exact, in blocks of bounded size.
 
 Defined results: vectors that are null, empty, zero or hold null or non-finite
 components link with nothing; vectors of different lengths never link.
@@ -21,25 +21,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shardline.llm.graphs import comparison_tasks, components
+from shardline.llm.graphs import components
 from shardline.llm.tables import written
 
 #: Vectors per pivot, and the most pivots, which every task holds.
 CELL_VECTORS, MOST_PIVOTS = 8192, 2048
-#: Vectors compared in one task, and rows of the similarity matrix held at once.
-TASK_VECTORS, MATRIX_ROWS = 8192, 512
+#: The most vectors and bytes of a block, and rows of the similarity matrix held at once.
+BLOCK_VECTORS, BLOCK_BYTES, MATRIX_ROWS = 4096, 4 << 20, 256
 #: More than single precision can be off by.
 SINGLE_MARGIN = 1e-4
 
+BLOCK = "ids array<long>, n array<long>, same array<binary>, vectors binary, centre array<double>, radius double, block binary"
+
+
+def component_type(vectors: DataFrame) -> str:
+    """How components are stored: in single precision if they come so, else in double."""
+    return "<f4" if isinstance(vectors.schema["embedding"].dataType.elementType, T.FloatType) else "<f8"
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, same, vector) of rows (vec_id, embedding): the components as bytes, and a digest that equal vectors share.
 
     Both are null for vectors that cannot link.
     """
+    stored = component_type(vectors)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,7 +56,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             for item in batch.column("embedding"):
                 values = np.array(item.as_py() or [0], np.float64) + 0.0
                 usable = np.isfinite(values).all() and values.any()
-                held.append(values.tobytes() if usable else None)
+                held.append(values.astype(stored).tobytes() if usable else None)
             digests = [v and hashlib.blake2b(v, digest_size=16).digest() for v in held]
             columns = [batch.column("vec_id"), pa.array(digests, pa.binary()), pa.array(held, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["vec_id", "same", "vector"])
@@ -55,105 +64,162 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(rows, "vec_id long, same binary, vector binary")
 
 
-def unit_rows(vectors: list[bytes] | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows of length one."""
-    held = [v.as_buffer() if isinstance(v, pa.Scalar) else v for v in vectors]
-    rows = np.stack([np.frombuffer(v, np.float64) for v in held])
-    rows = rows / np.abs(rows).max(1, keepdims=True)
+def unit_rows(vectors: list[bytes], stored: str) -> np.ndarray:
+    """Vectors of one length as rows of length one, in double precision."""
+    rows = np.frombuffer(b"".join(vectors), stored).reshape(len(vectors), -1).astype(np.float64)
+    rows /= np.abs(rows).max(1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pick_pivots(classes: DataFrame) -> dict[int, np.ndarray]:
-    """Pivots per vector length in bytes, picked by a hash of the vectors."""
-    amount = min(MOST_PIVOTS, classes.count() // CELL_VECTORS + 1)
-    picked = classes.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(amount).collect()
+def unit_rows_of(block: dict, stored: str) -> np.ndarray:
+    """The vectors of a block as rows of length one."""
+    size = len(block["vectors"]) // len(block["ids"])
+    return unit_rows([block["vectors"][at : at + size] for at in range(0, len(block["vectors"]), size)], stored)
+
+
+def pick_pivots(known: DataFrame, stored: str) -> dict[int, np.ndarray]:
+    """Pivots per vector length in bytes: about one in CELL_VECTORS distinct vectors, picked by a hash."""
+    some = known.where(F.pmod(F.xxhash64("same"), F.lit(CELL_VECTORS)) == 0).dropDuplicates(["same"])
+    picked = some.select("same", "vector").orderBy("same").limit(MOST_PIVOTS).collect()
     pivots: dict[int, list[bytes]] = {}
     for row in picked:
         pivots.setdefault(len(row.vector), []).append(bytes(row.vector))
-    return {length: unit_rows(own) for length, own in pivots.items()}
+    return {length: unit_rows(own, stored) for length, own in pivots.items()}
 
 
-def cells(classes: DataFrame, pivots: dict[int, np.ndarray], least: float) -> DataFrame:
-    """Each vector in its own cell (home), and copied to lower cells whose border is within the radius."""
-    radius = float(np.sqrt(2 - 2 * least)) + 1e-9
+def with_cells(classes: DataFrame, pivots: dict[int, np.ndarray], stored: str) -> DataFrame:
+    """Add ``size``, the bytes of each vector, and ``cell``, its nearest pivot of that size."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                length = np.array([len(v.as_buffer()) for v in part.column("vector")], np.int64)
-                for size in np.unique(length):
-                    own = part.take(pa.array(np.flatnonzero(length == size)))
-                    centres = pivots.get(int(size))
-                    index, cell, home = np.arange(len(own)), np.zeros(len(own), np.int64), np.ones(len(own), bool)
-                    if centres is not None:
-                        towards = unit_rows(own.column("vector")) @ centres.T
-                        nearest = towards.argmax(1)
-                        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[nearest]
-                        beyond = towards[index, nearest][:, None] - towards
-                        copied = (beyond <= radius * apart + 1e-9) & (np.arange(len(centres)) < nearest[:, None])
-                        source, target = np.nonzero(copied)
-                        index, cell = np.r_[index, source], np.r_[nearest, target]
-                        home = np.arange(len(index)) < len(own)
-                    out = own.take(pa.array(index))
-                    columns = [out.column(c) for c in ("first", "n", "vector")] + [pa.array(cell * 1_000_000 + size), pa.array(home)]
-                    yield pa.RecordBatch.from_arrays(columns, ["first", "n", "vector", "cell", "home"])
-
-    return classes.select("first", "n", "vector").mapInArrow(rows, "first long, n long, vector binary, cell long, home boolean")
-
-
-def close_pairs(unit: np.ndarray, allowed, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs (i, j), i < j, with a dot product of at least ``least``: sought in single precision, decided in double."""
-    single = unit.astype(np.float32)
-    for at in range(0, len(unit), MATRIX_ROWS):
-        i, j = np.nonzero(single[at : at + MATRIX_ROWS] @ single[at:].T >= least - SINGLE_MARGIN)
-        keep = (j > i) & allowed(i + at, j + at)
-        i, j = i[keep] + at, j[keep] + at
-        exact = np.concatenate([np.einsum("ij,ij->i", unit[i[k : k + 50_000]], unit[j[k : k + 50_000]]) for k in range(0, len(i), 50_000)] or [np.zeros(0)])
+            vectors = batch.column("vector").to_pylist()
+            size = np.fromiter(map(len, vectors), np.int64, len(vectors))
+            cell = np.zeros(len(vectors), np.int64)
+            for length in np.unique(size).tolist():
+                own = np.flatnonzero(size == length)
+                for at in range(0, len(own) if length in pivots else 0, 1000):
+                    part = own[at : at + 1000]
+                    cell[part] = (unit_rows([vectors[i] for i in part], stored) @ pivots[length].T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), pa.array(cell)], [*batch.schema.names, "size", "cell"])
+
+    return classes.mapInArrow(rows, "same binary, first long, n long, vector binary, size long, cell long")
+
+
+def blocks(dealt: DataFrame, stored: str) -> DataFrame:
+    """The vectors of each cell in blocks of bounded size, see BLOCK."""
+
+    def block(rows: list[dict]) -> dict:
+        unit = unit_rows([r["vector"] for r in rows], stored)
+        centre = unit.sum(0)
+        centre = centre / np.linalg.norm(centre) if np.linalg.norm(centre) > 1e-9 else unit[0]
+        return {
+            "ids": [r["first"] for r in rows], "n": [r["n"] for r in rows], "same": [r["same"] for r in rows],
+            "vectors": b"".join(r["vector"] for r in rows), "centre": centre.tolist(),
+            "radius": float(np.arccos(np.clip(unit @ centre, -1, 1)).max()), "block": rows[0]["same"],
+        }
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("ids", pa.list_(pa.int64())), ("n", pa.list_(pa.int64())), ("same", pa.list_(pa.binary())),
+                            ("vectors", pa.binary()), ("centre", pa.list_(pa.float64())), ("radius", pa.float64()), ("block", pa.binary())])
+        held: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if held and ((row["size"], row["cell"]) != (held[0]["size"], held[0]["cell"]) or len(held) >= min(BLOCK_VECTORS, BLOCK_BYTES // row["size"])):
+                    yield pa.RecordBatch.from_pylist([block(held)], schema)
+                    held = []
+                held.append(row)
+        if held:
+            yield pa.RecordBatch.from_pylist([block(held)], schema)
+
+    place = ["size", "cell", "first"]
+    return dealt.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(packed, BLOCK)
+
+
+def may_link(least: float) -> Column:
+    """Whether blocks ``a`` and ``b`` may hold a close pair, true for one order of the two only.
+
+    Centres of different lengths have no angle, so their blocks never meet.
+    """
+    lower = F.col("a.block") < F.col("b.block")
+    even = F.xxhash64("a.block").bitwiseXOR(F.xxhash64("b.block")).bitwiseAND(F.lit(1)) == 0
+    cosine = F.aggregate(F.zip_with("a.centre", "b.centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+    near = cosine.isNotNull() & (angle <= F.col("a.radius") + F.col("b.radius") + float(np.arccos(least)) + 1e-6)
+    return (F.col("a.block") == F.col("b.block")) | ((lower == even) & near)
+
+
+def close_pairs(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs (i, j) of rows of ``a`` and ``b`` with a dot product of at least ``least``: sought in single precision, decided in double.
+
+    With ``a`` and ``b`` the same array, only those with i < j.
+    """
+    left, right = a.astype(np.float32), b.astype(np.float32).T
+    for at in range(0, len(a), MATRIX_ROWS):
+        skip = at if a is b else 0
+        dots = left[at : at + MATRIX_ROWS] @ right[:, skip:]
+        i, j = np.divmod(np.flatnonzero(dots >= np.float32(least - SINGLE_MARGIN)), dots.shape[1])
+        i, j = i + at, j + skip
+        if a is b:
+            i, j = i[i < j], j[i < j]
+        exact = np.concatenate([np.einsum("ij,ij->i", a[i[k : k + 50_000]], b[j[k : k + 50_000]]) for k in range(0, len(i), 50_000)] or [np.zeros(0)])
         yield i[exact >= least], j[exact >= least]
 
 
-def compare(table: pa.Table, least: float) -> pa.Table:
-    """Rows (node, n, other) for one task: linked vectors counted per node, and links that join the same nodes as all."""
-    table = table.combine_chunks().sort_by("cell")
-    cell = table["cell"].to_numpy()
-    cuts = np.r_[0, np.flatnonzero(np.diff(cell)) + 1, len(cell)]
+def compare(a: dict, b: dict, stored: str, least: float) -> pa.RecordBatch:
+    """Rows (node, n, other) for two blocks or one with itself: linked vectors counted per node, and links that join the same nodes as all."""
+    alone = a["block"] == b["block"]
+    left = unit_rows_of(a, stored)
+    right = left if alone else unit_rows_of(b, stored)
+    shift = 0 if alone else len(left)
+    ids, n = (np.array(a[c] if alone else a[c] + b[c], np.int64) for c in ("ids", "n"))
     nodes, counts, others = [], [], []
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        part = table.slice(a, b - a)
-        ids, n = part["first"].to_numpy(), part["n"].to_numpy()
-        home, side = part["home"].to_numpy(zero_copy_only=False), part["side"].to_numpy()
-        paired = part["paired"][0].as_py()
-        allowed = lambda i, j: (home[i] | home[j]) & ((side[i] != side[j]) | (not paired))
-        total, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for i, j in close_pairs(unit_rows(part["vector"]), allowed, least):
-            np.add.at(total, i, n[j])
-            np.add.at(total, j, n[i])
-            while len(apart := np.flatnonzero(group[i] != group[j])):
-                x = i[apart[0]]
-                new, at = np.unique(group[j[apart[i[apart] == x]]], return_index=True)
-                others += ids[j[apart[i[apart] == x]][at]].tolist()
-                nodes += [ids[x]] * len(new)
-                counts += [0] * len(new)
-                group[np.isin(group, new)] = group[x]
-        linked = np.flatnonzero(total)
-        nodes += ids[linked].tolist()
-        counts += total[linked].tolist()
-        others += [None] * len(linked)
-    return pa.table({"node": pa.array(nodes, pa.int64()), "n": pa.array(counts, pa.int64()), "other": pa.array(others, pa.int64())})
+    total, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for i, j in close_pairs(left, right, least):
+        j = j + shift
+        np.add.at(total, i, n[j])
+        np.add.at(total, j, n[i])
+        while len(apart := np.flatnonzero(group[i] != group[j])):
+            x = i[apart[0]]
+            new, at = np.unique(group[j[apart[i[apart] == x]]], return_index=True)
+            others += ids[j[apart[i[apart] == x]][at]].tolist()
+            nodes += [ids[x]] * len(new)
+            counts += [0] * len(new)
+            group[np.isin(group, new)] = group[x]
+    linked = np.flatnonzero(total)
+    nodes += ids[linked].tolist()
+    counts += total[linked].tolist()
+    others += [None] * len(linked)
+    return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), pa.array(others, pa.int64())], ["node", "n", "other"])
+
+
+def compared(stored_blocks: DataFrame, stored: str, least: float) -> DataFrame:
+    """What ``compare`` finds in all blocks that may hold close pairs."""
+    columns = ["ids", "n", "vectors", "block"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                pair = batch.slice(at, 1).to_pylist()[0]
+                yield compare(pair["a"], pair["b"], stored, least)
+
+    pairs = stored_blocks.alias("a").join(stored_blocks.alias("b"), may_link(least))
+    sides = [F.struct(*(F.col(f"{side}.{c}") for c in columns)).alias(side) for side in "ab"]
+    return pairs.select(*sides).mapInArrow(rows, "node long, n long, other long")
 
 
 def linked_vectors(vectors: DataFrame, least: float) -> DataFrame:
     """(vec_id, n_links, component_id) for rows (vec_id, embedding), linking at a cosine of ``least`` or more."""
-    usable = written(usable_vectors(vectors))
+    stored = component_type(vectors)
+    usable = usable_vectors(vectors)
     known = usable.filter("vector is not null")
-    classes = written(known.groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"), F.min("vector").alias("vector")))
-    dealt = cells(classes, pick_pivots(classes), least).withColumn("weight", F.lit(1))
-    tasks = comparison_tasks(written(dealt), "cell", "first", "weight", TASK_VECTORS)
-    found = written(tasks.groupBy("task").applyInArrow(lambda t: compare(t, least), "node long, n long, other long"))
+    pivots = pick_pivots(known, stored)
+    classes = known.groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"), F.min("vector").alias("vector"))
+    placed = written(blocks(with_cells(classes, pivots, stored), stored))
+    found = written(compared(placed, stored, least))
     groups = components(found.filter("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("node").agg(F.sum("n").alias("links"))
-    whole = classes.drop("vector").join(links.withColumnRenamed("node", "first"), "first", "left")
+    whole = placed.select(F.inline(F.arrays_zip(F.col("ids").alias("first"), "n", "same")))
+    whole = whole.join(links.withColumnRenamed("node", "first"), "first", "left")
     whole = written(whole.join(groups.withColumnRenamed("node", "first"), "first", "left"))
     return usable.select("vec_id", "same").join(whole, "same", "left").select(
         "vec_id",

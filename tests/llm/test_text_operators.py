@@ -206,6 +206,25 @@ def test_similar_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (counts[i], want[i]) for i in range(205)}
 
 
+def test_vectors_are_stored_once_and_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "CELL_VECTORS", 20)
+    monkeypatch.setattr(similar_vectors, "BLOCK_VECTORS", 16)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(9, 6))
+    vectors = (centres[np.arange(300) % 9] + rng.normal(size=(300, 6)) / 3).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    classes = similar_vectors.usable_vectors(df).select("same", F.col("vec_id").alias("first"), F.lit(1).cast("long").alias("n"), "vector")
+    pivots = similar_vectors.pick_pivots(similar_vectors.usable_vectors(df), "<f4")
+    stored = similar_vectors.blocks(similar_vectors.with_cells(classes, pivots, "<f4"), "<f4").collect()
+    assert len(pivots[24]) > 1 and max(len(r.ids) for r in stored) <= 16
+    assert sorted(i for r in stored for i in r.ids) == list(range(300))
+    unit = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    links = np.argwhere(np.triu(unit @ unit.T >= 0.9, 1)).tolist()
+    counts, want = Counter(n for p in links for n in p), groups(range(300), links)
+    found = similar_vectors.linked_vectors(df, 0.9).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (counts[i], want[i]) for i in range(300)}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_match_the_library(spark, name):
     path = bpe.tokenizer_path(None, name)
