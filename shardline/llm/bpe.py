@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 #: Cached chunks a worker keeps before it starts afresh (about 30 MB).
 CACHE_ENTRIES = 200_000
-#: Texts looked up together.
+#: Texts looked up, and handed on, together; a worker holds the ids and decoded texts of no more than these.
 BATCH_TEXTS = 200
 #: Latin letters and the punctuation after them: split alike by every byte-level tokenizer, and already composed.
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?#%&$*]*)")
@@ -209,6 +209,22 @@ def text_batches(column: pa.Array) -> Iterator[list[str]]:
         yield [t or "" for t in column[at : at + BATCH_TEXTS].to_pylist()]
 
 
+def encoded(texts: Iterator[pa.Array], path: str) -> Iterator[pa.Array]:
+    """Packed ids of the texts, a few at a time."""
+    own = encoder(path)
+    for batch in texts:
+        for part in text_batches(batch):
+            yield pa.array(own.encode(part), pa.binary())
+
+
+def decoded(packed: Iterator[pa.Array], path: str) -> Iterator[pa.Array]:
+    """Texts of packed ids, a few at a time."""
+    names = token_names(path)
+    for batch in packed:
+        for at in range(0, len(batch), BATCH_TEXTS):
+            yield pa.array([decode(p.as_py() or b"", names) for p in batch[at : at + BATCH_TEXTS]], pa.string())
+
+
 def encode_texts(df: DataFrame, text: str | Column, path: str, into: str = "ids") -> DataFrame:
     """Add ``into``: the ids of each text as packed little-endian unsigned 32-bit integers.
 
@@ -218,11 +234,7 @@ def encode_texts(df: DataFrame, text: str | Column, path: str, into: str = "ids"
 
     @F.arrow_udf("binary")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(path)
-        for batch in texts:
-            yield pa.chunked_array(
-                [pa.array(own.encode(part), pa.binary()) for part in text_batches(batch)], pa.binary()
-            ).combine_chunks()
+        return encoded(texts, path)
 
     return df.withColumn(into, ids(text))
 
@@ -232,8 +244,6 @@ def decode_ids(df: DataFrame, ids: str | Column, path: str, into: str = "decoded
 
     @F.arrow_udf("string")
     def texts(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = token_names(path)
-        for batch in packed:
-            yield pa.array((decode(p.as_py() or b"", names) for p in batch), pa.string())
+        return decoded(packed, path)
 
     return df.withColumn(into, texts(ids))

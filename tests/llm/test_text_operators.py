@@ -225,6 +225,15 @@ def test_vectors_are_stored_once_and_meet_across_blocks(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (counts[i], want[i]) for i in range(300)}
 
 
+def test_ids_and_texts_are_handed_on_in_small_parts():
+    path = bpe.tokenizer_path(None, "word_bpe_49k.json")
+    texts = pa.array([f"text {i}" for i in range(1000)])
+    ids = list(bpe.encoded(iter([texts]), path))
+    decoded = list(bpe.decoded(iter([pa.concat_arrays(ids)]), path))
+    assert max(map(len, ids + decoded)) <= bpe.BATCH_TEXTS
+    assert sum(map(len, ids)) == sum(map(len, decoded)) == 1000
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_match_the_library(spark, name):
     path = bpe.tokenizer_path(None, name)
