@@ -1,12 +1,13 @@
 """Jobs for running streams in production, against SQL and against their own laws."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import compare
-from shardline.operators import order_history
+from shardline.operators import meters, order_history
 from shardline.plans import operations as ops
 from shardline.plans import queries as q
 from shardline.plans.operations_sql import BY_NAME
@@ -103,3 +104,15 @@ def test_late_events_correct_written_history(spark, tmp_path):
         assert rows(found) == rows(order_history.order_version_history(landed))
     assert [(r.order_id, r.status, r.valid_from, r.valid_to) for r in found.orderBy("order_id", "valid_from").collect()] == [
         (1, "NEW", at(10), at(20)), (1, "PAID", at(20), at(30)), (1, "SENT", at(30), None), (3, "NEW", at(5), None)]
+
+
+def test_a_payload_of_many_readings_is_judged_once(spark):
+    records = spark.createDataFrame([("s", "1", None, bytearray(b"m,1.5\nbad\n")), ("s", "2", None, bytearray(b"\xff"))],
+                                    "shard_id string, sequence_number string, arrival_ts timestamp, data binary")
+    readings = meters.meter_readings(records)
+    # Were the payload carried along with each of its lines, it would be read again for each.
+    plan = readings._jdf.queryExecution().executedPlan().toString()
+    carried = re.search(r"Generate .*?\), \[([^\]]*)\], (?:true|false), \[", plan, re.DOTALL).group(1)
+    assert "shard_id" in carried and "data" not in carried
+    assert sorted((r.meter or "", str(r.kwh), r._reason or "") for r in readings.collect()) == [
+        ("", "None", "no reading: bad"), ("", "None", "utf8"), ("m", "1.500", "")]
