@@ -61,8 +61,12 @@ def test_stripes_count_what_follows_a_prefix():
     counted = phrases.Stripes("en", 2, full_table)
     counted.add([b"a b A", b"b a, b"])
     counted.add([b"a c"])
-    found = counted.rows().to_pylist()
-    assert {r["prefix"]: dict(zip(r["next"], r["n"], strict=True)) for r in found} == {"a": {"b": 1, "c": 1}, "b": {"a": 2}}
+    found = {}
+    for row in counted.rows().to_pylist():
+        for prefix, after, n in zip(row["prefix"].split("\n"), row["next"].split("\n"), row["n"], strict=True):
+            assert after not in found.setdefault(prefix, {})
+            found[prefix][after] = n
+    assert found == {"a": {"b": 1, "c": 1}, "b": {"a": 2}}
 
 
 def spelling_by_hand(rows):
