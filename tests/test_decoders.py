@@ -10,6 +10,7 @@ from shardline.operators.decode import (
     FORMATS, decode_payload, parse_payload, split_decoded,
 )
 from shardline.operators.decode.avro import compile_reader, decode_datum
+from shardline.operators.decode.base import failure, field_failures
 from shardline.operators.schema import SchemaError
 from shardline.plans.streams import (
     APP_EVENT_PATTERN, APP_EVENT_SCHEMA, PURCHASE_SCHEMA, READING_SCHEMA, TEXT_SCHEMA,
@@ -316,3 +317,9 @@ def test_csv_quotes_are_undone_once_per_field(spark):
     parsed = parse_payload(envelope(spark, [b'"a ""b""",c,1,2.5']), "csv", PURCHASE_SCHEMA)
     assert len(re.findall(r"(?<!_)replace\(", _plan(parsed))) == len(PURCHASE_SCHEMA)
     assert parsed.first().user == 'a "b"'
+
+
+def test_only_rows_with_failures_are_filtered_by_an_interpreted_expression(spark):
+    found = spark.range(4).select("id", field_failures([F.when(F.col("id") > 2, failure("id", "type"))]).alias("failures"))
+    assert re.search(r"ELSE \S*filter\(", _plan(found))
+    assert {r.id: len(r.failures) for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 1}
