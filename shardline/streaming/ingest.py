@@ -171,11 +171,16 @@ class IngestSpec:
     lineage_fields: list[str] | None = None
 
 
+def without_decoded_payloads(parsed: DataFrame) -> DataFrame:
+    """Parsed records with the payloads of malformed ones only: the quarantine keeps those, the table keeps none."""
+    return parsed.withColumn("data", F.when(F.size("_failures") > 0, F.col("data")))
+
+
 def _batch_writer(spec: IngestSpec, tables: IngestTables):
     def write(batch: DataFrame, batch_id: int) -> None:
         records = batch.dropDuplicates(RECORD_KEY) if spec.dedup else batch
         records = records.withColumn(DAY, utc_day("arrival_ts"))
-        parsed = spec.decoder(records, INGEST_KEEP).persist()
+        parsed = without_decoded_payloads(spec.decoder(records, INGEST_KEEP)).persist()
         try:
             span = parsed.agg(F.collect_set(DAY).alias("days"), F.min("arrival_ts").alias("lo"),
                               F.max("arrival_ts").alias("hi")).first()

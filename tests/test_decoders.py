@@ -16,6 +16,7 @@ from shardline.plans.streams import (
     APP_EVENT_PATTERN, APP_EVENT_SCHEMA, PURCHASE_SCHEMA, READING_SCHEMA, TEXT_SCHEMA,
 )
 from shardline.sources.landed import ENVELOPE
+from shardline.streaming.ingest import without_decoded_payloads
 
 import json
 
@@ -323,3 +324,10 @@ def test_only_rows_with_failures_are_filtered_by_an_interpreted_expression(spark
     found = spark.range(4).select("id", field_failures([F.when(F.col("id") > 2, failure("id", "type"))]).alias("failures"))
     assert re.search(r"ELSE \S*filter\(", _plan(found))
     assert {r.id: len(r.failures) for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 1}
+
+
+def test_payloads_are_kept_for_malformed_records_only(spark):
+    records = envelope(spark, [b"a,b,1,2.5", b"a,b,x1,2.5", None])
+    parsed = parse_payload(records, "csv", PURCHASE_SCHEMA, keep=["sequence_number", "data"])
+    kept = {r.sequence_number: r.data for r in without_decoded_payloads(parsed).collect()}
+    assert kept == {"1": None, "2": b"a,b,x1,2.5", "3": None}
